@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.segments import is_subscriber, rate
 from ..operators.rates import grouped_rates
 from ..sources.tables import read_campaigns
-from .segments import current
+from .segments import CURRENT_CONTACTS_SQL, current
 
 
 def _campaign_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,3 +94,55 @@ def pending_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     agg = cur.groupBy("campaign_id").agg(F.count(F.lit(1)).alias("pending"), F.min("contacted_at").alias("oldest_contacted_at"))
     camps = read_campaigns(spark, folder, ["campaign_id", "campaign_code"])
     return agg.join(camps, "campaign_id", "left").select("campaign_id", "campaign_code", "pending", "oldest_contacted_at")
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.
+RATE_BY_CAMPAIGN_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL})
+SELECT k.campaign_id, k.campaign_code, count(c.contact_id) AS total, count(c.contact_id) FILTER (WHERE c.y = 'yes') AS successes,
+       count(c.contact_id) FILTER (WHERE c.y IS NULL) AS pending,
+       CASE WHEN count(c.contact_id) = 0 THEN NULL
+            ELSE (count(c.contact_id) FILTER (WHERE c.y = 'yes'))::DOUBLE / count(c.contact_id) END AS rate
+FROM campaigns k LEFT JOIN cur c ON c.campaign_id = k.campaign_id
+GROUP BY k.campaign_id, k.campaign_code
+"""
+
+TOP_CAMPAIGNS_BY_SUBSCRIBERS_SQL = f"""
+WITH g AS (
+  SELECT campaign_id, count(*) FILTER (WHERE y = 'yes') AS successes, count(*) AS total
+  FROM ({CURRENT_CONTACTS_SQL}) GROUP BY campaign_id),
+r AS (SELECT *, row_number() OVER (ORDER BY successes DESC, campaign_id) AS rank FROM g)
+SELECT rank::INT AS rank, r.campaign_id, k.campaign_code, successes, total, successes::DOUBLE / total AS rate
+FROM r LEFT JOIN campaigns k USING (campaign_id) WHERE rank <= 10
+"""
+
+DAILY_CAMPAIGN_ACTIVITY_SQL = f"""
+SELECT campaign_id, contacted_at::DATE AS call_date, count(*) AS contacts, count(*) FILTER (WHERE y = 'yes') AS successes,
+       count(*) FILTER (WHERE y IS NULL) AS pending, count(*) FILTER (WHERE campaign = 1) AS first_contacts,
+       coalesce(sum(duration), 0)::BIGINT AS talk_seconds
+FROM ({CURRENT_CONTACTS_SQL}) GROUP BY 1, 2
+"""
+
+ROLLING_7DAY_RATE_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+days AS (SELECT DISTINCT campaign_id, contacted_at::DATE AS call_date FROM cur)
+SELECT d.campaign_id, d.call_date, count(*) AS window_contacts, count(*) FILTER (WHERE c.y = 'yes') AS window_successes,
+       (count(*) FILTER (WHERE c.y = 'yes'))::DOUBLE / count(*) AS window_rate
+FROM days d JOIN cur c ON c.campaign_id = d.campaign_id
+ AND c.contacted_at::DATE BETWEEN d.call_date - INTERVAL 6 DAY AND d.call_date
+GROUP BY d.campaign_id, d.call_date
+"""
+
+CONTACTS_OUTSIDE_CAMPAIGN_WINDOW_SQL = f"""
+SELECT c.contact_id, c.campaign_id, c.contacted_at, k.started_on, k.ended_on,
+       (CASE WHEN c.contacted_at::DATE < k.started_on THEN k.started_on - c.contacted_at::DATE
+             ELSE c.contacted_at::DATE - k.ended_on END)::INT AS days_outside
+FROM ({CURRENT_CONTACTS_SQL}) c JOIN campaigns k ON c.campaign_id = k.campaign_id
+WHERE c.contacted_at::DATE < k.started_on OR (k.ended_on IS NOT NULL AND c.contacted_at::DATE > k.ended_on)
+"""
+
+PENDING_OUTCOMES_SQL = f"""
+SELECT c.campaign_id, k.campaign_code, count(*) AS pending, min(c.contacted_at) AS oldest_contacted_at
+FROM ({CURRENT_CONTACTS_SQL}) c LEFT JOIN campaigns k ON c.campaign_id = k.campaign_id
+WHERE c.y IS NULL GROUP BY c.campaign_id, k.campaign_code
+"""

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import is_subscriber
-from .segments import current
+from .segments import CURRENT_CONTACTS_SQL, current
 
 
 def client_latest_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +50,27 @@ def client_contact_history(spark: SparkSession, folder: str) -> DataFrame:
     )
     return firsts.join(before, "client_id", "left").select(
         "client_id", "first_contacted_at", "first_subscribed_at", "calls_before_subscription", "subscribed_campaigns")
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.
+CLIENT_LATEST_PROFILE_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+last AS (SELECT * FROM cur QUALIFY row_number() OVER (PARTITION BY client_id ORDER BY contacted_at DESC, contact_id DESC) = 1),
+tot AS (SELECT client_id, count(*) AS contacts, count(DISTINCT campaign_id) AS campaigns,
+               coalesce(bool_or(y = 'yes'), false) AS ever_subscribed FROM cur GROUP BY client_id)
+SELECT l.client_id, l.age, l.job, l.marital, l.education, l.balance, l.contacted_at AS last_contacted_at,
+       t.contacts, t.campaigns, t.ever_subscribed
+FROM last l JOIN tot t USING (client_id)
+"""
+
+CLIENT_CONTACT_HISTORY_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+f AS (SELECT client_id, min(contacted_at) AS first_contacted_at, min(contacted_at) FILTER (WHERE y = 'yes') AS first_subscribed_at,
+             count(DISTINCT campaign_id) FILTER (WHERE y = 'yes') AS subscribed_campaigns FROM cur GROUP BY client_id)
+SELECT f.client_id, f.first_contacted_at, f.first_subscribed_at,
+       CASE WHEN f.first_subscribed_at IS NULL THEN NULL
+            ELSE (SELECT count(*) FROM cur c WHERE c.client_id = f.client_id AND c.contacted_at < f.first_subscribed_at) END
+         AS calls_before_subscription,
+       f.subscribed_campaigns
+FROM f
+"""

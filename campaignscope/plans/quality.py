@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ..functions.segments import STATUSES
 from ..functions.text import clean_category, keep_domain
 from ..sources.tables import CATEGORICAL_FEATURES, CONTACT_COLUMNS, read_contacts
-from .segments import current
+from .segments import CURRENT_CONTACTS_SQL, current
 
 
 def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,3 +90,36 @@ def contacts_normalized(spark: SparkSession, folder: str) -> DataFrame:
             out.append(F.col(c))
     return cur.select(*out)
 
+
+
+# Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.
+DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values "
+    "FROM contacts"
+    for c in CONTACT_COLUMNS
+)
+
+DUPLICATE_CONTACTS_REPORT_SQL = """
+SELECT contact_id, count(*) AS rows, count(DISTINCT revision) AS revisions, count(*) - count(DISTINCT revision) AS copies,
+       max(revision) AS max_revision, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM contacts GROUP BY contact_id HAVING count(*) > 1
+"""
+
+INVALID_VALUE_REPORT_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+bad AS (
+  SELECT 'marital' AS column_name, marital AS value FROM cur
+   WHERE marital IS NULL OR marital NOT IN ('single', 'married', 'divorced', 'unknown')
+  UNION ALL SELECT 'y', y FROM cur WHERE y IS NULL OR y NOT IN ('yes', 'no')
+  UNION ALL SELECT 'age', age::VARCHAR FROM cur WHERE age IS NULL OR age NOT BETWEEN 18 AND 100
+  UNION ALL SELECT 'campaign', campaign::VARCHAR FROM cur WHERE campaign IS NULL OR campaign < 1
+  UNION ALL SELECT 'balance', NULL FROM cur WHERE balance IS NULL)
+SELECT column_name, value, count(*) AS rows FROM bad GROUP BY column_name, value
+"""
+
+LATE_ARRIVALS_SQL = """
+SELECT contacted_at::DATE AS call_date, count(*) AS records,
+       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(contacted_at) > 48 * 3600000000) AS late_records,
+       max((epoch_us(loaded_at) - epoch_us(contacted_at)) / 3600000000.0) AS max_delay_hours
+FROM contacts GROUP BY 1
+"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.segments import age_band, is_subscriber
 from ..operators.ranks import _null_safe_join
 from ..operators.summaries import approx_quantiles, band_grid, decile_rates, summary_with_median
-from .segments import current
+from .segments import AGE_BAND_SQL, BANDS_SQL, CURRENT_CONTACTS_SQL, current
 
 QUANTILE_PROBABILITIES = (0.01, 0.05, 0.1, 0.25, 0.5, 0.75, 0.9, 0.95, 0.99)
 
@@ -79,3 +79,33 @@ def approx_distinct_clients_by_campaign(spark: SparkSession, folder: str) -> Dat
         F.count(F.lit(1)).alias("contacts"),
         F.hll_sketch_estimate(F.hll_sketch_agg("client_id", 16)).alias("clients_approx"),
     )
+
+
+# Reference SQL (DuckDB dialect) stating what each exact query returns; tests compare with it.
+BALANCE_SUMMARY_BY_AGE_BAND_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}), banded AS (SELECT *, {AGE_BAND_SQL} AS age_band FROM cur)
+SELECT b.age_band, count(c.contact_id) AS rows, count(c.balance) AS balances, avg(c.balance) AS mean_balance,
+       quantile_disc(c.balance, 0.5)::DOUBLE AS median_balance, min(c.balance) AS min_balance, max(c.balance) AS max_balance
+FROM ({BANDS_SQL}) b LEFT JOIN banded c ON c.age_band = b.age_band
+GROUP BY b.age_band
+"""
+
+BALANCE_SUMMARY_BY_OUTCOME_SQL = f"""
+SELECT y, count(*) AS rows, count(balance) AS balances, avg(balance) AS mean_balance,
+       quantile_disc(balance, 0.5)::DOUBLE AS median_balance, min(balance) AS min_balance, max(balance) AS max_balance
+FROM ({CURRENT_CONTACTS_SQL}) GROUP BY y
+"""
+
+DURATION_SUMMARY_BY_OUTCOME_SQL = f"""
+SELECT y, count(*) AS rows, avg(duration) AS mean_duration, quantile_disc(duration, 0.5)::DOUBLE AS median_duration,
+       max(duration) AS max_duration
+FROM ({CURRENT_CONTACTS_SQL}) GROUP BY y
+"""
+
+BALANCE_DECILE_RATES_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL} ), b AS (SELECT balance, y FROM cur WHERE balance IS NOT NULL),
+ranked AS (SELECT balance, y, (1 + floor(10 * (rank() OVER (ORDER BY balance) - 1) / count(*) OVER ()))::INT AS decile FROM b)
+SELECT decile, min(balance) AS min_balance, max(balance) AS max_balance, count(*) AS total,
+       count(*) FILTER (WHERE y = 'yes') AS successes, (count(*) FILTER (WHERE y = 'yes'))::DOUBLE / count(*) AS rate
+FROM ranked GROUP BY decile
+"""
