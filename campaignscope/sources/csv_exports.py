@@ -176,22 +176,29 @@ def write_export_files(lines: DataFrame, folder: str) -> None:
         .text(folder))
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows ``(file_name, line_no, line)`` of the CSV files in a folder written per file.
-
-    Line numbers come from each file split's start offset and the row order within the split:
-    lines are counted per split, the counts are summed over earlier splits of the same file, and
-    each line adds its position in its split. No step needs a whole file in one task.
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Rows ``(file_name, line_no, line)`` from text rows tagged with file path and split start.
+
+    ``raw`` holds ``file_name``, ``_path``, ``_block`` (start offset of the file split) and
+    ``line``, in file order within each split. Line numbers come from the split offsets and the
+    row order within a split: lines are counted per split, the counts are summed over earlier
+    splits of the same file, and each line adds its position in its split. No step needs a
+    whole file in one task.
     """
+    tagged = raw.withColumn("_rid", F.monotonically_increasing_id())
+    blocks = tagged.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
+    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return tagged.join(blocks, ["_path", "_block"]).select(
+        "file_name", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line")
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows ``(file_name, line_no, line)`` of the CSV files in a folder written per file."""
     raw = spark.read.option("lineSep", "\n").text(folder).select(
         F.col("file_name").cast("string").alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_rid"),
         F.col("value").alias("line"),
     )
-    blocks = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_rid").alias("_first"))
-    before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    return raw.join(blocks, ["_path", "_block"]).select(
-        "file_name", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line")
+    return number_lines(raw)
