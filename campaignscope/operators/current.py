@@ -2,16 +2,20 @@
 
 The delivered contacts table holds revisions of a contact and exact re-deliveries of a row.
 Rows that agree on (contact_id, revision) are identical, so keeping the row with the highest
-revision is well defined. This is one aggregate keyed by contact_id: rows are combined before the
-shuffle (copies that share a task collapse there), and no contact id is hot, since a contact has
-only a few revisions.
+revision is well defined. The query is a first-row filter (``row_number() = 1`` newest
+first) per contact_id, which Spark plans as a window group limit: each input task keeps the
+newest row per contact among its rows (dropping copies before the shuffle), rows are shuffled
+once by contact_id, and a final limit keeps one row per contact. Sorts spill to disk, and no
+contact id is hot, since a contact has only a few revisions and copies. (An aggregate over a
+struct of the columns would need a sort-based aggregate anyway, because string buffers rule
+out hash aggregation, and measured slower.)
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -30,9 +34,6 @@ def current_contacts(
     wanted = list(columns) if columns is not None else [c for c in contacts.columns if c != key]
     carried = [c for c in wanted if c != key]
     payload = carried if version in carried else [version, *carried]
-    latest = (
-        contacts.select(key, *payload)
-        .groupBy(key)
-        .agg(F.max_by(F.struct(*payload), version).alias("_latest"))
-    )
-    return latest.select(key, *[F.col(f"_latest.{c}").alias(c) for c in carried])
+    newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
+    ranked = contacts.select(key, *payload).withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where(F.col("_rank") == 1).select(key, *carried)

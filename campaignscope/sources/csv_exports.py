@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .tables import spread
+
 # The 17 header names of an export, in their usual order.
 EXPORT_FIELDS = (
     "age", "job", "marital", "education", "default", "balance", "housing", "loan", "contact",
@@ -31,7 +33,8 @@ QUARANTINE_COLUMNS = ("file_name", "line_no", "line", "reason", "bad_column")
 
 
 def _unquote(x: Column) -> Column:
-    return F.regexp_replace(x, r'^"(.*)"$', "$1")
+    quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
+    return F.when(quoted, F.substring(x, F.lit(2), F.length(x) - 2)).otherwise(x)
 
 
 def _fields(text: Column) -> Column:
@@ -39,7 +42,7 @@ def _fields(text: Column) -> Column:
 
 
 def _strip_cr(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -52,6 +55,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.size("header").alias("width"),
         F.forall(required, lambda n: F.array_contains(F.col("header"), n)).alias("header_ok"),
         F.size(F.filter("header", lambda h: ~h.isin(*EXPORT_FIELDS))).cast("int").alias("extra_columns"),
+        *[F.array_position("header", n).cast("int").alias(f"_pos_{n}") for n in EXPORT_FIELDS],
     )
 
 
@@ -64,39 +68,47 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 
     Columns: file_name, line_no, line, good (bool), reason, bad_column, and the 17 typed
     fields (``default`` renamed ``credit_default``). Empty lines and headers are left out.
+    Each step is its own projection (fields, then checks, then verdict), so every field is
+    extracted and checked once per line.
     """
     text = _strip_cr(F.col("line"))
-    data = lines.where((F.col("line_no") > 1) & (text != "")).select(
+    data = spread(lines).where((F.col("line_no") > 1) & (text != "")).select(
         "file_name", "line_no", "line", _fields(text).alias("fields"))
     joined = data.join(file_headers(lines), "file_name", "left")
-    ok_header = F.coalesce(F.col("header_ok"), F.lit(False))
 
     def field(name: str) -> Column:
-        pos = F.array_position(F.coalesce(F.col("header"), F.array().cast("array<string>")), name)
-        return F.when(pos > 0, F.try_element_at("fields", pos.cast("int")))
+        pos = F.col(f"_pos_{name}")
+        return F.when(pos > 0, F.try_element_at("fields", pos))
 
-    raw = {n: field(n) for n in EXPORT_FIELDS}
-    count_ok = F.size("fields") == F.col("width")
+    bound = joined.select(
+        "file_name", "line_no", "line",
+        F.coalesce(F.col("header_ok"), F.lit(False)).alias("_header_ok"),
+        (F.size("fields") == F.col("width")).alias("_count_ok"),
+        *[field(n).alias(f"_raw_{n}") for n in EXPORT_FIELDS],
+    )
+    checked = bound.select("*", *[_valid_integer(F.col(f"_raw_{n}")).alias(f"_ok_{n}") for n in INTEGER_FIELDS])
     bad_column = None
     for n in INTEGER_FIELDS:
-        bad_column = (F.when if bad_column is None else bad_column.when)(~_valid_integer(raw[n]), F.lit(n))
+        bad_column = (F.when if bad_column is None else bad_column.when)(~F.col(f"_ok_{n}"), F.lit(n))
     reason = (
-        F.when(~ok_header, F.lit("missing_column"))
-        .when(~count_ok, F.lit("field_count"))
+        F.when(~F.col("_header_ok"), F.lit("missing_column"))
+        .when(~F.col("_count_ok"), F.lit("field_count"))
         .when(bad_column.isNotNull(), F.lit("bad_integer"))
     )
+    judged = checked.select("*", reason.alias("reason"), bad_column.alias("_first_bad"))
     typed = []
     for n in EXPORT_FIELDS:
-        v = F.when(raw[n] != "", raw[n])
+        raw = F.col(f"_raw_{n}")
+        v = F.when(raw != "", raw)
         if n in INTEGER_FIELDS:
             v = v.try_cast(T.IntegerType())
         typed.append(v.alias(RENAMED.get(n, n)))
-    return joined.select(
-        "file_name", "line_no", "line",
-        reason.alias("reason"),
-        F.when(reason == "bad_integer", bad_column).alias("bad_column"),
+    return judged.select(
+        "file_name", "line_no", "line", "reason",
+        F.when(F.col("reason") == "bad_integer", F.col("_first_bad")).alias("bad_column"),
         *typed,
-    ).withColumn("good", F.col("reason").isNull())
+        F.col("reason").isNull().alias("good"),
+    )
 
 
 def parse_exports(lines: DataFrame) -> DataFrame:
