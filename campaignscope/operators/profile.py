@@ -141,3 +141,11 @@ def best_band_columns() -> list[Column]:
         name = (F.when if name is None else name.when)(cnt == top, F.lit(b.name))
         label = (F.when if label is None else label.when)(cnt == top, F.lit(b.label))
     return [name.alias("best_band"), label.alias("best_label"), top.cast("long").alias("best_successes")]
+
+
+def outcome_totals(profile: DataFrame) -> DataFrame:
+    """Subscribers, outcomes recorded, failures and both shares in percent (NULL without outcomes)."""
+    s, t = F.col("successes"), F.col("total")
+    return profile.select(
+        "successes", "total", (t - s).alias("failures"),
+        rate(s * 100, t).alias("success_pct"), rate((t - s) * 100, t).alias("failure_pct"))

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from campaignscope.plans import campaigns, clients, quality, reports, segments, statistics
+from campaignscope.plans import answers, campaigns, clients, quality, reports, segments, statistics
 from helpers import assert_same, duckdb_rows, spark_rows
 
 CASES = [
@@ -54,6 +54,14 @@ for mod, fn_name, sql_name in [
     (reports, "campaign_reports", "CAMPAIGN_REPORTS_SQL"),
     (reports, "monthly_reports", "MONTHLY_REPORTS_SQL"),
     (reports, "best_band_by_campaign", "BEST_BAND_BY_CAMPAIGN_SQL"),
+    (answers, "outcome_summary", "OUTCOME_SUMMARY_SQL"),
+    (answers, "age_summary", "AGE_SUMMARY_SQL"),
+    (answers, "balance_summary", "BALANCE_SUMMARY_SQL"),
+    (answers, "rate_by_age", "RATE_BY_AGE_SQL"),
+    (answers, "rate_by_marital", "RATE_BY_MARITAL_SQL"),
+    (answers, "marital_filter", "MARITAL_FILTER_SQL"),
+    (answers, "subscriber_ages_by_sql", "SUBSCRIBER_AGES_BY_SQL_SQL"),
+    (answers, "csv_round_trip", "CSV_ROUND_TRIP_SQL"),
 ]:
     sql = _optional(mod, sql_name)
     if sql is not None:
