@@ -1,82 +1,60 @@
 """Per-contact state for streams of contact records with revisions and re-deliveries.
 
 Aggregates over *current* contacts (highest revision per contact) change when a correction
-arrives: the contact's old record leaves its cells and the new one enters. A grouped stateful
-operator keyed by contact_id keeps each contact's current record in Spark's state store
-(checkpointed with the query, so restarts resume exactly) and emits signed change rows: -1 for
-the record being replaced and +1 for its replacement. Copies and stale lower revisions emit
+arrives: the contact's old record leaves its cells and the new one enters. Two built-in
+stateful operators keep what is needed in Spark's state store, checkpointed with the query:
+
+1. ``dropDuplicates(contact_id, revision)`` passes each record version once, however often
+   and however late it is re-delivered;
+2. a streaming aggregation per contact_id (update mode) keeps the list of the contact's
+   versions, each stamped with the micro-batch time at which it arrived.
+
+The list holds one entry per distinct revision, so it stays small. For every contact that
+changed in a micro-batch, ``changes_from_versions`` compares the newest version overall with
+the newest version that arrived before this batch and emits signed change rows: -1 for the
+record being replaced and +1 for its replacement. Copies and stale lower revisions emit
 nothing. Downstream, any additive aggregate of current contacts is the running sum of signs.
+Everything runs in the JVM; the batch time comes from the offset log, so a replayed batch
+stamps its rows exactly as the first attempt did.
 """
 
 from __future__ import annotations
 
-import warnings
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-# Arrow batching of empty state frames triggers a pandas deprecation notice on every call.
-warnings.filterwarnings("ignore", category=FutureWarning, module="pyspark")
 
-_PANDAS_INT = {T.IntegerType: "Int32", T.LongType: "Int64", T.ShortType: "Int16", T.ByteType: "Int8"}
-
-
-def _pandas_dtype(dt: T.DataType) -> str:
-    for cls, name in _PANDAS_INT.items():
-        if isinstance(dt, cls):
-            return name
-    return "object"
-
-
-def _native(v):
-    if v is None or (isinstance(v, float) and pd.isna(v)) or v is pd.NA:
-        return None
-    return v.item() if hasattr(v, "item") else v
+def current_record_versions(records: DataFrame, columns: Sequence[str], key: str = "contact_id",
+                            version: str = "revision") -> DataFrame:
+    """Streaming per-key version lists; write it in update mode and convert each batch."""
+    fields = [version, *[c for c in columns if c != version]]
+    stamped = records.select(key, *fields).withColumn("_arrived", F.current_timestamp())
+    distinct = stamped.dropDuplicates([key, version])
+    return distinct.groupBy(key).agg(
+        F.collect_list(F.struct(*fields, "_arrived")).alias("_versions"),
+        F.max("_arrived").alias("_latest"),
+    )
 
 
-def current_record_changes(records: DataFrame, columns: Sequence[str], key: str = "contact_id",
-                           version: str = "revision") -> DataFrame:
-    """Signed change rows ``(key, sign, version, *columns)`` of each key's current record."""
+def changes_from_versions(batch: DataFrame, columns: Sequence[str], key: str = "contact_id",
+                          version: str = "revision") -> DataFrame:
+    """Signed change rows ``(key, sign, version, *columns)`` from one batch of version lists."""
     fields = [version, *[c for c in columns if c != version]]
-    schema = records.select(*fields).schema
-    state_schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in schema.fields])
-    out_schema = T.StructType(
-        [T.StructField(key, records.schema[key].dataType, True), T.StructField("sign", T.IntegerType(), False)]
-        + list(state_schema.fields)
-    )
-    dtypes = {f.name: _pandas_dtype(f.dataType) for f in state_schema.fields}
+    versions = F.col("_versions")
+    newest = F.array_max(versions)
+    before = F.array_max(F.filter(versions, lambda v: v["_arrived"] < F.col("_latest")))
+    changed = before.isNull() | (newest[version] > before[version])
 
-    def step(key_value: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        best = None
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            row = pdf.loc[pdf[version].astype("int64").idxmax()]
-            if best is None or int(row[version]) > int(best[version]):
-                best = row
-        if best is None:
-            return
-        old = state.get if state.exists else None
-        if old is not None and old[0] is not None and int(old[0]) >= int(best[version]):
-            return
-        new = tuple(_native(best[f]) for f in fields)
-        rows = []
-        if old is not None:
-            rows.append((key_value[0], -1, *old))
-        rows.append((key_value[0], 1, *new))
-        state.update(new)
-        frame = pd.DataFrame(rows, columns=[key, "sign", *fields])
-        yield frame.astype({f: dtypes[f] for f in fields})
+    def signed(sign: int, record) -> F.Column:
+        return F.struct(F.lit(sign).alias("sign"), *[record[f].alias(f) for f in fields])
 
-    return (
-        records.select(key, *fields)
-        .groupBy(key)
-        .applyInPandasWithState(step, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    rows = F.array(
+        F.when(changed & before.isNotNull(), signed(-1, before)),
+        F.when(changed, signed(1, newest)),
     )
+    return batch.select(key, F.inline(F.filter(rows, lambda r: r.isNotNull())))
 
 
 def signed_totals(changes: DataFrame, groups: Sequence[str | F.Column]) -> DataFrame:
