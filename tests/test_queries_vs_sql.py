@@ -46,6 +46,7 @@ for mod, fn_name, sql_name in [
     (campaigns, "pending_outcomes", "PENDING_OUTCOMES_SQL"),
     (clients, "client_latest_profile", "CLIENT_LATEST_PROFILE_SQL"),
     (clients, "client_contact_history", "CLIENT_CONTACT_HISTORY_SQL"),
+    (clients, "campaign_client_overlap", "CAMPAIGN_CLIENT_OVERLAP_SQL"),
     (quality, "data_quality_profile", "DATA_QUALITY_PROFILE_SQL"),
     (quality, "duplicate_contacts_report", "DUPLICATE_CONTACTS_REPORT_SQL"),
     (quality, "invalid_value_report", "INVALID_VALUE_REPORT_SQL"),
