@@ -44,6 +44,6 @@ def merge_current(updates: DataFrame, path: str, buckets: int = 64, key: str = "
         candidates = incoming
     merged = current_contacts(candidates, [*[c for c in columns if c != key], BUCKET], key=key, version=version)
     staging = f"{path.rstrip('/')}_staging"
-    merged.select(*columns, BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.select(*columns, BUCKET).write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))

@@ -127,7 +127,7 @@ def run_daily_increment(contacts: DataFrame, store: str, upto=None, buckets: int
               for c in ("revision", *_TRACKED)],
         )
     staging = f"{store}/current_staging"
-    merged.write.mode("overwrite").partitionBy(BUCKET).parquet(staging)
+    merged.write.mode("overwrite").parquet(staging)
     (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET).parquet(current_path))
 
@@ -164,7 +164,7 @@ def run_daily_increment(contacts: DataFrame, store: str, upto=None, buckets: int
         F.lit(run).alias("run"),
     )
     daily_staging = f"{store}/daily_staging"
-    out.write.mode("overwrite").partitionBy("call_date").parquet(daily_staging)
+    out.write.mode("overwrite").parquet(daily_staging)
     replace_partitions(spark.read.parquet(daily_staging), daily_path, ["call_date"])
 
     spark.createDataFrame([(run, bound)], "run int, mark timestamp_ntz").write.mode("overwrite").parquet(

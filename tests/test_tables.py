@@ -76,3 +76,37 @@ def test_incremental_runs_and_repeats_equal_batch(spark, folder, scratch_dir):
                      count(*) FILTER (WHERE campaign = 1) AS first_contacts
               FROM ({segments.CURRENT_CONTACTS_SQL}) GROUP BY 1, 2"""
     assert_same(spark_rows(tables.daily_rates_table(spark, store)), duckdb_rows(folder, sql))
+
+
+class _Crash(RuntimeError):
+    pass
+
+
+@pytest.mark.parametrize("after_write", [False, True], ids=["before-daily", "before-mark"])
+def test_incremental_run_repeated_after_a_crash_equals_batch(spark, data_root, scratch_dir, monkeypatch, after_write):
+    folder = data_root / "odd" if (data_root / "odd").exists() else data_root.parent / "odd"
+    store = str(scratch_dir / f"daily-crash-{uuid.uuid4().hex}")
+    contacts = read_contacts(spark, str(folder))
+    cut = _cuts(contacts, 2)[0]
+    import datetime as dt
+
+    upto = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
+    tables.run_daily_increment(contacts, store, upto=upto, buckets=8)
+    real = tables.replace_partitions
+
+    def crashing(df, path, partition_by):
+        if after_write:
+            real(df, path, partition_by)
+        raise _Crash("stopped")
+
+    monkeypatch.setattr(tables, "replace_partitions", crashing)
+    with pytest.raises(_Crash):
+        tables.run_daily_increment(contacts, store, buckets=8)
+    monkeypatch.setattr(tables, "replace_partitions", real)
+    tables.run_daily_increment(contacts, store, buckets=8)
+    tables.run_daily_increment(contacts, store, buckets=8)
+    sql = f"""SELECT campaign_id, contacted_at::DATE AS call_date, count(*) AS contacts,
+                     count(*) FILTER (WHERE y = 'yes') AS successes, count(*) FILTER (WHERE y IS NULL) AS pending,
+                     count(*) FILTER (WHERE campaign = 1) AS first_contacts
+              FROM ({segments.CURRENT_CONTACTS_SQL}) GROUP BY 1, 2"""
+    assert_same(spark_rows(tables.daily_rates_table(spark, store)), duckdb_rows(folder, sql))
