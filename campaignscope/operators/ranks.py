@@ -28,7 +28,7 @@ def _shifts_for(data_type: T.DataType) -> list[int]:
     raise TypeError(f"exact ranks need an integral column, got {data_type.simpleString()}")
 
 
-def _null_safe_join(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
+def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``cols``, treating NULL keys as equal, and keep one copy of each key."""
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
@@ -64,7 +64,7 @@ def value_ranks(
         level = vt.groupBy(*keys, *prefix, bucket).agg(F.sum("cnt").alias("_c"))
         frame = Window.partitionBy(*keys, *prefix).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
         level = level.select(*keys, *prefix, bucket, F.coalesce(F.sum("_c").over(frame), F.lit(0)).alias(f"_below{s}"))
-        vt = _null_safe_join(vt, level, [*keys, *prefix, bucket])
+        vt = join_null_safe(vt, level, [*keys, *prefix, bucket])
         prefix.append(bucket)
         below_terms.append(f"_below{s}")
     frame = Window.partitionBy(*keys, *prefix).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
@@ -72,7 +72,7 @@ def value_ranks(
     below_terms.append("_below_last")
     below = sum((F.col(c) for c in below_terms[1:]), F.col(below_terms[0]))
     vt = vt.withColumn("below", below).drop(*below_terms, *prefix)
-    out = _null_safe_join(vt, sizes, keys)
+    out = join_null_safe(vt, sizes, keys)
     return out.select(*keys, value, "cnt", "below", "n", *(measures or {}).keys())
 
 

@@ -13,19 +13,20 @@ from .segments import CURRENT_CONTACTS_SQL, current
 
 
 def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Per column of the delivered table: rows, NULLs and exact distinct non-NULL values."""
+    """Per column of the delivered table: rows, NULLs and exact distinct non-NULL values.
+
+    Each row is unfolded into (column, value as text) pairs; counting per pair (combined
+    map-side) and then per column gives all three figures from two aggregates, instead of one
+    distinct aggregate per column over copies of every row.
+    """
     df = read_contacts(spark, folder)
-    cols = list(df.columns)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in cols:
-        aggs += [F.count(c).alias(f"_n_{c}"), F.count_distinct(c).alias(f"_d_{c}")]
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(F.lit(c).alias("column_name"), F.col("_rows").alias("rows"),
-                 (F.col("_rows") - F.col(f"_n_{c}")).alias("nulls"), F.col(f"_d_{c}").alias("distinct_values"))
-        for c in cols
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+    per_value = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("column_name").agg(
+        F.sum("n").alias("rows"),
+        F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+        F.count("value").alias("distinct_values"),
+    )
 
 
 def duplicate_contacts_report(spark: SparkSession, folder: str) -> DataFrame:

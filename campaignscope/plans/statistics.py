@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import age_band, is_subscriber
-from ..operators.ranks import _null_safe_join
+from ..operators.ranks import join_null_safe
 from ..operators.summaries import approx_quantiles, band_grid, decile_rates, summary_with_median
 from .segments import AGE_BAND_SQL, BANDS_SQL, CURRENT_CONTACTS_SQL, current
 
@@ -17,7 +17,7 @@ def balance_summary_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     """Balance statistics with an exact median per age band; always four rows."""
     cur = current(spark, folder, ["age", "balance"]).withColumn("age_band", age_band("age")).where(F.col("age_band").isNotNull())
     stats = summary_with_median(cur, ["age_band"], "balance", "balance")
-    out = _null_safe_join(band_grid(spark), stats, ["age_band"], "left")
+    out = join_null_safe(band_grid(spark), stats, ["age_band"], "left")
     return out.select(
         "age_band", F.coalesce("rows", F.lit(0)).alias("rows"), F.coalesce("balances", F.lit(0)).alias("balances"),
         "mean_balance", "median_balance", "min_balance", "max_balance",
