@@ -30,10 +30,25 @@ def _shifts_for(data_type: T.DataType) -> list[int]:
 
 def join_null_safe(left: DataFrame, right: DataFrame, cols: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``cols``, treating NULL keys as equal, and keep one copy of each key."""
+    if not cols:
+        raise ValueError("join_null_safe needs at least one key column")
     renamed = right.select(*[F.col(c).alias(f"_r_{c}") if c in cols else F.col(c) for c in right.columns])
     cond = [left[c].eqNullSafe(renamed[f"_r_{c}"]) for c in cols]
-    joined = left.join(renamed, cond, how) if cond else left.join(renamed, how=how)
-    return joined.drop(*[f"_r_{c}" for c in cols])
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in cols])
+
+
+def combine_by_key(frames: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """Put the columns of several per-key frames side by side without a join.
+
+    Each frame holds ``keys`` and columns of its own; they are unioned (missing columns NULL)
+    and reduced per key with ``first(ignorenulls)``. With no keys the result is one row.
+    """
+    keys = list(keys)
+    union = frames[0]
+    for f in frames[1:]:
+        union = union.unionByName(f, allowMissingColumns=True)
+    others = [c for c in union.columns if c not in keys]
+    return union.groupBy(*keys).agg(*[F.first(c, ignorenulls=True).alias(c) for c in others])
 
 
 def value_ranks(
@@ -55,7 +70,9 @@ def value_ranks(
     aggs = [F.sum(w).alias("cnt")] + [e.alias(n) for n, e in (measures or {}).items()]
     vt = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(*aggs)
 
-    sizes = vt.groupBy(*keys).agg(F.sum("cnt").alias("n"))
+    # The group size n rides along the bucket tables: at the top level each group has at most
+    # 2**16 bucket rows, so a window over a group's buckets stays bounded.
+    group = Window.partitionBy(*keys)
     prefix: list[str] = []
     below_terms: list[str] = []
     for s in shifts:
@@ -63,17 +80,20 @@ def value_ranks(
         vt = vt.withColumn(bucket, F.shiftright(F.col(value).cast("long"), s))
         level = vt.groupBy(*keys, *prefix, bucket).agg(F.sum("cnt").alias("_c"))
         frame = Window.partitionBy(*keys, *prefix).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
-        level = level.select(*keys, *prefix, bucket, F.coalesce(F.sum("_c").over(frame), F.lit(0)).alias(f"_below{s}"))
+        extra = [F.sum("_c").over(group).alias("n")] if not prefix else []
+        level = level.select(*keys, *prefix, bucket, F.coalesce(F.sum("_c").over(frame), F.lit(0)).alias(f"_below{s}"),
+                             *extra)
         vt = join_null_safe(vt, level, [*keys, *prefix, bucket])
         prefix.append(bucket)
         below_terms.append(f"_below{s}")
     frame = Window.partitionBy(*keys, *prefix).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     vt = vt.withColumn("_below_last", F.coalesce(F.sum("cnt").over(frame), F.lit(0)))
+    if not shifts:
+        vt = vt.withColumn("n", F.sum("cnt").over(group))
     below_terms.append("_below_last")
     below = sum((F.col(c) for c in below_terms[1:]), F.col(below_terms[0]))
     vt = vt.withColumn("below", below).drop(*below_terms, *prefix)
-    out = join_null_safe(vt, sizes, keys)
-    return out.select(*keys, value, "cnt", "below", "n", *(measures or {}).keys())
+    return vt.select(*keys, value, "cnt", "below", "n", *(measures or {}).keys())
 
 
 def rank_for(n: Column, fraction: float) -> Column:

@@ -19,7 +19,7 @@ from .profile import (
     AGE_CELLS, JOINT_CELLS, MARITAL_CELLS, PROFILE_COUNTS, band_cols, best_band_columns,
     outcome_profile, spread_columns, status_cols,
 )
-from .ranks import join_null_safe, median_of
+from .ranks import combine_by_key, median_of
 
 REPORT_COLUMNS = ("position", "metric", "segment", "value", "text")
 
@@ -112,14 +112,7 @@ def marketing_report(
     keys = list(keys)
     profile = outcome_profile(contacts, keys, weight)
     med = median_of(contacts, keys, "balance", weight, alias="median_balance").drop("n")
-    if groups is not None:
-        profile = join_null_safe(groups.select(*keys), profile, keys, "left")
-    elif not keys:
-        # A global aggregate always yields one row; the median is attached to it.
-        profile = profile.withColumn("_one", F.lit(1))
-        med = med.withColumn("_one", F.lit(1))
-        keys_join = ["_one"]
-        wide = join_null_safe(profile, med, keys_join, "left").drop("_one")
-        return report_rows(report_wide(wide))
-    wide = join_null_safe(profile, med, keys, "left")
+    med = med.withColumn("median_balance", F.col("median_balance").cast("double"))
+    frames = [profile, med] if groups is None else [groups.select(*keys), profile, med]
+    wide = combine_by_key(frames, keys)
     return report_rows(report_wide(wide, keys), keys)

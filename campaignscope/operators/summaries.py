@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import AGE_BANDS
-from .ranks import join_null_safe, median_of, rank_for, value_ranks
+from .ranks import combine_by_key, median_of, rank_for, value_ranks
 
 
 def band_grid(spark: SparkSession) -> DataFrame:
@@ -33,7 +33,7 @@ def summary_with_median(
     base = df.groupBy(*keys).agg(*[aggs[s] for s in stats if s in aggs])
     med = median_of(df, keys, value, alias=f"median_{prefix}").drop("n")
     med = med.withColumn(f"median_{prefix}", F.col(f"median_{prefix}").cast("double"))
-    return join_null_safe(base, med, keys, "left")
+    return combine_by_key([base, med], keys)
 
 
 def decile_rates(df: DataFrame, value: str, y_success: str) -> DataFrame:

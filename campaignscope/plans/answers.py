@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..functions.segments import STATUSES
 from ..operators import rates
 from ..operators.profile import best_band_columns, outcome_profile, outcome_totals
-from ..operators.ranks import median_of
+from ..operators.ranks import combine_by_key, median_of
 from ..sources.tables import require_columns
 from .reports import REPORT_INPUT_TYPES
 from .segments import AGE_BAND_SQL, CURRENT_CONTACTS_SQL, PROFILE_INPUT, current
@@ -38,9 +38,9 @@ def age_summary(spark: SparkSession, folder: str) -> DataFrame:
 def balance_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Mean balance and the exact median balance (value at rank ceil(n/2))."""
     cur = current(spark, folder, ["balance"])
-    mean = cur.agg(F.avg("balance").alias("mean_balance")).withColumn("_one", F.lit(1))
-    med = median_of(cur.withColumn("_one", F.lit(1)), ["_one"], "balance", alias="median_balance")
-    return mean.join(med, "_one", "left").select("mean_balance", F.col("median_balance").cast("double"))
+    mean = cur.agg(F.avg("balance").alias("mean_balance"))
+    med = median_of(cur, [], "balance", alias="median_balance").drop("n")
+    return combine_by_key([mean, med], []).select("mean_balance", F.col("median_balance").cast("double"))
 
 
 def rate_by_age(spark: SparkSession, folder: str) -> DataFrame:
