@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.segments import AGE_BANDS, STATUSES, age_band, band_order, is_subscriber, rate
+from ..functions.segments import AGE_BANDS, STATUSES, age_band, is_subscriber, rate
 from .profile import (
     AGE_CELLS, JOINT_CELLS, MARITAL_CELLS, band_cols, cell_cols, first_contact_col, spread_columns,
     status_cols,
@@ -187,7 +187,3 @@ def cumulative_rates(df: DataFrame, value: str, y: str = "y") -> DataFrame:
         value, "total", F.col("cnt").alias("successes"), rate("cnt", "total").alias("rate"),
         (F.col("below") + F.col("cnt")).alias("cumulative_successes"),
     )
-
-
-def band_labels(df: DataFrame, age: str = "age") -> DataFrame:
-    return df.withColumn("age_band", age_band(age)).withColumn("band_order", band_order("age_band"))

@@ -23,17 +23,6 @@ from .ranks import combine_by_key, median_of
 
 REPORT_COLUMNS = ("position", "metric", "segment", "value", "text")
 
-# (position, metric name) of the 28 report rows, in print order.
-REPORT_METRICS = (
-    [(1, "successes"), (2, "total"), (3, "success_pct"), (4, "failures"), (5, "failure_pct"),
-     (6, "max_age"), (7, "min_age"), (8, "mean_age"), (9, "median_balance"), (10, "mean_balance")]
-    + [(11 + 2 * i + j, m) for i, _ in enumerate(AGE_BANDS) for j, m in enumerate(("band_subscribers", "band_rows"))]
-    + [(19, "age_matters")]
-    + [(20 + 2 * i + j, m) for i, _ in enumerate(STATUSES) for j, m in enumerate(("status_subscribers", "status_rows"))]
-    + [(26, "marital_matters"), (27, "age_marital_matters"), (28, "best_first_contact_band")]
-)
-
-
 def _row(position: int, metric: str, segment: str | None, value: Column | None, text: Column | None) -> Column:
     return F.struct(
         F.lit(position).alias("position"),

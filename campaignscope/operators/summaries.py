@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import AGE_BANDS
-from .ranks import combine_by_key, median_of, rank_for, value_ranks
+from .ranks import combine_by_key, median_of, value_ranks
 
 
 def band_grid(spark: SparkSession) -> DataFrame:
@@ -61,5 +61,3 @@ def approx_quantiles(df: DataFrame, keys: Sequence[str], value: str, probabiliti
         F.percentile_approx(value, list(probabilities), accuracy).alias("_q"),
     )
 
-
-__all__ = ["band_grid", "summary_with_median", "decile_rates", "approx_quantiles", "rank_for"]

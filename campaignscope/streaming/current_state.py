@@ -55,8 +55,3 @@ def changes_from_versions(batch: DataFrame, columns: Sequence[str], key: str = "
         F.when(changed, signed(1, newest)),
     )
     return batch.select(key, F.inline(F.filter(rows, lambda r: r.isNotNull())))
-
-
-def signed_totals(changes: DataFrame, groups: Sequence[str | F.Column]) -> DataFrame:
-    """Sum the signs of change rows per group: the net change of the group's row count."""
-    return changes.groupBy(*groups).agg(F.sum("sign").cast("long").alias("weight"))
