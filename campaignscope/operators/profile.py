@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.segments import AGE_BANDS, STATUSES, in_band, is_subscriber, rate
+from ..functions.segments import AGE_BANDS, STATUSES, age_band, is_subscriber, marital_status, rate
 
 
 def band_cols(band: str) -> tuple[str, str]:
@@ -63,9 +63,22 @@ def outcome_profile(
     Statistics: ``max_age``, ``min_age``, ``mean_age``, ``mean_balance`` (doubles).
     Without ``keys`` the result has exactly one row, even for empty input.
     """
-    a, m, yy, c, bal = F.col(age), F.col(marital), F.col(y), F.col(campaign), F.col(balance)
-    yes = is_subscriber(yy)
-    w = None if weight is None else F.col(weight)
+    # Band, status and outcome class are computed once per row; the aggregates below then only
+    # compare small labels, which keeps the generated code short and the per-row work low.
+    prepared = df.select(
+        *keys,
+        F.col(age).alias("_age"),
+        F.col(balance).alias("_balance"),
+        age_band(age).alias("_band"),
+        marital_status(marital).alias("_status"),
+        F.coalesce(is_subscriber(y), F.lit(False)).alias("_yes"),
+        F.col(y).isNotNull().alias("_known"),
+        F.coalesce(F.col(campaign) == 1, F.lit(False)).alias("_first"),
+        *([F.col(weight).alias("_w")] if weight is not None else []),
+    )
+    a, bal, band, status = F.col("_age"), F.col("_balance"), F.col("_band"), F.col("_status")
+    yes = F.col("_yes")
+    w = None if weight is None else F.col("_w")
 
     def count(cond: Column) -> Column:
         if w is None:
@@ -75,20 +88,20 @@ def outcome_profile(
     def wsum(x: Column) -> Column:
         return F.sum(x if w is None else x * w)
 
-    aggs = [count(yes).alias("successes"), count(yy.isNotNull()).alias("total")]
+    aggs = [count(yes).alias("successes"), count(F.col("_known")).alias("total")]
     for b in AGE_BANDS:
         s, t = band_cols(b.name)
-        aggs += [count(in_band(a, b) & yes).alias(s), count(in_band(a, b)).alias(t)]
+        aggs += [count((band == b.name) & yes).alias(s), count(band == b.name).alias(t)]
     for st in STATUSES:
         s, t = status_cols(st)
-        aggs += [count((m == st) & yes).alias(s), count(m == st).alias(t)]
+        aggs += [count((status == st) & yes).alias(s), count(status == st).alias(t)]
     for b in AGE_BANDS:
         for st in STATUSES:
             s, t = cell_cols(b.name, st)
-            inside = in_band(a, b) & (m == st)
+            inside = (band == b.name) & (status == st)
             aggs += [count(inside & yes).alias(s), count(inside).alias(t)]
     for b in AGE_BANDS:
-        aggs.append(count(in_band(a, b) & yes & (c == 1)).alias(first_contact_col(b.name)))
+        aggs.append(count((band == b.name) & yes & F.col("_first")).alias(first_contact_col(b.name)))
     live = F.lit(True) if w is None else (w != 0)
     aggs += [
         count(F.lit(True)).alias("rows"),
@@ -99,7 +112,7 @@ def outcome_profile(
         wsum(a.cast("double")).alias("_age_sum"),
         wsum(bal.cast("double")).alias("_balance_sum"),
     ]
-    prof = df.groupBy(*keys).agg(*aggs)
+    prof = prepared.groupBy(*keys).agg(*aggs)
     return (
         prof.withColumn("mean_age", rate("_age_sum", "ages"))
         .withColumn("mean_balance", rate("_balance_sum", "balances"))
