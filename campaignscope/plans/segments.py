@@ -21,7 +21,8 @@ PROFILE_INPUT = ("age", "marital", "balance", "campaign", "y")
 def current(spark: SparkSession, folder: str, columns) -> DataFrame:
     """Current contacts of a tables folder, reading only ``columns``."""
     cols = list(columns)
-    return current_contacts(read_contacts(spark, folder, ["contact_id", "revision", *[c for c in cols if c not in ("contact_id", "revision")]]), cols)
+    needed = ["contact_id", "revision", *[c for c in cols if c not in ("contact_id", "revision")]]
+    return current_contacts(read_contacts(spark, folder, needed), cols)
 
 
 def profile(spark: SparkSession, folder: str) -> DataFrame:

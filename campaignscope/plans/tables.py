@@ -186,6 +186,6 @@ def daily_rates_table(spark: SparkSession, store: str) -> DataFrame:
 def daily_rates_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Fold newly loaded contacts into the stored per-campaign daily counts; return the table."""
     store = output_path(spark, "daily_rates", dataset_tag(folder))
-    run_daily_increment(read_contacts(spark, folder, ["contact_id", "revision", *_TRACKED[:1], "contacted_at", "y",
-                                                      "campaign", "loaded_at"]), store)
+    columns = ["contact_id", "revision", "campaign_id", "contacted_at", "y", "campaign", "loaded_at"]
+    run_daily_increment(read_contacts(spark, folder, columns), store)
     return daily_rates_table(spark, store)
