@@ -150,3 +150,13 @@ def test_ingest_job_rerun_keeps_each_line_once(spark, scratch_dir):
         good, bad = ingest.ingest_exports(df, out)
     keys = good.select("file_name", "line_no").unionByName(bad.select("file_name", "line_no"))
     assert keys.count() == keys.distinct().count() == 19
+
+
+def test_report_from_csv_files_equals_report_from_parsed_lines(spark, data_root):
+    from campaignscope.operators.report import REPORT_COLUMNS, marketing_report
+    from campaignscope.sources.tables import read_contact_lines
+
+    folder = str(data_root / "sf0.001")
+    from_files = ingest.marketing_report_csv(spark, folder)
+    from_lines = marketing_report(parse_exports(read_contact_lines(spark, folder))).select(*REPORT_COLUMNS)
+    assert_same(spark_rows(from_files), spark_rows(from_lines))
