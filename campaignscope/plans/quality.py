@@ -76,51 +76,27 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_hours: float = 48.
 
 
 def contacts_normalized(spark: SparkSession, folder: str) -> DataFrame:
-    """Current contacts with cleaned categorical text; marital and y reduced to their domains."""
-    cur = current(spark, folder, [c for c in CONTACT_COLUMNS if c != "contact_id"])
+    """Current contacts with cleaned categorical text; marital and y reduced to their domains.
+
+    Categorical columns hold few distinct values, so the Unicode normalisation (the only step
+    that needs Python) runs once per distinct stored value: the delivered table is unfolded into
+    (column, value) pairs, made distinct, cleaned, and joined back per column. The per-column
+    lookup tables are small, so the joins are broadcast by size and the contacts never shuffle
+    for them.
+    """
     text_cols = [*CATEGORICAL_FEATURES, "y"]
-    out = []
-    for c in CONTACT_COLUMNS:
+    cur = current(spark, folder, [c for c in CONTACT_COLUMNS if c != "contact_id"])
+    raw = read_contacts(spark, folder, text_cols)
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
+    values = raw.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
+    cleaned = values.withColumn("clean", clean_category("value"))
+    out = cur
+    for c in text_cols:
+        clean = F.col("clean")
         if c == "marital":
-            out.append(keep_domain(clean_category(c), (*STATUSES, "unknown")).alias(c))
+            clean = keep_domain(clean, (*STATUSES, "unknown"))
         elif c == "y":
-            out.append(keep_domain(clean_category(c), ("yes", "no")).alias(c))
-        elif c in text_cols:
-            out.append(clean_category(c).alias(c))
-        else:
-            out.append(F.col(c))
-    return cur.select(*out)
-
-
-
-# Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.
-DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
-    f"SELECT '{c}' AS column_name, count(*) AS rows, count(*) - count({c}) AS nulls, count(DISTINCT {c}) AS distinct_values "
-    "FROM contacts"
-    for c in CONTACT_COLUMNS
-)
-
-DUPLICATE_CONTACTS_REPORT_SQL = """
-SELECT contact_id, count(*) AS rows, count(DISTINCT revision) AS revisions, count(*) - count(DISTINCT revision) AS copies,
-       max(revision) AS max_revision, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
-FROM contacts GROUP BY contact_id HAVING count(*) > 1
-"""
-
-INVALID_VALUE_REPORT_SQL = f"""
-WITH cur AS ({CURRENT_CONTACTS_SQL}),
-bad AS (
-  SELECT 'marital' AS column_name, marital AS value FROM cur
-   WHERE marital IS NULL OR marital NOT IN ('single', 'married', 'divorced', 'unknown')
-  UNION ALL SELECT 'y', y FROM cur WHERE y IS NULL OR y NOT IN ('yes', 'no')
-  UNION ALL SELECT 'age', age::VARCHAR FROM cur WHERE age IS NULL OR age NOT BETWEEN 18 AND 100
-  UNION ALL SELECT 'campaign', campaign::VARCHAR FROM cur WHERE campaign IS NULL OR campaign < 1
-  UNION ALL SELECT 'balance', NULL FROM cur WHERE balance IS NULL)
-SELECT column_name, value, count(*) AS rows FROM bad GROUP BY column_name, value
-"""
-
-LATE_ARRIVALS_SQL = """
-SELECT contacted_at::DATE AS call_date, count(*) AS records,
-       count(*) FILTER (WHERE epoch_us(loaded_at) - epoch_us(contacted_at) > 48 * 3600000000) AS late_records,
-       max((epoch_us(loaded_at) - epoch_us(contacted_at)) / 3600000000.0) AS max_delay_hours
-FROM contacts GROUP BY 1
-"""
+            clean = keep_domain(clean, ("yes", "no"))
+        lookup = cleaned.where(F.col("column_name") == c).select(F.col("value").alias(c), clean.alias(f"_clean_{c}"))
+        out = out.join(lookup, c, "left")
+    return out.select(*[F.col(f"_clean_{c}").alias(c) if c in text_cols else F.col(c) for c in CONTACT_COLUMNS])
