@@ -29,10 +29,6 @@ CASES = [
 ]
 
 
-def _optional(module, name):
-    return getattr(module, name, None)
-
-
 for mod, fn_name, sql_name in [
     (statistics, "balance_summary_by_age_band", "BALANCE_SUMMARY_BY_AGE_BAND_SQL"),
     (statistics, "balance_summary_by_outcome", "BALANCE_SUMMARY_BY_OUTCOME_SQL"),
@@ -64,9 +60,7 @@ for mod, fn_name, sql_name in [
     (answers, "subscriber_ages_by_sql", "SUBSCRIBER_AGES_BY_SQL_SQL"),
     (answers, "csv_round_trip", "CSV_ROUND_TRIP_SQL"),
 ]:
-    sql = _optional(mod, sql_name)
-    if sql is not None:
-        CASES.append((getattr(mod, fn_name), sql))
+    CASES.append((getattr(mod, fn_name), getattr(mod, sql_name)))
 
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
