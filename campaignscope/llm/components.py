@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import Workspace
 
 
 def _to_smallest(pairs: DataFrame) -> DataFrame:
     """Every (node, other) with the smallest id among the node and all its others."""
-    least = pairs.groupBy("node").agg(F.min("other").alias("least"))
+    least = group_for_join(pairs, ["node"], F.min("other").alias("least"))
     return pairs.join(least.withColumn("least", F.least("node", "least")), "node")
 
 

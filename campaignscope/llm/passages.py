@@ -6,11 +6,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import read_documents
-from campaignscope.llm.words import Texts, slices, within
+from campaignscope.llm.words import Texts, mix, slices, within
 
 WINDOW = 13          # words of a passage that counts as repeated
 SHORTEST = 4         # no level looks at fewer words than this
@@ -68,6 +70,8 @@ def _find_signs(length: int, level: int, before: int | None) -> Callable:
             if before is not None:
                 again = _chosen(batch, texts, _signs(texts, words, length, before)[1], at)
                 at, signs = at[again], signs[again]
+            counts = np.asarray(pc.and_(batch.column("doc_id").is_valid(), batch.column("is_copy").is_null()))[texts.row[at]]
+            at, signs = at[counts], signs[counts]
             once = np.unique(within(signs, texts.row[at]), return_index=True)[1]
             ids = batch.column("doc_id").take(pa.array(texts.row[at[once]]))
             yield pa.RecordBatch.from_arrays([pa.array(signs[once].view(np.int64)), ids], ["sign", "doc_id"])
@@ -81,7 +85,8 @@ def _cut(length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
             at, signs = _signs(texts, texts.word_hashes(), length, length)
-            removed = texts.covered(at[_chosen(batch, texts, signs, at)], length)
+            copies = np.asarray(batch.column("is_copy").fill_null(False))[texts.row[at]]
+            removed = texts.covered(at[copies | _chosen(batch, texts, signs, at)], length)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), texts.joined(~removed), pa.array(texts.n_words), pa.array(texts.total(removed))],
                 ["doc_id", "text", "n_words", "n_removed"],
@@ -90,15 +95,35 @@ def _cut(length: int) -> Callable:
     return run
 
 
+def _digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Two hashes of each document's whole word sequence."""
+    for batch, texts in slices(batches):
+        words = texts.word_hashes()
+        place = mix(np.arange(len(words), dtype=np.uint64) - texts.first[texts.row].astype(np.uint64))
+        sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(x)]) for x in (mix(words ^ place), mix(words + place))]
+        parts = [pa.array((x[texts.first[1:]] - x[texts.first[:-1]]).view(np.int64)) for x in sums]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *parts], ["doc_id", "digest", "digest2"])
+
+
+def _copies(documents: DataFrame) -> DataFrame:
+    """Ids of documents whose words are, in full, those of a document with a smaller id."""
+    digests = documents.mapInArrow(_digest, "doc_id long, digest long, digest2 long").where("doc_id IS NOT NULL")
+    first = group_for_join(digests, ["digest", "digest2"], F.min("doc_id").alias("first_id"))
+    judged = digests.join(first, ["digest", "digest2"]).groupBy("doc_id").agg(F.min(F.expr("doc_id > first_id")).alias("is_copy"))
+    return judged.where("is_copy")
+
+
 def remove_repeated_passages(documents: DataFrame, length: int = WINDOW) -> DataFrame:
     """Remove every word that lies in a ``length``-word window found in a document of smaller id.
 
     Windows are compared level by level. The first level looks at short sequences, and only
     windows whose sequence occurs in several documents are looked at again with sequences of
     twice the length, up to the whole window; most text drops out at the first level. At a level,
-    a window stands for its smallest sequence hash, so about a quarter of the positions are
+    a window stands for its smallest sequence hash, so about a fifth of the positions are
     shuffled, and only hashes and ids are. A sequence that many documents share is counted with
-    map-side sums and joined back by a join that adaptive execution can split.
+    map-side sums and joined back by a join that adaptive execution can split. Full copies are
+    found first by a digest: they lose all their windows and are no evidence that an earlier
+    document doesn't give already.
 
     Returns doc_id, text (the remaining words joined by one space), n_words and n_removed, one
     row per input row. Windows are judged on the input, not on what is left. A null or empty text
@@ -106,14 +131,17 @@ def remove_repeated_passages(documents: DataFrame, length: int = WINDOW) -> Data
     words from each other. A document with a null id neither loses words nor causes removals.
     """
     documents = documents.select("doc_id", "text")
+    documents = documents.join(_copies(documents), "doc_id", "left")
     listed, before = None, None
     for level in levels(length):
         source = documents if listed is None else documents.join(listed, "doc_id", "left")
-        signs = source.mapInArrow(_find_signs(length, level, before), "sign long, doc_id long").where("doc_id IS NOT NULL")
-        seen = signs.groupBy("sign").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-        matched = signs.join(seen.where("first_id < last_id"), "sign")
-        if level == length:
-            matched = matched.where("doc_id > first_id")
+        # Copies and null ids are skipped after the read, so that all levels share one shuffle of the texts.
+        signs = source.mapInArrow(_find_signs(length, level, before), "sign long, doc_id long")
+        if level < length:
+            matched = signs.join(group_for_join(signs, ["sign"], F.count("*").alias("n")).where("n > 1"), "sign")
+        else:
+            first = group_for_join(signs, ["sign"], F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+            matched = signs.join(first.where("n > 1"), "sign").where("doc_id > first_id")
         listed, before = matched.groupBy("doc_id").agg(F.collect_list("sign").alias("repeated")), level
     return documents.join(listed, "doc_id", "left").mapInArrow(
         _cut(length), "doc_id long, text string, n_words long, n_removed long"
