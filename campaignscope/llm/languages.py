@@ -101,15 +101,19 @@ def _descend(examples: list, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAGE) -> LanguageModel | None:
-    """Fit a model on columns text and lang; None without any labelled text.
+    """Fit a model on columns doc_id, text and lang; None without any labelled text.
 
     The fit uses at most ``rows_per_language`` documents of each language, chosen by a hash of
-    their text, whole texts each; map tasks pass on no more than that. A fifth of them is set
+    their id, whole texts each. Only about three times as many are read into the choice, however
+    large the table. A fifth of them is set
     aside to calibrate: a temperature makes confidences match the observed accuracy, and the
     rejection limit lies where only ``REJECTED_SHARE`` of correctly named documents fall below.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text").withColumn(
+    labelled = labelled.where("text IS NOT NULL AND lang IS NOT NULL").select("doc_id", "lang", "text")
+    counts = labelled.groupBy("lang").count().withColumn("every", F.greatest(F.lit(1), F.floor(F.col("count") / (3 * rows_per_language))))
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "text")
+    picked = labelled.join(F.broadcast(counts), "lang").where(F.pmod(F.xxhash64("doc_id", F.lit(1)), "every") == 0)  # a row per language
+    sample = picked.select("lang", "text", "doc_id").withColumn(
         "place", F.row_number().over(order)
     ).where(F.col("place") <= rows_per_language)
     rows = sample.mapInArrow(_count_sequences, "lang string, buckets array<int>, shares array<float>").toArrow()

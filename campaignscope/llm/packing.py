@@ -13,6 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from campaignscope.llm.words import Texts, hash_spans, list_array, slices
 CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
 END = 0                       # id that closes every document
-CACHED_WORDS = 250_000        # words whose ids a worker remembers
+CACHED_WORDS = 600_000        # words whose ids a worker remembers
 RANK_BUCKET = 20_000          # pieces ranked together in one window
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -52,7 +53,7 @@ class WordTokenizer:
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.starts, self.ids, self.n_ids = [0], [], 0
+        self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _parts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Words, with a final mark after a letter as a part of its own: starts, ends, text."""
@@ -77,19 +78,14 @@ class WordTokenizer:
         keys = hashes[first].tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
         words = [data[starts[first[k]]:ends[first[k]]].tobytes().decode("utf-8", "replace") for k in new]
-        for k, encoding in zip(new, self.encoder.encode_batch_fast(words, add_special_tokens=False)):
-            self.known[keys[k]] = len(self.starts) - 1
-            self.ids.append(np.array(encoding.ids, np.uint32))
-            self.n_ids += len(self.ids[-1])
-            self.starts.append(self.n_ids)
-        if len(self.ids) > 1:
-            self.ids = [np.concatenate(self.ids)]
-        places = np.array([self.known[key] for key in keys], np.int64)[inverse]
-        bounds = np.array(self.starts)
-        begins, lengths = bounds[places], bounds[places + 1] - bounds[places]
+        found = [x.ids for x in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
+        self.known.update(zip([keys[k] for k in new], range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new))))
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
+        begins, lengths = self.bounds[places], self.bounds[places + 1] - self.bounds[places]
         at = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
-        flat = self.ids[0][at] if len(at) else np.zeros(0, np.uint32)
-        return flat, np.bincount(row, lengths, texts.n).astype(np.int64)
+        return self.ids[at], np.bincount(row, lengths, texts.n).astype(np.int64)
 
 
 _tokenizers: dict[str, WordTokenizer] = {}
