@@ -6,6 +6,8 @@ batches, one call per batch); trimming, case folding and the domain checks stay
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,8 +16,8 @@ from pyspark.sql import types as T
 
 @F.pandas_udf(T.StringType())
 def nfkc(values: pd.Series) -> pd.Series:
-    """Unicode NFKC form of each string; NULL stays NULL."""
-    return values.str.normalize("NFKC")
+    """Unicode NFKC form of each string, worked out once per distinct value; NULL stays NULL."""
+    return values.map({v: unicodedata.normalize("NFKC", v) for v in values.dropna().unique()})
 
 
 def clean_category(c: str | Column) -> Column:

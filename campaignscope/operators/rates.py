@@ -121,7 +121,8 @@ def feature_chi_square(profile: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("cells"), F.sum("t").alias("grand"), F.sum("s").alias("yes"))
     e_yes = F.col("t") * F.col("yes") / F.col("grand")
     e_no = F.col("t") * (F.col("grand") - F.col("yes")) / F.col("grand")
-    term = (F.pow(F.col("s") - e_yes, 2) / e_yes) + (F.pow((F.col("t") - F.col("s")) - e_no, 2) / e_no)
+    # A class without rows has no statistic; the division is then by zero.
+    term = F.try_divide(F.pow(F.col("s") - e_yes, F.lit(2)), e_yes) + F.try_divide(F.pow((F.col("t") - F.col("s")) - e_no, F.lit(2)), e_no)
     stats = long.join(totals, "feature").groupBy("feature", "cells", "grand", "yes").agg(F.sum(term).alias("chi"))
     features = profile.select(F.explode(F.array(*[F.lit(n) for n in ("age", "marital", "age_marital")])).alias("feature"))
     out = features.join(stats, "feature", "left")

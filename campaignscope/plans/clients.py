@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.segments import is_subscriber
-from ..sources.tables import read_campaigns
 from .segments import CURRENT_CONTACTS_SQL, current
 
 # Campaign membership bits per 64-bit word (the sign bit is left unused).
@@ -65,8 +64,8 @@ def _bit(word: str, position: int) -> F.Column:
 def campaign_client_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per pair of campaigns sharing clients: clients of each, shared clients, shared subscribers.
 
-    Each client's campaigns become a bit set (one bit per campaign of the small campaigns
-    dimension, in 63-bit words), and so do the campaigns where the client subscribed. Every
+    Each client's campaigns become a bit set (one bit per campaign found in contacts,
+    in 63-bit words), and so do the campaigns where the client subscribed. Every
     client-campaign row (campaign a) then adds its client's bits into one counter per campaign b:
     the sum of bit b over the clients of a is the number of clients a and b share. The work per
     client-campaign row is one bit test per campaign, a wide aggregate combined map-side; no
@@ -76,7 +75,7 @@ def campaign_client_overlap(spark: SparkSession, folder: str) -> DataFrame:
     cur = current(spark, folder, ["client_id", "campaign_id", "y"])
     incidence = cur.groupBy("client_id", "campaign_id").agg(
         F.max(F.coalesce(is_subscriber("y"), F.lit(False))).alias("subscribed"))
-    indexed = read_campaigns(spark, folder, ["campaign_id"]).select(
+    indexed = incidence.select("campaign_id").distinct().select(
         "campaign_id", (F.row_number().over(Window.orderBy("campaign_id")) - 1).alias("idx"))
     campaigns = indexed.count()
     words = max(1, math.ceil(campaigns / WORD_BITS))

@@ -24,10 +24,9 @@ def ingest_exports(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
     classified = classify_lines(lines)
     outcome = F.when(F.col("good"), F.lit("good")).otherwise(F.lit("quarantine"))
     payload = sorted(set(PARSED_COLUMNS) | set(QUARANTINE_COLUMNS))
-    (classified.select(*payload, outcome.alias("outcome"))
-        .write.mode("overwrite").partitionBy("outcome").parquet(output))
-    spark = lines.sparkSession
-    stored = spark.read.parquet(output)
+    rows = classified.select(*payload, outcome.alias("outcome"))
+    rows.write.mode("overwrite").partitionBy("outcome").parquet(output)
+    stored = lines.sparkSession.read.schema(rows.schema).parquet(output)  # also readable without any line
     good = stored.where(F.col("outcome") == "good").select(*PARSED_COLUMNS)
     bad = stored.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
     return good, bad
@@ -41,7 +40,7 @@ def contacts_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def contacts_csv_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected lines of every delivered export, with reason and first bad column."""
-    _, bad = ingest_exports(read_contact_lines(spark, folder), output_path(spark, "csv_ingest", dataset_tag(folder)))
+    _, bad = ingest_exports(read_contact_lines(spark, folder), output_path(spark, "csv_quarantine", dataset_tag(folder)))
     return bad
 
 

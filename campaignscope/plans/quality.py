@@ -78,28 +78,14 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_hours: float = 48.
 def contacts_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Current contacts with cleaned categorical text; marital and y reduced to their domains.
 
-    Categorical columns hold few distinct values, so the Unicode normalisation (the only step
-    that needs Python) runs once per distinct stored value: the delivered table is unfolded into
-    (column, value) pairs, made distinct, cleaned, and joined back per column. The per-column
-    lookup tables are small, so the joins are broadcast by size and the contacts never shuffle
-    for them.
+    Contacts are read once and nothing is joined. Only the Unicode normalisation leaves the JVM,
+    for all text columns together, and it runs once per distinct value of a batch.
     """
-    text_cols = [*CATEGORICAL_FEATURES, "y"]
+    cleaned = {c: clean_category(c) for c in (*CATEGORICAL_FEATURES, "y")}
+    cleaned["marital"] = keep_domain(cleaned["marital"], (*STATUSES, "unknown"))
+    cleaned["y"] = keep_domain(cleaned["y"], ("yes", "no"))
     cur = current(spark, folder, [c for c in CONTACT_COLUMNS if c != "contact_id"])
-    raw = read_contacts(spark, folder, text_cols)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in text_cols])
-    values = raw.select(F.inline(pairs)).where(F.col("value").isNotNull()).distinct()
-    cleaned = values.withColumn("clean", clean_category("value"))
-    out = cur
-    for c in text_cols:
-        clean = F.col("clean")
-        if c == "marital":
-            clean = keep_domain(clean, (*STATUSES, "unknown"))
-        elif c == "y":
-            clean = keep_domain(clean, ("yes", "no"))
-        lookup = cleaned.where(F.col("column_name") == c).select(F.col("value").alias(c), clean.alias(f"_clean_{c}"))
-        out = out.join(lookup, c, "left")
-    return out.select(*[F.col(f"_clean_{c}").alias(c) if c in text_cols else F.col(c) for c in CONTACT_COLUMNS])
+    return cur.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in CONTACT_COLUMNS])
 
 
 # Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .tables import spread
 
 # The 17 header names of an export, in their usual order.
 EXPORT_FIELDS = (
@@ -60,7 +59,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 
 def _valid_integer(v: Column) -> Column:
-    return (v == "") | (v.rlike(r"^-?[0-9]+$") & v.try_cast(T.IntegerType()).isNotNull())
+    return (v == "") | (v.rlike(r"^-?[0-9]+\z") & v.try_cast(T.IntegerType()).isNotNull())
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
@@ -72,7 +71,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     extracted and checked once per line.
     """
     text = _strip_cr(F.col("line"))
-    data = spread(lines).where((F.col("line_no") > 1) & (text != "")).select(
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select(
         "file_name", "line_no", "line", _fields(text).alias("fields"))
     joined = data.join(file_headers(lines), "file_name", "left")
 
@@ -206,9 +205,14 @@ def number_lines(raw: DataFrame) -> DataFrame:
 
 
 def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows ``(file_name, line_no, line)`` of the CSV files in a folder written per file."""
-    raw = spark.read.option("lineSep", "\n").text(folder).select(
-        F.col("file_name").cast("string").alias("file_name"),
+    """Rows ``(file_name, line_no, line)`` of all CSV files in a folder.
+
+    A file is named by its ``file_name=<name>`` folder where there is one, else by its own name.
+    """
+    files = spark.read.option("lineSep", "\n").text(folder)
+    name = F.col("file_name").cast("string") if "file_name" in files.columns else F.col("_metadata.file_name")
+    raw = files.select(
+        name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),

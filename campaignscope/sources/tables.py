@@ -51,17 +51,6 @@ def read_contact_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "contact_lines", ("file_name", "line_no", "line"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over all task slots when the input has fewer splits than slots.
-
-    A Parquet file with a single row group cannot be split, so a CPU-heavy step right after the
-    scan (such as parsing text lines) would run in one task. Inputs with enough splits, as any
-    large table has, are left as they are and cost no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df
-
-
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 # Type families a column may belong to, by name.

@@ -8,6 +8,8 @@ import unicodedata
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from campaignscope.operators.rates import _chi_square_sf
 from campaignscope.plans import quality, segments
 from helpers import canonical
@@ -106,3 +108,16 @@ def test_chi_square_matches_python(spark, folder):
                                      (0.0, 4, 1.0), (50.0, 3, 7.98918e-11)])
 def test_chi_square_tail_known_values(x, dof, p):
     assert math.isclose(_chi_square_sf(x, dof), p, rel_tol=1e-3)
+
+
+@pytest.mark.parametrize("outcome", ["yes", "no"])
+def test_chi_square_without_a_class_is_null(spark, folder, tmp_path, outcome):
+    contacts = spark.read.parquet(f"{folder}/contacts.parquet").withColumn("y", F.lit(outcome))
+    contacts.write.parquet(str(tmp_path / "contacts.parquet"))
+    found = segments.feature_chi_square(spark, str(tmp_path)).collect()
+    assert len(found) == 3 and all(r["chi_square"] is None and r["p_value"] is None for r in found)
+
+
+def test_normalizing_reads_contacts_once_without_joins(spark, folder):
+    plan = quality.contacts_normalized(spark, str(folder))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 1 and "Join" not in plan

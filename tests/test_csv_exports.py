@@ -160,3 +160,32 @@ def test_report_from_csv_files_equals_report_from_parsed_lines(spark, data_root)
     from_files = ingest.marketing_report_csv(spark, folder)
     from_lines = marketing_report(parse_exports(read_contact_lines(spark, folder))).select(*REPORT_COLUMNS)
     assert_same(spark_rows(from_files), spark_rows(from_lines))
+
+
+HEADER = "age;job;marital;education;default;balance;housing;loan;contact;day;month;duration;campaign;pdays;previous;poutcome;y"
+
+
+def test_plain_folder_of_files_with_different_headers(spark, tmp_path):
+    """A folder as a user has it: no naming by subfolder, another column order, a header-only file (made up for the test)."""
+    row = dict(zip(HEADER.split(";"), "30;clerk;single;primary;no;5;no;no;cellular;1;may;60;1;-1;0;unknown;yes".split(";")))
+    other = HEADER.split(";")[::-1]
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{';'.join(row.values())}\n30\r\r;x\n")
+    (tmp_path / "b.csv").write_text(";".join(other) + "\n" + ";".join(row[c] for c in other) + "\n")
+    (tmp_path / "c.csv").write_text(HEADER + "\n")
+    lines = read_export_folder(spark, str(tmp_path))
+    assert {r["file_name"] for r in lines.collect()} == {"a.csv", "b.csv", "c.csv"}
+    assert [(r["age"], r["balance"], r["y"]) for r in parse_exports(lines).collect()] == [(30, 5, "yes")] * 2
+
+
+def test_integer_with_leftover_carriage_return_is_rejected(spark):
+    values = "30\r;clerk;single;primary;no;5;no;no;cellular;1;may;60;1;-1;0;unknown;yes"
+    lines = spark.createDataFrame([("f", 1, HEADER), ("f", 2, values)], "file_name string, line_no long, line string")
+    assert [(r["reason"], r["bad_column"]) for r in quarantine_exports(lines).collect()] == [("bad_integer", "age")]
+
+
+def test_ingest_and_quarantine_results_stay_readable_together(spark, data_root):
+    good = ingest.contacts_csv_ingest(spark, str(data_root / "sf0.001"))
+    bad = ingest.contacts_csv_quarantine(spark, str(data_root / "sf0.001"))
+    assert good.count() > 0 and bad.count() > 0
+    none = spark.createDataFrame([], "file_name string, line_no long, line string")
+    assert [x.count() for x in ingest.ingest_exports(none, f"{spark.conf.get('spark.checkpoint.dir')}/no-lines")] == [0, 0]
