@@ -80,18 +80,18 @@ def _revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that give away a protected value, with the share of their documents that hold it.
 
     Stands on counts over all documents: in how many a term occurs, and in how many beside a
-    value. Copies of a passage show the same context, which counts once as evidence.
+    value. Copies of a passage show the same context, which counts once as evidence; near copies
+    mostly change it on one side only, so both sides must vary.
     """
     all_spans = F.concat(*PATTERNS)
+    before = F.substring("text", F.greatest(F.col("x.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("x.start"), F.lit(CONTEXT)))
     near = found.select("doc_id", "text", F.explode(all_spans).alias("x")).select(
-        "doc_id", F.lower("x.value").alias("value"),
-        F.concat_ws(" ", F.substring("text", F.greatest(F.col("x.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("x.start"), F.lit(CONTEXT))),
-                    F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT))).alias("context"),
-    )
+        "doc_id", F.lower("x.value").alias("value"), before.alias("before"), F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT)).alias("after")
+    ).withColumn("context", F.concat_ws(" ", "before", "after"))
     # The first and last term of a context may be cut off, so they aren't used.
     terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)))
-    beside = near.select("doc_id", "value", F.xxhash64("context").alias("context"), F.explode(terms).alias("term")).groupBy("value", "term").agg(
-        F.count_distinct("context").alias("contexts"), F.count_distinct("doc_id").alias("together")
+    beside = near.select("doc_id", "value", F.xxhash64("before").alias("before"), F.xxhash64("after").alias("after"), F.explode(terms).alias("term")).groupBy("value", "term").agg(
+        F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts"), F.count_distinct("doc_id").alias("together")
     ).where(F.col("contexts") >= LEAST_CONTEXTS)
     spread = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").count()
     return beside.join(spread, "term").groupBy("term").agg(F.max(F.col("together") / F.col("count")).alias("disclosure")).where(
