@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import Workspace
 
 QUOTE_MARKS = r"^(?:\x20?>)+"
+PARTS = 1024                   # ranges of message ids, so that a line everybody uses is not one task's work
 
 
 def _normal(line: Column) -> Column:
@@ -31,14 +31,32 @@ def without_quotes(text: Column) -> Column:
     return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
+def _last_speakers(lines: DataFrame) -> DataFrame:
+    """For every quoted line the last message before its quoter that says it, and how many say it at all."""
+    low, high = lines.agg(F.min("message_id"), F.max("message_id")).first()
+    width = ((high or 0) - (low or 0)) // PARTS + 1
+    lines = lines.where("level < 2").distinct().withColumn("part", F.floor((F.col("message_id") - F.lit(low or 0)) / width))
+    speaker = F.when(F.col("level") == 0, F.col("message_id"))
+    earlier = Window.partitionBy("passage", "part").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
+    passage = Window.partitionBy("passage")
+    parts = lines.groupBy("passage", "part").agg(F.max(speaker).alias("last"), F.count(speaker).alias("said")).select(
+        "passage", "part", F.sum("said").over(passage).alias("speakers"),
+        F.max("last").over(passage.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("last_before_part"),
+    )
+    near = lines.withColumn("last", F.max(speaker).over(earlier)).where("level = 1")
+    return near.join(parts, ["passage", "part"]).select(
+        "message_id", "speakers", F.coalesce("last", "last_before_part").alias("reply_to")
+    ).where("reply_to IS NOT NULL")
+
+
 def link_replies(messages: DataFrame) -> DataFrame:
     """Rebuild conversations from messages (message_id, role, text) in which replies quote what they answer.
 
-    Lines may be quoted at several levels. A line quoted at level 1 points to the first message
-    that says it itself; that message is joined by a hash of the normalised line. When the
-    quoted lines of a reply point to different messages, the line said by the fewest messages
-    decides, so phrases that everybody uses don't join strangers. A reply can only answer a
-    message with a smaller id.
+    Lines may be quoted at several levels. A line quoted at level 1 points to the last message
+    before the reply, by id, that says it itself; that message is joined by a hash of the
+    normalised line. When the quoted lines of a reply point to different messages, the line said
+    by the fewest messages decides, then the later message, so phrases that everybody uses don't
+    join strangers.
 
     Returns all input columns with text reduced to the author's own lines, reply_to (the answered
     message or null), conversation_id (its first message) and depth (replies before it, 0 for the
@@ -48,11 +66,8 @@ def link_replies(messages: DataFrame) -> DataFrame:
     """
     work = Workspace(messages.sparkSession, "quotes")
     lines = work.keep(quoted_lines(messages.where("message_id IS NOT NULL")))
-    said = group_for_join(
-        lines.where("level = 0").distinct(), ["passage"], F.min("message_id").alias("reply_to"), F.count("*").alias("speakers")
-    )
-    quoted = lines.where("level = 1").select("message_id", "passage").distinct().join(said, "passage").where("reply_to < message_id")
-    replies = work.keep(quoted.groupBy("message_id").agg(F.min(F.struct("speakers", "reply_to"))["reply_to"].alias("reply_to")))
+    nearest = F.min(F.struct("speakers", (-F.col("reply_to")).alias("back")))["back"]
+    replies = work.keep(_last_speakers(lines).groupBy("message_id").agg((-nearest).alias("reply_to")))
 
     # Follow replies to their first message, doubling the distance in every round.
     paths = work.keep(replies.select("message_id", F.col("reply_to").alias("reached"), F.lit(1).cast("long").alias("depth")))

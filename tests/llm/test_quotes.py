@@ -20,3 +20,14 @@ def test_replies(spark):
     chain = link_replies(spark.createDataFrame(long, "message_id long, role string, text string")).collect()
     assert all((r.conversation_id, r.depth) == (0, r.message_id) for r in chain)
     assert link_replies(spark.createDataFrame([], "message_id long, role string, text string")).collect() == []
+
+
+def test_a_repeated_line_is_answered_where_it_was_said_last(spark):
+    # Made-up mails: the same question opens three conversations, and everybody thanks with the same words.
+    mails = [(1, "Is it open?"), (2, "> Is it open?\nYes."), (3, "> Yes.\nThanks."),
+             (5001, "Is it open?"), (5002, "> Is it open?\nYes."), (5003, "> Yes.\nThanks."), (5004, "> Thanks.\n> Never said."),
+             (9001, "Is it open?"), (9002, ">> Yes.\n> is it  OPEN?\nNo.")]
+    rows = link_replies(spark.createDataFrame([(i, "user", t) for i, t in mails], "message_id long, role string, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in rows} == {
+        1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 5001: (None, 5001, 0), 5002: (5001, 5001, 1), 5003: (5002, 5001, 2),
+        5004: (5003, 5001, 3), 9001: (None, 9001, 0), 9002: (9001, 9001, 1)}
