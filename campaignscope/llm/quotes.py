@@ -69,19 +69,21 @@ def link_replies(messages: DataFrame) -> DataFrame:
     nearest = F.min(F.struct("speakers", (-F.col("reply_to")).alias("back")))["back"]
     replies = work.keep(_last_speakers(lines).groupBy("message_id").agg((-nearest).alias("reply_to")))
 
-    # Follow replies to their first message, doubling the distance in every round.
-    paths = work.keep(replies.select("message_id", F.col("reply_to").alias("reached"), F.lit(1).cast("long").alias("depth")))
-    moved = not paths.isEmpty()
-    while moved:
-        further = paths.select(F.col("message_id").alias("reached"), F.col("reached").alias("next"), F.col("depth").alias("more"))
-        after = work.keep(paths.join(further, "reached", "left").select(
-            "message_id", F.coalesce("next", "reached").alias("reached"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            F.col("next").isNotNull().alias("moved"),
+    # Follow replies to their first message, doubling the distance in every round; only paths that go on are moved.
+    repliers = replies.select(F.col("message_id").alias("reached"), F.lit(True).alias("replies"))
+    paths = work.keep(replies.withColumnRenamed("reply_to", "reached").join(repliers, "reached", "left").select(
+        "message_id", "reached", F.lit(1).cast("long").alias("depth"), F.col("replies").isNull().alias("ended")
+    ))
+    ended, going = paths.where("ended"), paths.where("NOT ended")
+    while not going.isEmpty():
+        further = ended.union(going).select(
+            F.col("message_id").alias("reached"), F.col("reached").alias("next"), F.col("depth").alias("more"), "ended"
+        )
+        moved = work.keep(going.drop("ended").join(further, "reached").select(
+            "message_id", F.col("next").alias("reached"), (F.col("depth") + F.col("more")).alias("depth"), "ended"
         ))
-        moved = not after.where("moved").isEmpty()
-        work.drop(paths)
-        paths = after
-    found = replies.join(paths.select("message_id", "reached", "depth"), "message_id")
+        ended, going = ended.union(moved.where("ended")), moved.where("NOT ended")
+    found = replies.join(ended.select("message_id", "reached", "depth"), "message_id")
     kept = [c for c in messages.columns if c not in ("reply_to", "conversation_id", "depth", "text")]
     return messages.select(*kept, "text").join(found, "message_id", "left").select(
         *kept, without_quotes(F.col("text")).alias("text"), "reply_to",
