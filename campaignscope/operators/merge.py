@@ -1,11 +1,9 @@
-"""Merging deliveries into a stored current table: one row per key, highest version wins.
-
-The table is Parquet partitioned by ``bucket = pmod(xxhash64(key), buckets)``. A merge reads only
-the buckets that the new rows touch (a semi-join on the partition column, which Spark turns into
-dynamic partition pruning), keeps the highest version per key over old and new rows, stages the
-result, and overwrites just those buckets. Because "highest version wins" is idempotent and
-order-free, replaying a batch, splitting batches differently or applying them in another order
-all give the same table, and a lower version arriving late never replaces a higher one.
+"""A stored current table: deliveries side by side, resolved to the highest version when read.
+
+Every merge writes one new folder ``delivery=<name>`` with the newest rows of its batch, so it
+writes as much as the batch holds and never touches what is stored. Readers keep the highest
+version per key. Replaying a batch, splitting batches differently or merging them in another
+order all give the same table. ``compact_current`` folds many deliveries into one new table.
 """
 
 from __future__ import annotations
@@ -15,35 +13,33 @@ from pyspark.sql import functions as F
 
 from .current import current_contacts
 
-BUCKET = "bucket"
-
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
+def stored(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds anything."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p.suffix("/_SUCCESS")) or (fs.exists(p) and len(fs.listStatus(p)) > 0)
+    return fs.exists(p) and len(fs.listStatus(p)) > 0
+
 
+def read_current_table(spark: SparkSession, path: str, key: str = "contact_id", version: str = "revision") -> DataFrame:
+    """One row per key, its highest version over all deliveries."""
+    return current_contacts(spark.read.parquet(path).drop("delivery"), key=key, version=version)
 
-def read_current_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
 
+def not_yet_stored(updates: DataFrame, path: str, key: str = "contact_id", version: str = "revision") -> DataFrame:
+    """Rows newer than what the table at ``path`` holds for their key; all rows when there is no table."""
+    if not stored(updates.sparkSession, path):
+        return updates
+    held = updates.sparkSession.read.parquet(path).select(F.col(key).alias("_key"), F.col(version).alias("_version"))
+    return updates.join(held, (F.col(key) == F.col("_key")) & (F.col("_version") >= F.col(version)), "left_anti")
 
-def merge_current(updates: DataFrame, path: str, buckets: int = 64, key: str = "contact_id",
+
+def merge_current(updates: DataFrame, path: str, delivery: str | int, key: str = "contact_id",
                   version: str = "revision") -> None:
-    """Fold ``updates`` into the current table at ``path`` (created on first use)."""
-    spark = updates.sparkSession
-    columns = [c for c in updates.columns if c != BUCKET]
-    bucket = F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-    incoming = updates.select(*columns).withColumn(BUCKET, bucket)
-    if _exists(spark, path):
-        stored = spark.read.parquet(path)
-        touched = incoming.select(BUCKET).distinct()
-        candidates = stored.join(touched, BUCKET, "left_semi").select(*columns, BUCKET).unionByName(incoming)
-    else:
-        candidates = incoming
-    merged = current_contacts(candidates, [*[c for c in columns if c != key], BUCKET], key=key, version=version)
-    staging = f"{path.rstrip('/')}_staging"
-    merged.select(*columns, BUCKET).write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(path))
+    """Add ``updates`` to the table at ``path`` (created on first use); the same ``delivery`` again replaces itself."""
+    current_contacts(updates, key=key, version=version).write.mode("overwrite").parquet(f"{path}/delivery={delivery}")
+
+
+def compact_current(spark: SparkSession, path: str, target: str) -> None:
+    """Write the resolved table at ``path`` as one delivery of a new table; merge into and read that one from then on."""
+    read_current_table(spark, path).write.parquet(f"{target}/delivery=compacted")

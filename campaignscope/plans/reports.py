@@ -1,8 +1,8 @@
 """The marketing report job and its per-campaign and per-month variants.
 
 ``run_marketing_report`` is the job's entry point: it checks the input columns, builds the 28-row
-report lazily and replaces the stored report table. The whole report costs one scan and one
-shuffle of the input for deduplication, reused by the profile aggregate and by the median plan.
+report lazily and replaces the stored report table. The profile aggregate and the median plan each
+read and deduplicate the input, the latter with three columns.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from ..operators.profile import best_band_columns, outcome_profile
 from ..operators.report import REPORT_COLUMNS, marketing_report
 from ..sources.tables import read_campaigns, require_columns
 from .segments import AGE_BAND_SQL, BANDS_SQL, CURRENT_CONTACTS_SQL, PROFILE_INPUT, STATUSES_SQL, current
-from .storage import dataset_tag, output_path, replace_partitions, replace_table
+from .storage import dataset_tag, output_path, replace_table
 
 REPORT_INPUT_TYPES = {"age": "integral", "marital": "string", "balance": "numeric", "campaign": "integral", "y": "string"}
 
@@ -46,14 +46,12 @@ def campaign_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """One 28-row report per calendar month of the call; rewrites only the months computed."""
+    """One 28-row report per calendar month of the call that holds a current contact."""
     cur = current(spark, folder, ["contacted_at", *PROFILE_INPUT])
     cur = cur.withColumn("month_start", F.trunc(F.to_date("contacted_at"), "month")).drop("contacted_at")
     rep = marketing_report(cur, ["month_start"])
     path = output_path(spark, "monthly_reports", dataset_tag(folder))
-    replace_partitions(rep, path, ["month_start"])
-    stored = spark.read.parquet(path)
-    return stored.select(F.col("month_start").cast("date"), *REPORT_COLUMNS)
+    return replace_table(rep, path, ["month_start"]).select("month_start", *REPORT_COLUMNS)
 
 
 def best_band_by_campaign(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,45 +1,40 @@
 """Maintained tables: the current-contacts table, the monthly archive, and incremental daily rates.
 
-These jobs write to storage and are safe to rerun: each run either replaces exactly the
-partitions it owns or folds changes in an idempotent way, so a job restarted after a failure
-ends in the same state as a clean run.
+These jobs write to storage and are safe to rerun: a run writes new folders of its own, or
+replaces a table that is derived whole from its input, so a job restarted after a failure ends
+in the same state as a clean run.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import is_subscriber
 from ..operators.current import current_contacts
-from ..operators.merge import BUCKET, _exists, merge_current, read_current_table
+from ..operators.merge import merge_current, not_yet_stored, read_current_table, stored
 from ..sources.tables import CONTACT_COLUMNS, read_contacts
-from .storage import dataset_tag, output_path, replace_partitions
+from .storage import dataset_tag, output_path, replace_table
 
 
-def contacts_current_upsert(spark: SparkSession, folder: str, buckets: int = 64) -> DataFrame:
-    """Merge the delivered contacts into the stored current table; return the table."""
-    table = output_path(spark, "contacts_current", dataset_tag(folder))
-    merge_current(read_contacts(spark, folder), table, buckets=buckets)
+def contacts_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the delivered contacts that are news into the stored current table; return the table."""
+    table = output_path(spark, "current_contacts", dataset_tag(folder))
+    merge_current(not_yet_stored(read_contacts(spark, folder), table), table, uuid.uuid4().hex)
     return read_current_table(spark, table).select(*CONTACT_COLUMNS)
 
 
 def archive_by_month(contacts: DataFrame, path: str) -> DataFrame:
     """Write current contacts under ``path/month_start=<first day>``; report what each month holds.
 
-    Only the months present in the input are replaced, and each is replaced whole, so a rerun
-    leaves no stale rows behind in the months it writes.
+    The archive is replaced whole, so a contact whose correction moves it to another month
+    leaves nothing behind, even if it was the only one of its month.
     """
-    cur = current_contacts(contacts, [c for c in contacts.columns if c != "contact_id"])
-    dated = cur.withColumn("month_start", F.trunc(F.to_date("contacted_at"), "month"))
-    replace_partitions(dated, path, ["month_start"])
-    stored = contacts.sparkSession.read.parquet(path)
-    months = dated.select("month_start").distinct()
-    return (
-        stored.join(months, "month_start", "left_semi")
-        .groupBy(F.col("month_start").cast("date").alias("month_start"))
-        .agg(F.count(F.lit(1)).alias("contacts"), F.count_if(is_subscriber("y")).alias("subscribers"))
-    )
+    dated = current_contacts(contacts).withColumn("month_start", F.trunc(F.to_date("contacted_at"), "month"))
+    return replace_table(dated, path, ["month_start"]).groupBy("month_start").agg(
+        F.count(F.lit(1)).alias("contacts"), F.count_if(is_subscriber("y")).alias("subscribers"))
 
 
 def contacts_archive_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,32 +58,32 @@ def _contribution(prefix: str = "") -> list:
     ]
 
 
-def run_daily_increment(contacts: DataFrame, store: str, upto=None, buckets: int = 64) -> int | None:
+def _last_run(spark: SparkSession, store: str) -> tuple[int, object]:
+    """The last committed run (0 if there is none) and the latest loaded_at that it covers."""
+    if not stored(spark, f"{store}/marks"):
+        return 0, None
+    marks = spark.read.schema("mark timestamp_ntz, run int").parquet(f"{store}/marks")
+    run, mark = marks.agg(F.max("run"), F.max("mark")).first()
+    return run or 0, mark
+
+
+def _write_run(df: DataFrame, store: str, table: str, run: int) -> None:
+    df.write.mode("overwrite").parquet(f"{store}/{table}/run={run}")
+
+
+def run_daily_increment(contacts: DataFrame, store: str, upto=None) -> int | None:
     """Fold contacts loaded after the stored mark (and up to ``upto``) into the daily counts.
 
-    The store holds ``marks`` (one row per committed run), ``current`` (each contact's current
-    record, with the run that last changed it and its previous record) and ``daily`` (counts
-    per campaign and call date, partitioned by date, with the counts before the last run that
-    touched the day). A run:
-
-    1. takes rows with ``loaded_at`` above the last mark;
-    2. merges them into ``current`` (highest revision wins); a contact that changes records
-       ``changed_in = run`` and its previous record;
-    3. turns the contacts changed in this run into signed deltas (previous record out, new in);
-    4. rewrites only the days those deltas touch, from each day's counts before this run;
-    5. commits the run by writing its mark.
-
-    Repeating a run after a failure at any step gives the same store, because every step
-    recomputes from state that the earlier attempt kept. Returns the run id, or None when no
-    new rows were loaded.
+    Each run adds a folder ``run=<n>`` to three tables of the store: ``records`` (the newest
+    record of each contact it loaded), ``daily`` (signed changes of the counts per campaign and
+    call date: a contact's earlier record out, its newer one in) and, last, ``marks``, which
+    commits the run. Runs without a mark are never read, and the next attempt replaces them, so
+    a run may stop anywhere and be repeated, also when more contacts have arrived since. One run
+    may work on a store at a time. Returns the run's number, or None when no new rows were loaded.
     """
     spark = contacts.sparkSession
-    marks_path, current_path, daily_path = f"{store}/marks", f"{store}/current", f"{store}/daily"
-    marks = spark.read.parquet(marks_path) if _exists(spark, marks_path) else None
-    last = marks.agg(F.max("run").alias("run"), F.max("mark").alias("mark")).first() if marks is not None else None
-    run = (last["run"] or 0) + 1 if last is not None else 1
-    mark = last["mark"] if last is not None else None
-
+    last, mark = _last_run(spark, store)
+    run = last + 1
     new = contacts
     if mark is not None:
         new = new.where(F.col("loaded_at") > F.lit(mark))
@@ -98,94 +93,44 @@ def run_daily_increment(contacts: DataFrame, store: str, upto=None, buckets: int
     if bound is None:
         return None
 
-    incoming = current_contacts(
-        new.withColumn("call_date", F.to_date("contacted_at")), ["revision", *_TRACKED])
-    bucket = F.pmod(F.xxhash64("contact_id"), F.lit(buckets)).cast("int")
-    incoming = incoming.withColumn(BUCKET, bucket)
-    cols = ["contact_id", "revision", *_TRACKED]
-    if _exists(spark, current_path):
-        stored = spark.read.parquet(current_path).join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi")
-    else:
-        stored = None
-
-    if stored is None:
-        merged = incoming.select(*cols, BUCKET, F.lit(run).alias("changed_in"),
-                                 *[F.lit(None).cast(incoming.schema[c].dataType).alias(f"prev_{c}") for c in ("revision", *_TRACKED)])
-    else:
-        s = stored.alias("s")
-        i = incoming.alias("i")
-        joined = s.join(i, F.col("s.contact_id") == F.col("i.contact_id"), "full_outer")
-        newer = F.col("i.contact_id").isNotNull() & (F.col("s.contact_id").isNull() | (F.col("i.revision") > F.col("s.revision")))
-
-        def pick(c: str):
-            return F.when(newer, F.col(f"i.{c}")).otherwise(F.col(f"s.{c}")).alias(c)
-
-        merged = joined.select(
-            *[pick(c) for c in (*cols, BUCKET)],
-            F.when(newer, F.lit(run)).otherwise(F.col("s.changed_in")).alias("changed_in"),
-            *[F.when(newer, F.col(f"s.{c}")).otherwise(F.col(f"s.prev_{c}")).alias(f"prev_{c}")
-              for c in ("revision", *_TRACKED)],
-        )
-    staging = f"{store}/current_staging"
-    merged.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET).parquet(current_path))
-
-    changed = spark.read.parquet(current_path).join(incoming.select(BUCKET).distinct(), BUCKET, "left_semi").where(
-        F.col("changed_in") == run)
+    columns = ["revision", *_TRACKED]
+    new = new.where(F.col("loaded_at") <= F.lit(bound)).withColumn("call_date", F.to_date("contacted_at"))
+    _write_run(current_contacts(new, columns), store, "records", run)
+    records = spark.read.parquet(f"{store}/records")
+    incoming = records.where(F.col("run") == run)
+    known = records.where(F.col("run") <= last).join(incoming.select("contact_id"), "contact_id", "left_semi")
+    before = current_contacts(known, columns).select(
+        "contact_id", F.lit(True).alias("known"), *[F.col(c).alias(f"prev_{c}") for c in columns])
+    changed = incoming.join(before, "contact_id", "left").where("known IS NULL OR revision > prev_revision")
     plus = changed.select("campaign_id", "call_date", *_contribution())
-    minus = changed.where(F.col("prev_revision").isNotNull()).select(
+    minus = changed.where("known").select(
         F.col("prev_campaign_id").alias("campaign_id"), F.col("prev_call_date").alias("call_date"),
-        *_negated(_contribution("prev_")),
-    )
-    deltas = plus.unionByName(minus).groupBy("campaign_id", "call_date").agg(
-        *[F.sum(m).cast("long").alias(f"d_{m}") for m in DAILY_MEASURES])
-
-    if _exists(spark, daily_path):
-        days = spark.read.parquet(daily_path).join(deltas.select("call_date").distinct(), "call_date", "left_semi")
-        base = days.select(
-            "campaign_id", "call_date",
-            *[F.when(F.col("run") == run, F.col(f"base_{m}")).otherwise(F.col(m)).alias(f"base_{m}") for m in DAILY_MEASURES])
-    else:
-        base = None
-    if base is None:
-        updated = deltas.select("campaign_id", "call_date",
-                                *[F.lit(0).cast("long").alias(f"base_{m}") for m in DAILY_MEASURES],
-                                *[F.col(f"d_{m}") for m in DAILY_MEASURES])
-    else:
-        updated = base.join(deltas, ["campaign_id", "call_date"], "full_outer").select(
-            "campaign_id", "call_date",
-            *[F.coalesce(f"base_{m}", F.lit(0)).alias(f"base_{m}") for m in DAILY_MEASURES],
-            *[F.coalesce(f"d_{m}", F.lit(0)).alias(f"d_{m}") for m in DAILY_MEASURES])
-    out = updated.select(
-        "campaign_id", "call_date",
-        *[(F.col(f"base_{m}") + F.col(f"d_{m}")).alias(m) for m in DAILY_MEASURES],
-        *[F.col(f"base_{m}") for m in DAILY_MEASURES],
-        F.lit(run).alias("run"),
-    )
-    daily_staging = f"{store}/daily_staging"
-    out.write.mode("overwrite").parquet(daily_staging)
-    replace_partitions(spark.read.parquet(daily_staging), daily_path, ["call_date"])
-
-    spark.createDataFrame([(run, bound)], "run int, mark timestamp_ntz").write.mode("overwrite").parquet(
-        f"{marks_path}/run={run}")
+        *_negated(_contribution("prev_")))
+    _write_run(_daily_sums(plus.unionByName(minus)), store, "daily", run)
+    _write_run(spark.createDataFrame([(bound,)], "mark timestamp_ntz"), store, "marks", run)
     return run
 
 
+def _daily_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("campaign_id", "call_date").agg(*[F.sum(m).cast("long").alias(m) for m in DAILY_MEASURES])
+
+
 def _negated(columns: list) -> list:
     """The same contributions with the opposite sign (a record leaving its day)."""
     return [(-c).alias(name) for c, name in zip(columns, DAILY_MEASURES)]
 
 
 def daily_rates_table(spark: SparkSession, store: str) -> DataFrame:
-    daily = spark.read.parquet(f"{store}/daily")
-    return daily.where(F.col("contacts") > 0).select(
-        "campaign_id", F.col("call_date").cast("date").alias("call_date"), *DAILY_MEASURES)
+    """Counts per campaign and call date over all committed runs."""
+    last, _ = _last_run(spark, store)
+    if not last:
+        return spark.createDataFrame([], "campaign_id long, call_date date, " + ", ".join(f"{m} long" for m in DAILY_MEASURES))
+    return _daily_sums(spark.read.parquet(f"{store}/daily").where(F.col("run") <= last)).where("contacts > 0")
 
 
 def daily_rates_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Fold newly loaded contacts into the stored per-campaign daily counts; return the table."""
-    store = output_path(spark, "daily_rates", dataset_tag(folder))
+    store = output_path(spark, "daily_rate_runs", dataset_tag(folder))
     columns = ["contact_id", "revision", "campaign_id", "contacted_at", "y", "campaign", "loaded_at"]
     run_daily_increment(read_contacts(spark, folder, columns), store)
     return daily_rates_table(spark, store)

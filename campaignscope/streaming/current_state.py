@@ -15,7 +15,8 @@ the newest version that arrived before this batch and emits signed change rows:
 record being replaced and +1 for its replacement. Copies and stale lower revisions emit
 nothing. Downstream, any additive aggregate of current contacts is the running sum of signs.
 Everything runs in the JVM; the batch time comes from the offset log, so a replayed batch
-stamps its rows exactly as the first attempt did.
+stamps its rows exactly as the first attempt did. Stamps only tell this batch's rows from
+others, never their order, so a clock that steps back does no harm.
 """
 
 from __future__ import annotations
@@ -34,8 +35,7 @@ def current_record_versions(records: DataFrame, columns: Sequence[str], key: str
     distinct = stamped.dropDuplicates([key, version])
     return distinct.groupBy(key).agg(
         F.collect_list(F.struct(*fields, "_arrived")).alias("_versions"),
-        F.max("_arrived").alias("_latest"),
-    )
+    ).withColumn("_batch_time", F.current_timestamp())
 
 
 def changes_from_versions(batch: DataFrame, columns: Sequence[str], key: str = "contact_id",
@@ -44,7 +44,7 @@ def changes_from_versions(batch: DataFrame, columns: Sequence[str], key: str = "
     fields = [version, *[c for c in columns if c != version]]
     versions = F.col("_versions")
     newest = F.array_max(versions)
-    before = F.array_max(F.filter(versions, lambda v: v["_arrived"] < F.col("_latest")))
+    before = F.array_max(F.filter(versions, lambda v: v["_arrived"] != F.col("_batch_time")))
     changed = before.isNull() | (newest[version] > before[version])
 
     def signed(sign: int, record) -> F.Column:

@@ -13,10 +13,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignscope.operators.current import current_contacts
+from campaignscope.operators.merge import read_current_table
 from campaignscope.operators.profile import outcome_profile, outcome_totals
 from campaignscope.operators.rates import rate_by_age_marital
 from campaignscope.operators.report import REPORT_COLUMNS, marketing_report
 from campaignscope.streaming import jobs
+from campaignscope.streaming.current_state import changes_from_versions
 from campaignscope.streaming.versioned import latest_version
 from helpers import assert_same, spark_rows
 
@@ -80,8 +82,8 @@ def test_dedupe_and_upsert(spark, scratch_dir):
     dedupe = _run(spark, tmp, lambda s, r: jobs.start_dedupe(s, f"{r}/out", f"{r}/ck", available_now=True))
     versions = spark.read.parquet(f"{dedupe}/out").select("contact_id", "revision").collect()
     assert sorted((r[0], r[1]) for r in versions) == [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (3, 2), (4, 1), (5, 1), (6, 1)]
-    upsert = _run(spark, tmp, lambda s, r: jobs.start_upsert(s, f"{r}/current", f"{r}/ck", available_now=True, buckets=4))
-    got = spark.read.parquet(f"{upsert}/current").select(*jobs.STREAM_COLUMNS)
+    upsert = _run(spark, tmp, lambda s, r: jobs.start_upsert(s, f"{r}/current", f"{r}/ck", available_now=True))
+    got = read_current_table(spark, f"{upsert}/current").select(*jobs.STREAM_COLUMNS)
     want = current_contacts(_all_rows(spark), list(jobs.STREAM_COLUMNS[1:]))
     assert_same(spark_rows(got), spark_rows(want))
 
@@ -111,3 +113,11 @@ def test_watermark_finalises_days_and_drops_late_records(spark, scratch_dir):
     rows = {(r["call_date"], r["contacts"], r["successes"]) for r in spark.read.parquet(f"{run}/out").collect()}
     assert (dt.date(2025, 3, 3), 2, 1) in rows
     assert all(c <= 2 for _, c, _ in rows)
+
+
+def test_a_correction_stamped_before_its_predecessor_still_replaces_it(spark):
+    lists = spark.createDataFrame(
+        [(1, [(1, "no", T0 + dt.timedelta(seconds=30)), (2, "yes", T0)], T0)],
+        "contact_id long, _versions array<struct<revision int, y string, _arrived timestamp>>, _batch_time timestamp")
+    rows = changes_from_versions(lists, ["y"]).select("sign", "revision", "y").collect()
+    assert sorted(tuple(r) for r in rows) == [(-1, 1, "no"), (1, 2, "yes")]

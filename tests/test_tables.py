@@ -7,8 +7,8 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from campaignscope.operators.merge import merge_current, read_current_table
-from campaignscope.plans import segments, tables
+from campaignscope.operators.merge import merge_current, not_yet_stored, read_current_table
+from campaignscope.plans import reports, segments, tables
 from campaignscope.sources.tables import CONTACT_COLUMNS, read_contacts
 from helpers import assert_same, duckdb_rows, spark_rows
 
@@ -42,8 +42,9 @@ def test_upsert_any_order_and_replay_gives_current_contacts(spark, folder, scrat
     contacts = read_contacts(spark, str(folder))
     first, second, third = _slices(contacts, _cuts(contacts))
     table = str(scratch_dir / f"current-{uuid.uuid4().hex}")
-    for batch in (third, first, second, first, third):
-        merge_current(batch, table, buckets=8)
+    for delivery, batch in enumerate((third, first, second, first, third)):
+        merge_current(batch, table, delivery)
+    assert not_yet_stored(contacts, table).isEmpty()
     expected = duckdb_rows(folder, f"SELECT {', '.join(CONTACT_COLUMNS)} FROM ({segments.CURRENT_CONTACTS_SQL})")
     assert_same(spark_rows(read_current_table(spark, table).select(*CONTACT_COLUMNS)), expected)
 
@@ -68,9 +69,9 @@ def test_incremental_runs_and_repeats_equal_batch(spark, folder, scratch_dir):
 
     for cut in cuts:
         upto = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
-        tables.run_daily_increment(contacts, store, upto=upto, buckets=8)
-    tables.run_daily_increment(contacts, store, buckets=8)
-    assert tables.run_daily_increment(contacts, store, buckets=8) is None
+        tables.run_daily_increment(contacts, store, upto=upto)
+    tables.run_daily_increment(contacts, store)
+    assert tables.run_daily_increment(contacts, store) is None
     sql = f"""SELECT campaign_id, contacted_at::DATE AS call_date, count(*) AS contacts,
                      count(*) FILTER (WHERE y = 'yes') AS successes, count(*) FILTER (WHERE y IS NULL) AS pending,
                      count(*) FILTER (WHERE campaign = 1) AS first_contacts
@@ -82,31 +83,50 @@ class _Crash(RuntimeError):
     pass
 
 
-@pytest.mark.parametrize("after_write", [False, True], ids=["before-daily", "before-mark"])
-def test_incremental_run_repeated_after_a_crash_equals_batch(spark, data_root, scratch_dir, monkeypatch, after_write):
+@pytest.mark.parametrize("stop_at", ["daily", "marks"])
+def test_incremental_run_repeated_after_a_crash_equals_batch(spark, data_root, scratch_dir, monkeypatch, stop_at):
     folder = data_root / "odd" if (data_root / "odd").exists() else data_root.parent / "odd"
     store = str(scratch_dir / f"daily-crash-{uuid.uuid4().hex}")
     contacts = read_contacts(spark, str(folder))
-    cut = _cuts(contacts, 2)[0]
     import datetime as dt
 
-    upto = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut)
-    tables.run_daily_increment(contacts, store, upto=upto, buckets=8)
-    real = tables.replace_partitions
+    upto, later = (dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=cut) for cut in _cuts(contacts, 3))
+    tables.run_daily_increment(contacts, store, upto=upto)
+    real = tables._write_run
 
-    def crashing(df, path, partition_by):
-        if after_write:
-            real(df, path, partition_by)
-        raise _Crash("stopped")
+    def crashing(df, store, table, run):
+        if table == stop_at:
+            raise _Crash("stopped")
+        real(df, store, table, run)
 
-    monkeypatch.setattr(tables, "replace_partitions", crashing)
+    monkeypatch.setattr(tables, "_write_run", crashing)
     with pytest.raises(_Crash):
-        tables.run_daily_increment(contacts, store, buckets=8)
-    monkeypatch.setattr(tables, "replace_partitions", real)
-    tables.run_daily_increment(contacts, store, buckets=8)
-    tables.run_daily_increment(contacts, store, buckets=8)
+        tables.run_daily_increment(contacts, store, upto=later)
+    monkeypatch.setattr(tables, "_write_run", real)
+    tables.run_daily_increment(contacts, store)  # more contacts than the attempt that stopped
+    tables.run_daily_increment(contacts, store)
     sql = f"""SELECT campaign_id, contacted_at::DATE AS call_date, count(*) AS contacts,
                      count(*) FILTER (WHERE y = 'yes') AS successes, count(*) FILTER (WHERE y IS NULL) AS pending,
                      count(*) FILTER (WHERE campaign = 1) AS first_contacts
               FROM ({segments.CURRENT_CONTACTS_SQL}) GROUP BY 1, 2"""
     assert_same(spark_rows(tables.daily_rates_table(spark, store)), duckdb_rows(folder, sql))
+
+
+def test_archive_forgets_a_month_whose_only_contact_moved(spark, scratch_dir):
+    path = str(scratch_dir / f"archive-{uuid.uuid4().hex}")
+    schema = "contact_id long, revision int, contacted_at timestamp_ntz, y string"
+    import datetime as dt
+
+    first = [(1, 1, dt.datetime(2025, 1, 7), "no"), (2, 1, dt.datetime(2025, 2, 7), "yes")]
+    tables.archive_by_month(spark.createDataFrame(first, schema), path)
+    moved = [*first, (1, 2, dt.datetime(2025, 2, 8), "no")]
+    rows = tables.archive_by_month(spark.createDataFrame(moved, schema), path).collect()
+    assert [tuple(r) for r in rows] == [(dt.date(2025, 2, 1), 2, 1)]
+    assert tables.archive_by_month(spark.createDataFrame([], schema), path).collect() == []
+
+
+def test_jobs_accept_empty_tables(spark, data_root, scratch_dir):
+    folder = scratch_dir / f"empty-{uuid.uuid4().hex}"
+    read_contacts(spark, str(data_root / "sf0.001")).limit(0).write.parquet(str(folder / "contacts.parquet"))
+    for job in (tables.contacts_current_upsert, tables.contacts_archive_by_month, tables.daily_rates_incremental, reports.monthly_reports):
+        assert job(spark, str(folder)).collect() == []
