@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.segments import AGE_BANDS, STATUSES, age_band, is_subscriber, marital_status, rate
+from ..functions.segments import AGE_BANDS, SPREAD_THRESHOLD, STATUSES, age_band, is_subscriber, marital_status, rate
 
 
 def band_cols(band: str) -> tuple[str, str]:
@@ -120,11 +120,13 @@ def outcome_profile(
     )
 
 
-def spread_columns(cells: Sequence[tuple[str, str]], prefix: str = "") -> list[Column]:
+def spread_columns(cells: Sequence[tuple[str, str]], prefix: str = "", threshold: float = SPREAD_THRESHOLD,
+                   skip_empty: bool = False) -> list[Column]:
     """Rate-spread test over the cells of one feature, as columns of a profile row.
 
     Produces ``cells``, ``empty_cells``, ``min_rate``, ``max_rate``, ``spread`` and ``matters``.
-    Rates of empty cells are NULL and left out of min and max; an empty cell forces 'No'.
+    Rates of empty cells are NULL and left out of min and max; an empty cell forces 'No', unless
+    ``skip_empty`` asks to judge the other cells alone.
     The threshold comparison is on unrounded doubles and strict.
     """
     rates = [rate(s, t) for s, t in cells]
@@ -134,7 +136,8 @@ def spread_columns(cells: Sequence[tuple[str, str]], prefix: str = "") -> list[C
     else:
         lo, hi = F.least(*rates), F.greatest(*rates)
     spread = hi - lo
-    matters = F.when((empty == 0) & (spread > F.lit(0.05)), F.lit("Yes")).otherwise(F.lit("No"))
+    complete = F.lit(True) if skip_empty else empty == 0
+    matters = F.when(complete & (spread > F.lit(threshold)), F.lit("Yes")).otherwise(F.lit("No"))
     return [
         F.lit(len(cells)).alias(prefix + "cells"),
         empty.cast("int").alias(prefix + "empty_cells"),

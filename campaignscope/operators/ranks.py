@@ -18,6 +18,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+LARGEST_WHOLE = 9e18           # numbers beyond it, either way, are ranked as one unit first
+UNIT_PARTS = 1 << 16
+
 _WIDTH = {T.ByteType: 8, T.ShortType: 16, T.IntegerType: 32, T.LongType: 64}
 
 
@@ -101,6 +104,35 @@ def rank_for(n: Column, fraction: float) -> Column:
     return F.ceil(n.cast("decimal(20,0)") * F.lit(Decimal(str(fraction))).cast("decimal(20,10)")).cast("long")
 
 
+def _holding_rank(counted: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group, the row whose ``cnt`` values in order of ``value`` hold rank ``_k``.
+
+    ``_k`` becomes the rank among the values of that row.
+    """
+    frame = Window.partitionBy(*keys).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    placed = counted.withColumn("_before", F.coalesce(F.sum("cnt").over(frame), F.lit(0)))
+    held = placed.where((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("cnt")))
+    return held.withColumn("_k", F.col("_k") - F.col("_before")).drop("_before")
+
+
+def _fraction_at_rank(df: DataFrame, keys: list[str], value: str, fraction: float, weight: str | Column | None) -> DataFrame:
+    """``value_at_rank`` for numbers with fractions.
+
+    The whole parts are ranked first, then ``UNIT_PARTS`` equal parts of the one unit that holds
+    the rank, then the values of one such part. NaN comes last, as in Spark's order.
+    """
+    w = F.lit(1).cast("long") if weight is None else (F.col(weight) if isinstance(weight, str) else weight)
+    number = F.least(F.greatest(F.col(value).cast("double"), F.lit(-LARGEST_WHOLE)), F.lit(LARGEST_WHOLE))
+    counted = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.sum(w).alias("cnt")).select(
+        *keys, value, "cnt", F.floor(number).alias("_whole"), F.floor((number - F.floor(number)) * UNIT_PARTS).alias("_part"))
+    k = rank_for(F.col("n"), fraction)
+    units = value_ranks(counted, keys, "_whole", "cnt").where((F.col("below") < k) & (k <= F.col("below") + F.col("cnt")))
+    inside = join_null_safe(counted, units.select(*keys, "_whole", "n", (k - F.col("below")).alias("_k")), [*keys, "_whole"])
+    parts = _holding_rank(inside.groupBy(*keys, "_part", "_k").agg(F.sum("cnt").alias("cnt")), keys, "_part")
+    last = join_null_safe(inside.drop("_k"), parts.select(*keys, "_part", "_k"), [*keys, "_part"])
+    return _holding_rank(last, keys, value)
+
+
 def value_at_rank(
     df: DataFrame,
     keys: Sequence[str],
@@ -115,6 +147,8 @@ def value_at_rank(
     median of the marketing report is defined. Groups without values are absent. Columns:
     ``keys``, ``n`` and the value (named ``alias``, by default ``value``).
     """
+    if not isinstance(df.schema[value].dataType, T.IntegralType):
+        return _fraction_at_rank(df, list(keys), value, fraction, weight).select(*keys, "n", F.col(value).alias(alias or value))
     ranked = value_ranks(df, keys, value, weight)
     k = rank_for(F.col("n"), fraction)
     hit = ranked.where((F.col("below") < k) & (k <= F.col("below") + F.col("cnt")))

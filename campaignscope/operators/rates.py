@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.segments import AGE_BANDS, STATUSES, age_band, is_subscriber, rate
+from ..functions.segments import AGE_BANDS, SPREAD_THRESHOLD, STATUSES, age_band, is_subscriber, rate
 from .profile import (
     AGE_CELLS, JOINT_CELLS, MARITAL_CELLS, band_cols, cell_cols, first_contact_col, spread_columns,
     status_cols,
@@ -65,10 +65,10 @@ def first_contact_by_age(profile: DataFrame) -> DataFrame:
     return profile.select(F.inline(F.array(*rows)))
 
 
-def feature_spread_details(profile: DataFrame) -> DataFrame:
+def feature_spread_details(profile: DataFrame, threshold: float = SPREAD_THRESHOLD, skip_empty: bool = False) -> DataFrame:
     """Spread test for age bands, marital statuses and their 12 cells, one row per feature."""
     rows = [
-        F.struct(F.lit(name).alias("feature"), *spread_columns(cells))
+        F.struct(F.lit(name).alias("feature"), *spread_columns(cells, threshold=threshold, skip_empty=skip_empty))
         for name, cells in (("age", AGE_CELLS), ("marital", MARITAL_CELLS), ("age_marital", JOINT_CELLS))
     ]
     return profile.select(F.inline(F.array(*rows)))
@@ -159,13 +159,13 @@ def feature_pair_rates(df: DataFrame, features: Sequence[str], y: str = "y") ->
     return grouped_rates(unfolded, ["feature_a", "value_a", "feature_b", "value_b"], "_y")
 
 
-def feature_verdicts(value_rates: DataFrame) -> DataFrame:
+def feature_verdicts(value_rates: DataFrame, threshold: float = SPREAD_THRESHOLD) -> DataFrame:
     """Spread test per feature over the observed values of a (feature, value, rate) table."""
     return (
         value_rates.groupBy("feature")
         .agg(F.count(F.lit(1)).cast("int").alias("cells"), F.min("rate").alias("min_rate"), F.max("rate").alias("max_rate"))
         .withColumn("spread", F.col("max_rate") - F.col("min_rate"))
-        .withColumn("matters", F.when(F.col("spread") > F.lit(0.05), "Yes").otherwise("No"))
+        .withColumn("matters", F.when(F.col("spread") > F.lit(threshold), "Yes").otherwise("No"))
     )
 
 

@@ -3,7 +3,7 @@ and a normalised copy of the categorical text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import STATUSES
@@ -17,10 +17,16 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
     Each row is unfolded into (column, value as text) pairs; counting per pair (combined
     map-side) and then per column gives all three figures from two aggregates, instead of one
-    distinct aggregate per column over copies of every row.
+    distinct aggregate per column over copies of every row. Long texts, such as notes, are counted
+    by their SHA-256, so that the shuffle doesn't carry them.
     """
     df = read_contacts(spark, folder)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in df.columns])
+
+    def short(column: str) -> Column:
+        text = F.col(column).cast("string")
+        return F.when(F.length(text) >= 64, F.sha2(text, 256)).otherwise(text)
+
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), short(c).alias("value")) for c in df.columns])
     per_value = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),

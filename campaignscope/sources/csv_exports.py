@@ -204,17 +204,20 @@ def number_lines(raw: DataFrame) -> DataFrame:
         "file_name", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "line")
 
 
-def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows ``(file_name, line_no, line)`` of all CSV files in a folder.
+def tag_lines(files: DataFrame) -> DataFrame:
+    """Lines of text files as ``number_lines`` takes them, from a batch or a stream.
 
     A file is named by its ``file_name=<name>`` folder where there is one, else by its own name.
     """
-    files = spark.read.option("lineSep", "\n").text(folder)
     name = F.col("file_name").cast("string") if "file_name" in files.columns else F.col("_metadata.file_name")
-    raw = files.select(
+    return files.select(
         name.alias("file_name"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )
-    return number_lines(raw)
+
+
+def read_export_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows ``(file_name, line_no, line)`` of all CSV files in a folder (see ``tag_lines`` for their names)."""
+    return number_lines(tag_lines(spark.read.option("lineSep", "\n").text(folder)))

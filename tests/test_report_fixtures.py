@@ -10,6 +10,7 @@ import pytest
 
 from campaignscope.operators import rates
 from campaignscope.operators.profile import outcome_profile
+from campaignscope.operators.ranks import median_of
 from campaignscope.operators.report import marketing_report
 
 SCHEMA = "age int, marital string, balance int, campaign int, y string"
@@ -34,6 +35,30 @@ def report(spark, rows):
     return {r["position"]: r for r in marketing_report(df).collect()}
 
 
+@pytest.mark.parametrize("kind", ["decimal(12,2)", "double", "bigint"])
+def test_report_takes_any_numeric_balance(spark, kind):
+    df = spark.createDataFrame(F1, SCHEMA)
+    rows = marketing_report(df.withColumn("balance", df.balance.cast(kind))).collect()
+    assert {r["position"]: r for r in rows} == report(spark, F1)
+
+
+def test_medians_of_fractions(spark):
+    nan, inf = float("nan"), float("inf")
+    groups = {"close": [0.1, 0.10000001, 0.10000002, 0.9], "below zero": [-2.5, -2.25, -1.0], "far": [-inf, 1e300, 2e300, inf, nan],
+              None: [7.5], "repeated": [1.5, 1.5, 1.5, 2.5, None]}
+    df = spark.createDataFrame([(k, v) for k, vs in groups.items() for v in vs], "k string, v double")
+    found = {r.k: (r.n, r.v) for r in median_of(df, ["k"], "v").collect()}
+    assert found == {"close": (4, 0.10000001), "below zero": (3, -2.25), "far": (5, 2e300), None: (1, 7.5), "repeated": (4, 1.5)}
+
+
+def test_spread_options(spark):
+    prof = outcome_profile(spark.createDataFrame(F2, SCHEMA))
+    verdicts = lambda **options: {r["feature"]: r["matters"] for r in rates.feature_spread_details(prof, **options).collect()}
+    assert verdicts()["age_marital"] == "No"                       # a cell is empty
+    assert verdicts(skip_empty=True)["age_marital"] == "Yes"
+    assert set(verdicts(skip_empty=True, threshold=1.0).values()) == {"No"}
+
+
 def values(rep, positions):
     return [rep[p]["value"] for p in positions]
 
