@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,6 +13,7 @@ from campaignscope.sources.csv_exports import (
     EXPORT_FIELDS, INTEGER_FIELDS, classify_lines, parse_exports, quarantine_exports, read_export_folder,
     validate_files, write_export_files,
 )
+from campaignscope.streaming.jobs import ingested_rows, start_csv_ingest
 from helpers import assert_same, canonical_rows, spark_rows
 
 INT_RE = re.compile(r"^-?[0-9]+$")
@@ -165,7 +167,7 @@ def test_report_from_csv_files_equals_report_from_parsed_lines(spark, data_root)
 HEADER = "age;job;marital;education;default;balance;housing;loan;contact;day;month;duration;campaign;pdays;previous;poutcome;y"
 
 
-def test_plain_folder_of_files_with_different_headers(spark, tmp_path):
+def test_plain_folder_of_files_with_different_headers(spark, tmp_path, scratch_dir):
     """A folder as a user has it: no naming by subfolder, another column order, a header-only file (made up for the test)."""
     row = dict(zip(HEADER.split(";"), "30;clerk;single;primary;no;5;no;no;cellular;1;may;60;1;-1;0;unknown;yes".split(";")))
     other = HEADER.split(";")[::-1]
@@ -176,6 +178,12 @@ def test_plain_folder_of_files_with_different_headers(spark, tmp_path):
     assert {r["file_name"] for r in lines.collect()} == {"a.csv", "b.csv", "c.csv"}
     assert [(r["age"], r["balance"], r["y"]) for r in parse_exports(lines).collect()] == [(30, 5, "yes")] * 2
 
+    output = f"{scratch_dir}/{uuid.uuid4().hex}"
+    start_csv_ingest(spark, str(tmp_path), f"{output}/rows", f"{output}/progress", available_now=True).awaitTermination()
+    good, bad = ingested_rows(spark, f"{output}/rows")
+    assert sorted((r["file_name"], r["age"], r["balance"]) for r in good.collect()) == [("a.csv", 30, 5), ("b.csv", 30, 5)]
+    assert [(r["file_name"], r["line_no"], r["reason"]) for r in bad.collect()] == [("a.csv", 3, "field_count")]
+
 
 def test_integer_with_leftover_carriage_return_is_rejected(spark):
     values = "30\r;clerk;single;primary;no;5;no;no;cellular;1;may;60;1;-1;0;unknown;yes"
