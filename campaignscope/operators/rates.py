@@ -148,15 +148,23 @@ def feature_value_rates(df: DataFrame, features: Sequence[str], y: str = "y") ->
 
 
 def feature_pair_rates(df: DataFrame, features: Sequence[str], y: str = "y") -> DataFrame:
-    """Counts and rate for every observed value combination of every ordered feature pair."""
+    """Counts and rate for every observed value combination of every ordered feature pair.
+
+    Rows are first counted per combination of all features, so that only combinations are unfolded into pairs.
+    """
+    counted = df.groupBy(*features, F.coalesce(is_subscriber(y), F.lit(False)).alias("_yes")).agg(F.count(F.lit(1)).alias("_n"))
     combos = [(a, b) for i, a in enumerate(features) for b in features[i + 1:]]
     pairs = F.array(*[
         F.struct(F.lit(a).alias("feature_a"), F.col(a).cast("string").alias("value_a"),
                  F.lit(b).alias("feature_b"), F.col(b).cast("string").alias("value_b"))
         for a, b in combos
     ])
-    unfolded = df.select(F.inline(pairs), F.col(y).alias("_y"))
-    return grouped_rates(unfolded, ["feature_a", "value_a", "feature_b", "value_b"], "_y")
+    return (
+        counted.select(F.inline(pairs), "_yes", "_n")
+        .groupBy("feature_a", "value_a", "feature_b", "value_b")
+        .agg(F.sum("_n").alias("total"), F.sum(F.when(F.col("_yes"), F.col("_n")).otherwise(0)).alias("successes"))
+        .withColumn("rate", rate("successes", "total"))
+    )
 
 
 def feature_verdicts(value_rates: DataFrame, threshold: float = SPREAD_THRESHOLD) -> DataFrame:

@@ -191,9 +191,9 @@ def test_integer_with_leftover_carriage_return_is_rejected(spark):
     assert [(r["reason"], r["bad_column"]) for r in quarantine_exports(lines).collect()] == [("bad_integer", "age")]
 
 
-def test_ingest_and_quarantine_results_stay_readable_together(spark, data_root):
+def test_ingest_and_quarantine_results_stay_readable_together(spark, data_root, scratch_dir):
     good = ingest.contacts_csv_ingest(spark, str(data_root / "sf0.001"))
     bad = ingest.contacts_csv_quarantine(spark, str(data_root / "sf0.001"))
     assert good.count() > 0 and bad.count() > 0
     none = spark.createDataFrame([], "file_name string, line_no long, line string")
-    assert [x.count() for x in ingest.ingest_exports(none, f"{spark.conf.get('spark.checkpoint.dir')}/no-lines")] == [0, 0]
+    assert [x.count() for x in ingest.ingest_exports(none, f"{scratch_dir}/no-lines")] == [0, 0]
