@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,7 @@ from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import Workspace
 from campaignscope.sources.tables import read_table
 
-NEIGHBOURS = 8                 # length of a neighbour list before it is enlarged
+NEIGHBOURS = 8                 # length of a list of linked or of unlinked neighbours
 TABLES = 6                     # random groupings that start or restart the graph
 BLOCK = 256                    # vectors compared with each other at the start
 COMPARED = 1024                # and when whole components are compared
@@ -46,39 +47,69 @@ def _cosines(lists: pa.Array, others: pa.Array | None = None) -> np.ndarray:
     return np.where(size[:, None] == other_size, np.clip(unit @ other.T, -1, 1), -1)
 
 
-def _closest(ids: np.ndarray, cosines: np.ndarray, worst: np.ndarray | None = None) -> dict[str, np.ndarray]:
-    """For each vector its nearest ones, leaving out what its list already beats."""
+def _connecting(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Few links that connect all that the given ones connect."""
+    left, ends, others = linked.any(axis=1), [], []
+    for root in np.flatnonzero(left):
+        reached = [root] if left[root] else []
+        left[root] = False
+        for node in reached:
+            new = np.flatnonzero(linked[node] & left)
+            left[new] = False
+            reached.extend(new)
+            ends.extend([node] * len(new))
+            others.extend(new)
+    return np.array(ends, int), np.array(others, int)
+
+
+def _compare(ids: np.ndarray, cosines: np.ndarray, threshold: float, worst: np.ndarray | None = None) -> dict[str, np.ndarray]:
+    """For each vector its nearest linked and unlinked ones, leaving out what its lists already beat, and links that connect all linked ones."""
     np.fill_diagonal(cosines, -2)
-    k = min(NEIGHBOURS, len(ids) - 1)
-    nearest = np.argpartition(-cosines, k - 1, axis=1)[:, :k] if k > 0 else np.zeros((len(ids), 0), int)
-    row = np.repeat(np.arange(len(ids)), nearest.shape[1])
-    near = nearest.ravel()
-    good = cosines[row, near] > (-1 if worst is None else worst[row])
-    return {"node": ids[row[good]], "other": ids[near[good]], "cosine": cosines[row[good], near[good]]}
+    linked, k = cosines >= threshold, min(NEIGHBOURS, len(ids) - 1)
+    rows, nears = [np.zeros(0, int)], [np.zeros(0, int)]
+    for side, chosen in enumerate((~linked, linked)):
+        if k > 0 and (side == 0 or linked.any()):
+            among = np.where(chosen, cosines, -2)
+            near = np.argpartition(-among, k - 1, axis=1)[:, :k].ravel()
+            row = np.repeat(np.arange(len(ids)), k)
+            good = among[row, near] > (-1 if worst is None else worst[row, side])
+            rows.append(row[good])
+            nears.append(near[good])
+    row, near = np.concatenate(rows), np.concatenate(nears)
+    a, b = _connecting(linked)
+    row, near, connects = np.concatenate([row, a]), np.concatenate([near, b]), np.arange(len(row) + len(a)) >= len(row)
+    return {"node": ids[row], "other": ids[near], "cosine": cosines[row, near], "connects": connects}
 
 
-GRAPH = "node long, other long, cosine double"
+GRAPH = "node long, other long, cosine double, connects boolean"
 
 
-def _start(block: pa.Table) -> pa.Table:
-    return pa.table(_closest(np.asarray(block["node"]), _cosines(block["vector"])))
+def _start(threshold: float) -> Callable:
+    return lambda block: pa.table(_compare(np.asarray(block["node"]), _cosines(block["vector"]), threshold))
 
 
-def _refine(block: pa.Table) -> pa.Table:
+def _refine(threshold: float) -> Callable:
     """Compare the neighbours of each of a block's centres with each other."""
-    block = block.sort_by("centre").combine_chunks()
-    centres, ids, worst = (np.asarray(block[x]) for x in ("centre", "node", "worst"))
-    bounds = np.concatenate([[0], np.flatnonzero(np.diff(centres)) + 1, [len(centres)]])
-    found = [_closest(ids[a:b], _cosines(block["vector"].slice(a, b - a)), worst[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
-    return pa.table({k: np.concatenate([x[k] for x in found]) for k in ("node", "other", "cosine")})
+
+    def run(block: pa.Table) -> pa.Table:
+        block = block.sort_by("centre").combine_chunks()
+        centres, ids = np.asarray(block["centre"]), np.asarray(block["node"])
+        worst = np.stack([np.asarray(block["worst"]), np.asarray(block["worst_linked"])], axis=1)
+        bounds = np.concatenate([[0], np.flatnonzero(np.diff(centres)) + 1, [len(centres)]])
+        found = [_compare(ids[a:b], _cosines(block["vector"].slice(a, b - a)), threshold, worst[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        return pa.table({k: np.concatenate([x[k] for x in found]) for k in found[0]})
+
+    return run
 
 
-def _shorten(graph: DataFrame) -> DataFrame:
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return graph.distinct().withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
+def _shorten(found: DataFrame, threshold: float) -> DataFrame:
+    """Neighbour lists: the nearest linked and the nearest unlinked vectors of each one."""
+    pairs = found.where("NOT connects").groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.lit(False).alias("connects"))
+    order = Window.partitionBy("node", F.col("cosine") >= threshold).orderBy(F.desc("cosine"), "other")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def _random_groups(vectors: DataFrame, n: int, dimensions: int, first_table: int) -> DataFrame:
+def _random_groups(vectors: DataFrame, n: int, dimensions: int, first_table: int, threshold: float) -> DataFrame:
     """Neighbours within groups that share the sides of random planes; large groups are split by a hash."""
     bits = max(0, int(np.log2(max(1, n / BLOCK))))
     rng = np.random.default_rng(first_table)
@@ -96,19 +127,21 @@ def _random_groups(vectors: DataFrame, n: int, dimensions: int, first_table: int
     grouped = vectors.mapInArrow(sides, "key long, node long, vector array<double>")
     parts = grouped.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("node", "key", F.lit(first_table)), "parts")
-    return grouped.join(parts, "key").groupBy("key", part.alias("part")).applyInArrow(_start, GRAPH)
+    return grouped.join(parts, "key").groupBy("key", part.alias("part")).applyInArrow(_start(threshold), GRAPH)
 
 
-def _refined(graph: DataFrame, vectors: DataFrame, n: int) -> DataFrame:
+def _refined(graph: DataFrame, vectors: DataFrame, n: int, threshold: float) -> DataFrame:
     """One step of descent: neighbours of a common neighbour are compared."""
-    worst = graph.groupBy("node").agg(F.when(F.count("*") < NEIGHBOURS, -1.0).otherwise(F.min("cosine")).alias("worst"))
+    linked = F.col("cosine") >= threshold
+    last = lambda side: F.when(F.count_if(side) < NEIGHBOURS, -1.0).otherwise(F.min(F.when(side, F.col("cosine"))))
+    worst = graph.groupBy("node").agg(last(~linked).alias("worst"), last(linked).alias("worst_linked"))
     order = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node"))
     back = graph.select(F.col("other").alias("centre"), "node").withColumn("place", F.row_number().over(order)).where(
         F.col("place") <= NEIGHBOURS
     ).drop("place")
     members = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(back).distinct()
     met = members.join(vectors.join(worst, "node"), "node")
-    return graph.union(met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(1 + n // BLOCK))).applyInArrow(_refine, GRAPH))
+    return met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(1 + n // BLOCK))).applyInArrow(_refine(threshold), GRAPH)
 
 
 def _count_links(threshold: float) -> Callable:
@@ -140,9 +173,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group what links connect.
 
     Equal vectors are one node. The neighbour graph starts from random groupings and is refined
-    by comparing neighbours of neighbours. Its edges over the threshold give components. A full
-    list may hide further links, so lists are then enlarged to their whole component, compared
-    block by block, and only counts leave a task. Links of ``AUDITED`` vectors are also found by
+    by comparing neighbours of neighbours. Lists of neighbours are short, so every comparison also
+    stores links that connect all it found over the threshold, and these give components. A
+    component is then compared in full, block by block, and only counts leave a task. Links of ``AUDITED`` vectors are also found by
     brute force against all others; while fewer than ``LEAST_RECALL`` of them lie within a
     component, the graph is extended from new groupings.
 
@@ -163,13 +196,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
         plain = nodes.select("node", "vector")
         sample = plain.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
         truth = work.keep(plain.mapInArrow(_links_of_sample(sample, threshold), "node long, other long").where("node <> other"))
-        graph = None
+        graph, links_found = plain.sparkSession.createDataFrame([], GRAPH), []
+
+        def extended(found: DataFrame) -> DataFrame:
+            found = work.keep(found)
+            links_found.append(found.where("connects"))
+            return work.keep(_shorten(graph.union(found), threshold))
+
         for round_ in range(ROUNDS):
-            started = _random_groups(plain, n, dimensions, TABLES * round_)
-            graph = work.keep(_shorten(started if graph is None else graph.union(started)))
+            graph = extended(_random_groups(plain, n, dimensions, TABLES * round_, threshold))
             for _ in range(REFINEMENTS):
-                graph = work.keep(_shorten(_refined(graph, plain, n)))
-            reached = connected_components(graph.where(F.col("cosine") >= threshold).select("node", "other"), work)
+                graph = extended(_refined(graph, plain, n, threshold))
+            reached = connected_components(reduce(DataFrame.union, links_found).select("node", "other"), work)
             ends = truth.join(reached, "node").join(reached.toDF("other", "other_component"), "other")
             found, total = ends.where("component = other_component").count(), truth.count()
             _log.info("round %d: %d of %d audited links found", round_, found, total)

@@ -30,6 +30,18 @@ def test_vector_links(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
 
 
+def test_groups_larger_than_a_list_stay_linked(spark):
+    """Two groups of 50 near copies whose members all link across: each one's nearest are in its own group."""
+    rng = np.random.default_rng(3)
+    centres = np.zeros((2, 16))
+    centres[0, 0], centres[1, :2] = 1, (0.97, (1 - 0.97**2) ** 0.5)
+    vectors = np.concatenate([np.repeat(centres, 50, 0) + rng.standard_normal((100, 16)) * 0.005, rng.standard_normal((900, 16))])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    assert (unit[:100] @ unit[:100].T >= 0.95).all()
+    found = link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.component_id, r.n_links) for r in found if r.vec_id < 100} == {(0, 99)}
+
+
 def test_licenses(spark, odd_texts):
     notice = TEMPLATES[1][1]
     changed = notice.replace("free of charge", "at no charge").replace("merge,", "")
