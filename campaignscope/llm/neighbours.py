@@ -20,10 +20,10 @@ NEIGHBOURS = 8                 # length of a list of linked or of unlinked neigh
 TABLES = 6                     # random groupings that start or restart the graph
 BLOCK = 256                    # vectors compared with each other at the start
 COMPARED = 1024                # and when whole components are compared
-REFINEMENTS = 2
-AUDITED = 256                  # vectors whose links are also found by brute force
+SETTLED = 0.02                 # share of new list entries at which refinement ends
+AUDITED = 1024                 # vectors whose links are also found by brute force
 LEAST_RECALL = 0.97
-ROUNDS = 4
+ROUNDS = 16                    # groupings are restarted so often before the job fails
 
 _log = logging.getLogger(__name__)
 
@@ -102,25 +102,34 @@ def _refine(threshold: float) -> Callable:
     return run
 
 
-def _shorten(found: DataFrame, threshold: float) -> DataFrame:
-    """Neighbour lists: the nearest linked and the nearest unlinked vectors of each one."""
-    pairs = found.where("NOT connects").groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.lit(False).alias("connects"))
+def _shorten(graph: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+    """Neighbour lists with what was found: the nearest linked and the nearest unlinked vectors of each one."""
+    listed = graph.withColumn("fresh", F.lit(False)).union(found.where("NOT connects").drop("connects").withColumn("fresh", F.lit(True)))
+    pairs = listed.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     order = Window.partitionBy("node", F.col("cosine") >= threshold).orderBy(F.desc("cosine"), "other")
     return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
 
 
-def _random_groups(vectors: DataFrame, n: int, dimensions: int, first_table: int, threshold: float) -> DataFrame:
-    """Neighbours within groups that share the sides of random planes; large groups are split by a hash."""
+def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int, first_table: int, threshold: float) -> DataFrame:
+    """Neighbours within groups that share the sides of random planes; large groups are split by a hash.
+
+    Planes pass through the middle of the sample, so that vectors with a common direction are parted too.
+    """
     bits = max(0, int(np.log2(max(1, n / BLOCK))))
     rng = np.random.default_rng(first_table)
     planes = rng.standard_normal((TABLES, bits, dimensions))
 
+    def padded(lists):
+        unit, _ = _unit(lists)
+        return np.pad(unit, ((0, 0), (0, dimensions - unit.shape[1])))
+
+    middle = np.median(padded(sample["vector"]) @ planes.transpose(0, 2, 1), axis=1)
+
     def sides(batches):
         for batch in batches:
-            unit, _ = _unit(batch.column("vector"))
-            unit = np.pad(unit, ((0, 0), (0, max(0, dimensions - unit.shape[1]))))[:, :dimensions]
+            unit = padded(batch.column("vector"))
             for table in range(TABLES):
-                side = (unit @ planes[table].T > 0) @ (1 << np.arange(bits)) if bits else np.zeros(len(unit), int)
+                side = (unit @ planes[table].T > middle[table]) @ (1 << np.arange(bits)) if bits else np.zeros(len(unit), int)
                 key = pa.array(side * TABLES + table, pa.int64())
                 yield pa.RecordBatch.from_arrays([key, batch.column("node"), batch.column("vector")], ["key", "node", "vector"])
 
@@ -131,7 +140,7 @@ def _random_groups(vectors: DataFrame, n: int, dimensions: int, first_table: int
 
 
 def _refined(graph: DataFrame, vectors: DataFrame, n: int, threshold: float) -> DataFrame:
-    """One step of descent: neighbours of a common neighbour are compared."""
+    """One step of descent: neighbours of a common neighbour are compared, where any of them is new."""
     linked = F.col("cosine") >= threshold
     last = lambda side: F.when(F.count_if(side) < NEIGHBOURS, -1.0).otherwise(F.min(F.when(side, F.col("cosine"))))
     worst = graph.groupBy("node").agg(last(~linked).alias("worst"), last(linked).alias("worst_linked"))
@@ -140,7 +149,8 @@ def _refined(graph: DataFrame, vectors: DataFrame, n: int, threshold: float) ->
         F.col("place") <= NEIGHBOURS
     ).drop("place")
     members = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(back).distinct()
-    met = members.join(vectors.join(worst, "node"), "node")
+    changed = graph.where("fresh").select(F.explode(F.array("node", "other")).alias("centre")).distinct()
+    met = members.join(changed, "centre", "left_semi").join(vectors.join(worst, "node"), "node")
     return met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(1 + n // BLOCK))).applyInArrow(_refine(threshold), GRAPH)
 
 
@@ -158,26 +168,41 @@ def _count_links(threshold: float) -> Callable:
     return run
 
 
-def _links_of_sample(sample: pa.Table, threshold: float) -> Callable:
-    ids = np.asarray(sample["node"])
+def _audit(sample: pa.Table, components: np.ndarray, threshold: float) -> Callable:
+    """Links of the sample with all vectors, and how many of them lie within a component."""
 
     def run(batches):
         for batch in batches:
-            a, b = np.nonzero(_cosines(batch.column("vector"), sample["vector"]) >= threshold)
-            yield pa.RecordBatch.from_arrays([batch.column("node").take(pa.array(a)), pa.array(ids[b])], ["node", "other"])
+            for at in range(0, batch.num_rows, COMPARED):
+                part = batch.slice(at, COMPARED)
+                linked = _cosines(pa.chunked_array([part.column("vector")]), sample["vector"]) >= threshold
+                linked &= np.asarray(part.column("node"))[:, None] != np.asarray(sample["node"])
+                together = linked & (np.asarray(part.column("component"))[:, None] == components)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.arange(len(components))), pa.array(linked.sum(axis=0)), pa.array(together.sum(axis=0))], ["place", "links", "found"]
+                )
 
     return run
 
 
+def least_recall(links: np.ndarray, found: np.ndarray) -> float:
+    """Mean share of a vector's links that were found, for vectors with few links or for those with many, whichever is less."""
+    share = found / np.maximum(links, 1)
+    return min((share[x].mean() for x in ((links > 0) & (links <= NEIGHBOURS), links > NEIGHBOURS) if x.any()), default=1.0)
+
+
 def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Link vectors whose cosine is at least ``threshold`` and group what links connect.
 
     Equal vectors are one node. The neighbour graph starts from random groupings and is refined
     by comparing neighbours of neighbours. Lists of neighbours are short, so every comparison also
     stores links that connect all it found over the threshold, and these give components. A
-    component is then compared in full, block by block, and only counts leave a task. Links of ``AUDITED`` vectors are also found by
-    brute force against all others; while fewer than ``LEAST_RECALL`` of them lie within a
-    component, the graph is extended from new groupings.
+    component is then compared in full, block by block, and only counts leave a task.
+
+    Links of ``AUDITED`` vectors are also found by brute force against all others. Vectors with few
+    links and those with many are judged apart, so that a large group doesn't hide lost pairs. While
+    fewer than ``LEAST_RECALL`` of a vector's links lie within its component on average, the graph
+    is extended from new groupings; a RuntimeError tells if ``ROUNDS`` of them don't suffice.
 
     Input columns: vec_id and embedding. Returns vec_id, n_links (other vectors linked directly),
     component_id (smallest id reachable) and kept (whether that is the vector itself), one row
@@ -195,24 +220,30 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     if n:
         plain = nodes.select("node", "vector")
         sample = plain.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
-        truth = work.keep(plain.mapInArrow(_links_of_sample(sample, threshold), "node long, other long").where("node <> other"))
-        graph, links_found = plain.sparkSession.createDataFrame([], GRAPH), []
+        graph, links_found = plain.sparkSession.createDataFrame([], "node long, other long, cosine double"), []
 
         def extended(found: DataFrame) -> DataFrame:
             found = work.keep(found)
             links_found.append(found.where("connects"))
-            return work.keep(_shorten(graph.union(found), threshold))
+            return work.keep(_shorten(graph.select("node", "other", "cosine"), found, threshold))
 
         for round_ in range(ROUNDS):
-            graph = extended(_random_groups(plain, n, dimensions, TABLES * round_, threshold))
-            for _ in range(REFINEMENTS):
+            graph = extended(_random_groups(plain, sample, n, dimensions, TABLES * round_, threshold))
+            while graph.where("fresh").count() > SETTLED * graph.count():
                 graph = extended(_refined(graph, plain, n, threshold))
             reached = connected_components(reduce(DataFrame.union, links_found).select("node", "other"), work)
-            ends = truth.join(reached, "node").join(reached.toDF("other", "other_component"), "other")
-            found, total = ends.where("component = other_component").count(), truth.count()
-            _log.info("round %d: %d of %d audited links found", round_, found, total)
-            if found >= LEAST_RECALL * total:
+            placed = plain.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            known = {r.node: r.component for r in reached.join(F.broadcast(plain.sparkSession.createDataFrame(sample.select(["node"]))), "node").collect()}
+            components = np.array([known.get(x, x) for x in sample["node"].to_pylist()])
+            audited = placed.mapInArrow(_audit(sample, components, threshold), "place long, links long, found long").groupBy("place").agg(
+                F.sum("links"), F.sum("found")
+            ).toArrow()
+            recall = least_recall(*(np.asarray(audited.column(k)) for k in (1, 2)))
+            _log.info("round %d: recall %.3f of audited links", round_, recall)
+            if recall >= LEAST_RECALL:
                 break
+        else:
+            raise RuntimeError(f"only {recall:.1%} of audited links were found in {ROUNDS} rounds, {LEAST_RECALL:.0%} are needed")
         sizes = group_for_join(reached, ["component"], F.ceil(F.count("*") / (COMPARED / 2)).alias("parts"))
         members = reached.join(sizes, "component").join(nodes.drop("same"), "node").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
         meeting = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

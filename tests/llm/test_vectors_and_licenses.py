@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
+from campaignscope.llm import neighbours
 from campaignscope.llm.licenses import TEMPLATES, find_licenses
-from campaignscope.llm.neighbours import link_vectors
+from campaignscope.llm.neighbours import least_recall, link_vectors
 from llm_helpers import make_documents
 
 
@@ -42,6 +44,19 @@ def test_groups_larger_than_a_list_stay_linked(spark):
     assert {(r.component_id, r.n_links) for r in found if r.vec_id < 100} == {(0, 99)}
 
 
+def test_too_low_a_recall_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LEAST_RECALL", 1.1)
+    monkeypatch.setattr(neighbours, "ROUNDS", 1)
+    rows = [(i, [1.0, i / 1000]) for i in range(20)]
+    with pytest.raises(RuntimeError, match="audited links"):
+        link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+
+
+def test_recall_counts_small_groups_on_their_own():
+    links, found = np.array([1] * 10 + [5000] * 500 + [0] * 9), np.array([1] * 7 + [0] * 3 + [5000] * 500 + [0] * 9)
+    assert least_recall(links, found) == 0.7 and least_recall(links[10:], found[10:]) == 1 and least_recall(links[:0], found[:0]) == 1
+
+
 def test_licenses(spark, odd_texts):
     notice = TEMPLATES[1][1]
     changed = notice.replace("free of charge", "at no charge").replace("merge,", "")
