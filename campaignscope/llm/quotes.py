@@ -35,7 +35,7 @@ def _last_speakers(lines: DataFrame) -> DataFrame:
     """For every quoted line the last message before its quoter that says it, and how many say it at all."""
     low, high = lines.agg(F.min("message_id"), F.max("message_id")).first()
     width = ((high or 0) - (low or 0)) // PARTS + 1
-    lines = lines.where("level < 2").distinct().withColumn("part", F.floor((F.col("message_id") - F.lit(low or 0)) / width))
+    lines = lines.distinct().withColumn("part", F.floor((F.col("message_id") - F.lit(low or 0)) / width))
     speaker = F.when(F.col("level") == 0, F.col("message_id"))
     earlier = Window.partitionBy("passage", "part").orderBy("message_id").rangeBetween(Window.unboundedPreceding, -1)
     passage = Window.partitionBy("passage")
@@ -43,30 +43,31 @@ def _last_speakers(lines: DataFrame) -> DataFrame:
         "passage", "part", F.sum("said").over(passage).alias("speakers"),
         F.max("last").over(passage.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)).alias("last_before_part"),
     )
-    near = lines.withColumn("last", F.max(speaker).over(earlier)).where("level = 1")
+    near = lines.withColumn("last", F.max(speaker).over(earlier)).where("level > 0")
     return near.join(parts, ["passage", "part"]).select(
-        "message_id", "speakers", F.coalesce("last", "last_before_part").alias("reply_to")
+        "message_id", "level", "speakers", F.coalesce("last", "last_before_part").alias("reply_to")
     ).where("reply_to IS NOT NULL")
 
 
 def link_replies(messages: DataFrame) -> DataFrame:
     """Rebuild conversations from messages (message_id, role, text) in which replies quote what they answer.
 
-    Lines may be quoted at several levels. A line quoted at level 1 points to the last message
-    before the reply, by id, that says it itself; that message is joined by a hash of the
-    normalised line. When the quoted lines of a reply point to different messages, the line said
-    by the fewest messages decides, then the later message, so phrases that everybody uses don't
-    join strangers.
+    Lines may be quoted at several levels. A quoted line points to the last message before the
+    reply, by id, that says it itself; that message is joined by a hash of the normalised line.
+    The lowest level that points to any message decides, so where the answered message is missing,
+    the reply is linked to the nearest older one that it quotes. When lines of that level point to
+    different messages, the line said by the fewest messages decides, then the later message, so
+    phrases that everybody uses don't join strangers.
 
     Returns all input columns with text reduced to the author's own lines, reply_to (the answered
-    message or null), conversation_id (its first message) and depth (replies before it, 0 for the
+    message, the nearest older one or null), conversation_id (its first message) and depth (replies before it, 0 for the
     first message). Ordering a conversation by depth, then message_id, gives it in reply order.
     Null texts stay null. Messages with a null id are conversations of their own with a null
     conversation_id. Rows that share an id are one message.
     """
     work = Workspace(messages.sparkSession, "quotes")
     lines = work.keep(quoted_lines(messages.where("message_id IS NOT NULL")))
-    nearest = F.min(F.struct("speakers", (-F.col("reply_to")).alias("back")))["back"]
+    nearest = F.min(F.struct("level", "speakers", (-F.col("reply_to")).alias("back")))["back"]
     replies = work.keep(_last_speakers(lines).groupBy("message_id").agg((-nearest).alias("reply_to")))
 
     # Follow replies to their first message, doubling the distance in every round; only paths that go on are moved.

@@ -31,3 +31,11 @@ def test_a_repeated_line_is_answered_where_it_was_said_last(spark):
     assert {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in rows} == {
         1: (None, 1, 0), 2: (1, 1, 1), 3: (2, 1, 2), 5001: (None, 5001, 0), 5002: (5001, 5001, 1), 5003: (5002, 5001, 2),
         5004: (5003, 5001, 3), 9001: (None, 9001, 0), 9002: (9001, 9001, 1)}
+
+
+def test_a_missing_message_is_bridged_by_deeper_quotes(spark):
+    # Made-up mails; "Under the mat." and "Which mat?" were never delivered.
+    mails = [(1, "Where is the key?"), (3, ">> Where is the key?\n> Under the mat.\nFound it."), (4, "Something else"),
+             (6, ">>>> Where is the key?\n>>> Under the mat.\n>> Found it.\n> Which mat?\nThe red one.")]
+    rows = link_replies(spark.createDataFrame([(i, "user", t) for i, t in mails], "message_id long, role string, text string")).collect()
+    assert {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in rows} == {1: (None, 1, 0), 3: (1, 1, 1), 4: (None, 4, 0), 6: (3, 1, 2)}
