@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import Workspace, read_documents
 
 # Kinds in order of report. A pattern may start after its last match or where its first run of characters starts.
@@ -25,6 +26,7 @@ TERM = r"[\p{L}\p{N}]{4,}"
 
 CONTEXT = 60                   # characters on either side of a value whose terms are related to it
 LEAST_CONTEXTS = 3             # different contexts in which a term must stand beside a value
+SAMPLES = 4                    # word triples of a document by which near copies are told
 GENERALISED = 0.5              # share of a term's documents that hold the value, from which it is replaced
 REMOVED = 0.9                  # and from which it is left out
 
@@ -76,22 +78,37 @@ def _with_patterns(documents: DataFrame) -> DataFrame:
     ))
 
 
+def _without_near_copies(documents: DataFrame) -> DataFrame:
+    """Rows (document, original): near copies have one original, the smallest document that shares a sample of their word triples."""
+    words = F.split(F.lower("text"), r"[^\p{L}\p{N}]+")
+    following = lambda k: F.slice(words, F.lit(k), F.size(words))
+    triples = documents.select("document", F.transform(F.arrays_zip(words.alias("a"), following(2).alias("b"), following(3).alias("c")), lambda x: F.xxhash64(x)).alias("triples"))
+    hashed = lambda k: lambda x: F.xxhash64(x, F.lit(k))
+    least = [F.array_min(F.transform("triples", hashed(k))) for k in range(SAMPLES)]
+    samples = triples.select("document", F.explode(F.array(*least)).alias("sample"))
+    originals = group_for_join(samples, ["sample"], F.min("document").alias("original"))
+    return samples.join(originals, "sample").groupBy("document").agg(F.min("original").alias("original"))
+
+
 def _revealing_terms(found: DataFrame) -> DataFrame:
     """Terms that give away a protected value, with the share of their documents that hold it.
 
     Stands on counts over all documents: in how many a term occurs, and in how many beside a
-    value. Copies of a passage show the same context, which counts once as evidence; near copies
-    mostly change it on one side only, so both sides must vary.
+    value. Copies of a passage show the same context and near copies of a document have the same
+    original; each counts once as evidence. The text on one side may always be the same, as after
+    an address that ends a mail.
     """
+    found = found.withColumn("document", F.coalesce("doc_id", F.xxhash64("text")))
     all_spans = F.concat(*PATTERNS)
     before = F.substring("text", F.greatest(F.col("x.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("x.start"), F.lit(CONTEXT)))
-    near = found.select("doc_id", "text", F.explode(all_spans).alias("x")).select(
-        "doc_id", F.lower("x.value").alias("value"), before.alias("before"), F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT)).alias("after")
+    near = found.select("document", "text", F.explode(all_spans).alias("x")).select(
+        "document", F.lower("x.value").alias("value"), before.alias("before"), F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT)).alias("after")
     ).withColumn("context", F.concat_ws(" ", "before", "after"))
     # The first and last term of a context may be cut off, so they aren't used.
     terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)))
-    beside = near.select("doc_id", "value", F.xxhash64("before").alias("before"), F.xxhash64("after").alias("after"), F.explode(terms).alias("term")).groupBy("value", "term").agg(
-        F.least(F.count_distinct("before"), F.count_distinct("after")).alias("contexts"), F.count_distinct("doc_id").alias("together")
+    originals = _without_near_copies(found.where(F.size(all_spans) > 0).select("document", "text"))
+    beside = near.select("document", "value", F.xxhash64("before", "after").alias("context"), F.explode(terms).alias("term")).join(originals, "document").groupBy("value", "term").agg(
+        F.least(F.count_distinct("context"), F.count_distinct("original")).alias("contexts"), F.count_distinct("document").alias("together")
     ).where(F.col("contexts") >= LEAST_CONTEXTS)
     spread = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").count()
     return beside.join(spread, "term").groupBy("term").agg(F.max(F.col("together") / F.col("count")).alias("disclosure")).where(

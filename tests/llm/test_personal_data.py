@@ -61,5 +61,16 @@ def test_revealing_terms(spark):
     assert clean[20] == dict(rows)[20] and clean[101] is None and clean[102] == "x [PHONE] y"
 
 
+def test_a_name_beside_an_address_that_ends_the_text(spark):
+    """The text after the address is always empty. Near copies of one text are no evidence, wherever they differ."""
+    rng = random.Random(6)
+    filler = lambda n: " ".join(rng.choice("some common words that many texts share here and there".split()) for _ in range(n))
+    rows = [(i, f"{filler(30)} Zyxwolf, zed@mail.example") for i in range(8)]
+    copied = f"{filler(60)} %s Quorvex wrote from quo@mail.example"
+    rows += [(100 + i, copied % f"changed{i}") for i in range(8)] + [(200, "Zyxwolf and Quorvex met")]
+    found = {r.doc_id: [x.value for x in r.term] for r in find_personal_data(make_documents(spark, rows)).collect()}
+    assert found[200] == ["Zyxwolf"]
+
+
 def test_nothing(spark):
     assert find_personal_data(make_documents(spark, [])).collect() == []
