@@ -22,7 +22,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 IP_PARTS = r"^0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(?:\.0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})){3}$"
-TERM = r"[\p{L}\p{N}]{4,}"
+TERM = r"[\p{L}\p{N}]{2,}"
 
 CONTEXT = 60                   # characters on either side of a value whose terms are related to it
 LEAST_CONTEXTS = 3             # different contexts in which a term must stand beside a value
@@ -90,28 +90,38 @@ def _without_near_copies(documents: DataFrame) -> DataFrame:
     return samples.join(originals, "sample").groupBy("document").agg(F.min("original").alias("original"))
 
 
-def _revealing_terms(found: DataFrame) -> DataFrame:
+def _revealing_terms(found: DataFrame, work: Workspace) -> DataFrame:
     """Terms that give away a protected value, with the share of their documents that hold it.
 
-    Stands on counts over all documents: in how many a term occurs, and in how many beside a
-    value. Copies of a passage show the same context and near copies of a document have the same
+    Terms beside a value are candidates. Counts over all documents then tell in how many a term
+    occurs, and in how many of those the value does, wherever it stands. Copies of a passage show the same context and near copies of a document have the same
     original; each counts once as evidence. The text on one side may always be the same, as after
     an address that ends a mail.
     """
     found = found.withColumn("document", F.coalesce("doc_id", F.xxhash64("text")))
-    all_spans = F.concat(*PATTERNS)
+    holding = work.keep(found.select("document", "text", F.concat(*PATTERNS).alias("spans")).where(F.size("spans") > 0))
     before = F.substring("text", F.greatest(F.col("x.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("x.start"), F.lit(CONTEXT)))
-    near = found.select("document", "text", F.explode(all_spans).alias("x")).select(
+    near = holding.select("document", "text", F.explode("spans").alias("x")).select(
         "document", F.lower("x.value").alias("value"), before.alias("before"), F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT)).alias("after")
     ).withColumn("context", F.concat_ws(" ", "before", "after"))
     # The first and last term of a context may be cut off, so they aren't used.
     terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)))
-    originals = _without_near_copies(found.where(F.size(all_spans) > 0).select("document", "text"))
+    originals = _without_near_copies(holding.select("document", "text"))
     beside = near.select("document", "value", F.xxhash64("before", "after").alias("context"), F.explode(terms).alias("term")).join(originals, "document").groupBy("value", "term").agg(
-        F.least(F.count_distinct("context"), F.count_distinct("original")).alias("contexts"), F.count_distinct("document").alias("together")
+        F.least(F.count_distinct("context"), F.count_distinct("original")).alias("contexts")
     ).where(F.col("contexts") >= LEAST_CONTEXTS)
-    spread = found.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")).groupBy("term").count()
-    return beside.join(spread, "term").groupBy("term").agg(F.max(F.col("together") / F.col("count")).alias("disclosure")).where(
+    all_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
+    spread = found.select(F.explode(all_terms).alias("term")).groupBy("term").count()
+    values = F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))
+    holders = holding.select(values.alias("values"), all_terms.alias("terms")).select("terms", F.explode("values").alias("value"))
+    # A term in more documents than this can't reach the share, so it needs no count of its own.
+    most = holders.groupBy("value").agg((F.count("*") / GENERALISED).alias("most"))
+    candidates = work.keep(beside.join(spread, "term").join(most, "value").where("count <= most").select("value", "term", "count"))
+    wanted = work.keep(candidates.groupBy("value").agg(F.collect_set("term").alias("wanted")))
+    together = holders.join(wanted, "value").select("value", F.explode(F.array_intersect("terms", "wanted")).alias("term")).groupBy("value", "term").agg(
+        F.count("*").alias("together")
+    )
+    return candidates.join(together, ["value", "term"]).groupBy("term").agg(F.max(F.col("together") / F.col("count")).alias("disclosure")).where(
         F.col("disclosure") >= GENERALISED
     )
 
@@ -120,14 +130,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     """Add the personal data of every document as arrays of spans, one column per kind.
 
     email, ip, card and phone hold the valid matches of ``PATTERNS``, found left to right. Column
-    term holds terms of four or more letters or digits that disclose a protected value: at least
-    half of the documents with the term hold the value too, in three or more different contexts
-    beside it. Spans count code points; the end is exclusive. All input columns and rows are kept.
+    term holds terms of two or more letters or digits that disclose a protected value: at least
+    half of the documents with the term hold the value too, anywhere in their text, and three or
+    more show both side by side in different contexts. Spans count code points; the end is exclusive. All input columns and rows are kept.
     A null text has no spans.
     """
     work = Workspace(documents.sparkSession, "personal-data")
     found = _with_patterns(documents)
-    terms = work.keep(_revealing_terms(found.select("doc_id", "text", *PATTERNS)))
+    terms = work.keep(_revealing_terms(found.select("doc_id", "text", *PATTERNS), work))
     none = F.array().cast(f"array<{SPAN}>")
     if terms.isEmpty():
         return found.withColumn("term", none).withColumn("removed_terms", F.array().cast("array<string>"))

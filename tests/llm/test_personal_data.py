@@ -72,5 +72,15 @@ def test_a_name_beside_an_address_that_ends_the_text(spark):
     assert found[200] == ["Zyxwolf"]
 
 
+def test_a_short_name_far_from_its_address(spark):
+    """Names and addresses share all their documents, but stand side by side in a third of them only."""
+    rng = random.Random(8)
+    filler = lambda n: " ".join(rng.choice("some common words that many texts share here and there".split()) for _ in range(n))
+    rows = [(i, f"{filler(30)} Kim, 李明: kim@mail.example {filler(30)}") for i in range(5)]
+    rows += [(10 + i, f"Dear Kim, 李明, {filler(40)} kim@mail.example") for i in range(10)] + [(100 + i, filler(30)) for i in range(40)]
+    found = {r.doc_id: [x.value for x in r.term] for r in find_personal_data(make_documents(spark, rows + [(200, "Kim, 李明")])).collect()}
+    assert found[200] == ["Kim", "李明"] and not found[100]
+
+
 def test_nothing(spark):
     assert find_personal_data(make_documents(spark, [])).collect() == []
