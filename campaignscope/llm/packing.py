@@ -13,7 +13,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -138,7 +138,7 @@ def reduce_instance(counts: list[int], capacity: int) -> Counter:
             while counts[length]:
                 room = capacity - length
                 counts[length] -= 1
-                smallest = [x for x in present[:3] if counts[x]] or [x for x in present if counts[x]][:2]
+                smallest = list(islice((x for x in present if counts[x]), 2))
                 two = smallest and (2 * smallest[0] if counts[smallest[0]] > 1 else sum(smallest[:2]) if len(smallest) > 1 else capacity + 1)
                 counts[length] += 1
                 if not smallest or smallest[0] > room:

@@ -75,6 +75,12 @@ def test_reduction_keeps_a_best_packing(seed):
     assert sum(fixed.values()) + (fewest(rest, 20) if rest else 0) == fewest(items, 20)
 
 
+def test_reduction_sees_all_small_pieces_left():
+    """Long pieces use up two of the three shortest lengths; many short pieces of other lengths remain."""
+    counts = [{3: 1, 4: 1, 5: 1, 96: 1, 97: 1, 60: 10, 20: 20}.get(x, 0) for x in range(101)]
+    assert sum((reduce_instance(counts, 100) + best_fit(counts, 100)).values()) == 13
+
+
 def test_few_sequences_for_many_pieces():
     rng = random.Random(1)
     histogram = Counter(min(2048, int(rng.lognormvariate(6, 1)) + 1) for _ in range(200_000))
