@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ("contacts", "contact_lines", "campaigns")
+TABLES = ("contacts", "contact_lines", "campaigns", "embeddings")
 
 
 def canonical(value):
