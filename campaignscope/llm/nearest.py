@@ -22,8 +22,11 @@ BEST = 5                       # results per query
 SCALE = 256                    # components become whole numbers of this fraction
 EVERY = 50                     # rows whose id it divides are the queries
 STEP = 8                       # dimensions added between two bounds
+COMPACT = 4                    # columns are copied once at most one in so many candidates is left
 CANDIDATES = 16_384            # vectors that a task searches at once
-QUERIES = 2_048                # queries that a task answers at once
+FEWEST = 2_048                 # and at least, where fewer than that would keep all cores busy
+QUERIES = 16_384               # queries that a task answers at once
+TASKS = 10_000
 EXACT = 2.0**53                # doubles hold all whole numbers up to this one
 
 FOUND = "query_id long, vec_id long, score long"
@@ -49,18 +52,21 @@ def highest_products(query: np.ndarray, columns: np.ndarray, left: np.ndarray, b
 
     ``columns`` has a row per dimension and a column per candidate, ``left`` comes from ``_left``.
     """
-    alive = np.arange(columns.shape[1]) if skipped is None else np.flatnonzero(~skipped)
-    score, rest, own = np.zeros(len(alive)), columns if skipped is None else columns[:, alive], _left(query[:, None])[:, 0]
+    alive, rest, own = np.arange(columns.shape[1]), columns, _left(query[:, None])[:, 0]
+    score = np.zeros(len(alive))
+    if skipped is not None:
+        score[skipped] = -np.inf
     for step, at in enumerate(range(0, len(query), STEP), 1):
-        score = score + query[at:at + STEP] @ rest[at:at + STEP]
-        if len(alive) <= best:
+        score += query[at:at + STEP] @ rest[:STEP]
+        rest = rest[STEP:]
+        if len(alive) <= best or 2 * own[step] > own[0]:  # most of the query is still to come, so nothing could be dropped
             continue
         room = own[step] * left[step, alive]
-        needed = np.partition(score - room, -best)[-best]
-        possible = score + room >= needed
-        if at + STEP >= len(query) or 2 * possible.sum() < len(alive):  # compact only when it saves more than it copies
-            alive, score, rest = alive[possible], score[possible], rest[:, possible]
-    return alive, score
+        possible = np.flatnonzero(score + room >= np.partition(score - room, -best)[-best])
+        if not len(rest) or COMPACT * len(possible) < len(alive):
+            alive, score, rest = alive[possible], score[possible], rest.take(possible, axis=1)
+    known = score > -np.inf
+    return alive[known], score[known]
 
 
 def _search(scale: int, best: int) -> Callable:
@@ -118,12 +124,15 @@ def search_vectors(queries: DataFrame, candidates: DataFrame, best: int = BEST,
     asked = work.keep(_usable(queries, vector).groupBy("vec_id").agg(F.min("vector").alias("vector")))
     every = _usable(candidates, vector)
     parts = lambda rows, size: max(1, -(-rows // size))
-    groups, blocks = parts(asked.count(), QUERIES), parts(candidates.count(), CANDIDATES)
+    n = candidates.count()
+    groups, cores = parts(asked.count(), QUERIES), candidates.sparkSession.sparkContext.defaultParallelism
+    blocks = max(parts(n, CANDIDATES), min(parts(n, FEWEST), cores))
+    dealt_out = lambda side: side.repartition(min(TASKS, groups * blocks), "block", "part").groupBy("block", "part")  # by number, or small blocks would share a task
     all_of = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     dealt = lambda n, *by: F.pmod(F.xxhash64(*by), F.lit(n).cast("long"))
     candidate_side = every.withColumn("block", dealt(blocks, "vec_id", F.monotonically_increasing_id())).withColumn("part", all_of(groups))
     query_side = asked.withColumn("part", dealt(groups, "vec_id")).withColumn("block", all_of(blocks))
-    met = candidate_side.groupBy("block", "part").cogroup(query_side.groupBy("block", "part"))
+    met = dealt_out(candidate_side).cogroup(dealt_out(query_side))
     found = met.applyInArrow(_search(scale, best), FOUND)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best).select("query_id", "rank", "vec_id", "score")
