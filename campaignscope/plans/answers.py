@@ -18,7 +18,7 @@ from ..operators.ranks import combine_by_key, median_of
 from ..sources.tables import require_columns
 from .reports import REPORT_INPUT_TYPES
 from .segments import AGE_BAND_SQL, CURRENT_CONTACTS_SQL, PROFILE_INPUT, current
-from .storage import dataset_tag, output_path
+from .storage import new_output_path
 
 
 def _profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,9 +109,9 @@ def read_semicolon_csv(spark: SparkSession, path: str, infer: bool = True) -> Da
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write current contacts' report columns as semicolon CSV, read them back with inferred types."""
-    path = output_path(spark, "csv_round_trip", dataset_tag(folder))
+    path = new_output_path(spark, "csv_round_trip")
     cur = current(spark, folder, PROFILE_INPUT)
-    cur.write.mode("overwrite").option("header", True).option("sep", ";").options(**_KEEP_SPACES).csv(path)
+    cur.write.option("header", True).option("sep", ";").options(**_KEEP_SPACES).csv(path)
     return read_semicolon_csv(spark, path).select("contact_id", *PROFILE_INPUT)
 
 

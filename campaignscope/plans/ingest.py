@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from ..sources.csv_exports import (
     PARSED_COLUMNS, QUARANTINE_COLUMNS, classify_lines, read_export_folder, validate_files, write_export_files,
 )
+from ..sources.committed import replace_table
 from ..sources.tables import read_contact_lines
 from .reports import run_marketing_report
-from .storage import dataset_tag, output_path
+from .storage import dataset_tag, new_output_path, output_path
 
 
 def ingest_exports(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
@@ -25,8 +26,7 @@ def ingest_exports(lines: DataFrame, output: str) -> tuple[DataFrame, DataFrame]
     outcome = F.when(F.col("good"), F.lit("good")).otherwise(F.lit("quarantine"))
     payload = sorted(set(PARSED_COLUMNS) | set(QUARANTINE_COLUMNS))
     rows = classified.select(*payload, outcome.alias("outcome"))
-    rows.write.mode("overwrite").partitionBy("outcome").parquet(output)
-    stored = lines.sparkSession.read.schema(rows.schema).parquet(output)  # also readable without any line
+    stored = replace_table(rows, output, ["outcome"])
     good = stored.where(F.col("outcome") == "good").select(*PARSED_COLUMNS)
     bad = stored.where(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
     return good, bad
@@ -58,6 +58,6 @@ def marketing_report_from_csv(spark: SparkSession, csv_folder: str, output: str)
 
 def marketing_report_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The report end to end from CSV: write the delivered lines as files, read them back, report."""
-    base = output_path(spark, "marketing_report_csv", dataset_tag(folder))
-    write_export_files(read_contact_lines(spark, folder), f"{base}/files")
-    return marketing_report_from_csv(spark, f"{base}/files", base)
+    files = new_output_path(spark, "export_files")
+    write_export_files(read_contact_lines(spark, folder), files)
+    return marketing_report_from_csv(spark, files, output_path(spark, "marketing_report_csv", dataset_tag(folder)))

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from ..operators.profile import best_band_columns, outcome_profile
 from ..operators.report import REPORT_COLUMNS, marketing_report
+from ..sources.committed import replace_table
 from ..sources.tables import read_campaigns, require_columns
 from .segments import AGE_BAND_SQL, BANDS_SQL, CURRENT_CONTACTS_SQL, PROFILE_INPUT, STATUSES_SQL, current
-from .storage import dataset_tag, output_path, replace_table
+from .storage import dataset_tag, output_path
 
 REPORT_INPUT_TYPES = {"age": "integral", "marital": "string", "balance": "numeric", "campaign": "integral", "y": "string"}
 

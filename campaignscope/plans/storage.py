@@ -1,16 +1,16 @@
-"""Where jobs write their tables, and how they replace them.
+"""Where jobs write their tables.
 
 Outputs go under the shared folder that the cluster names in ``spark.checkpoint.dir`` (the same
 place Spark keeps checkpoints), so every executor can reach them and they survive lost
-executors. Writes go through Spark's commit protocol: a failed task is retried, and a table is
-only visible once its job commits.
+executors. ``sources.committed`` replaces a table without touching what earlier runs wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -30,10 +30,6 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_dir(spark), "campaignscope", *parts])
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path``, replacing it whole, and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def new_output_path(spark: SparkSession, *parts: str) -> str:
+    """A folder that no other run writes to, for files that only this run needs."""
+    return output_path(spark, *parts, uuid.uuid4().hex)

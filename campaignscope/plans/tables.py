@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from ..functions.segments import is_subscriber
 from ..operators.current import current_contacts
 from ..operators.merge import merge_current, not_yet_stored, read_current_table, stored
+from ..sources.committed import replace_table
 from ..sources.tables import CONTACT_COLUMNS, read_contacts
-from .storage import dataset_tag, output_path, replace_table
+from .storage import dataset_tag, output_path
 
 
 def contacts_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,7 +28,7 @@ def contacts_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_by_month(contacts: DataFrame, path: str) -> DataFrame:
-    """Write current contacts under ``path/month_start=<first day>``; report what each month holds.
+    """Store current contacts at ``path``, split by ``month_start``; report what each month holds.
 
     The archive is replaced whole, so a contact whose correction moves it to another month
     leaves nothing behind, even if it was the only one of its month.

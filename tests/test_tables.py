@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import uuid
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from campaignscope.operators import merge
 from campaignscope.operators.merge import merge_current, not_yet_stored, read_current_table
-from campaignscope.plans import reports, segments, tables
+from campaignscope.plans import answers, ingest, reports, segments, tables
+from campaignscope.sources import committed
+from campaignscope.sources.committed import latest_table, replace_table, replaced_folders
 from campaignscope.sources.tables import CONTACT_COLUMNS, read_contacts
 from helpers import assert_same, duckdb_rows, spark_rows
 
@@ -58,7 +62,7 @@ def test_archive_rerun_replaces_months(spark, folder, scratch_dir):
                      count(*) FILTER (WHERE y = 'yes') AS subscribers
               FROM ({segments.CURRENT_CONTACTS_SQL}) GROUP BY 1"""
     assert_same(spark_rows(summary), duckdb_rows(folder, sql))
-    assert spark.read.parquet(path).count() == contacts.select("contact_id").distinct().count()
+    assert latest_table(spark, path).count() == contacts.select("contact_id").distinct().count()
 
 
 def test_incremental_runs_and_repeats_equal_batch(spark, folder, scratch_dir):
@@ -130,3 +134,54 @@ def test_jobs_accept_empty_tables(spark, data_root, scratch_dir):
     read_contacts(spark, str(data_root / "sf0.001")).limit(0).write.parquet(str(folder / "contacts.parquet"))
     for job in (tables.contacts_current_upsert, tables.contacts_archive_by_month, tables.daily_rates_incremental, reports.monthly_reports):
         assert job(spark, str(folder)).collect() == []
+
+
+def _stopping(monkeypatch, rows_written: bool):
+    """Make the next write stop, before or after its rows are on disk."""
+    def stop(df, path, label, partition_by=()):
+        if rows_written:
+            df.write.partitionBy(*partition_by).parquet(f"{path}/data/{label}-stopped")
+        else:
+            Path(f"{path}/data/{label}-stopped/_temporary").mkdir(parents=True)
+        raise _Crash("stopped")
+
+    for module in (committed, merge):
+        monkeypatch.setattr(module, "add_folder", stop)
+
+
+@pytest.mark.parametrize("rows_written", [False, True])
+def test_stop_during_any_write_leaves_a_readable_table(spark, scratch_dir, monkeypatch, rows_written):
+    path = str(scratch_dir / f"replaced-{uuid.uuid4().hex}")
+    with monkeypatch.context() as broken, pytest.raises(_Crash):
+        _stopping(broken, rows_written)
+        replace_table(spark.range(3), path)
+    with pytest.raises(FileNotFoundError):
+        latest_table(spark, path)
+    first = replace_table(spark.range(5), path)
+    with monkeypatch.context() as broken, pytest.raises(_Crash):
+        _stopping(broken, rows_written)
+        replace_table(spark.range(7), path)
+    assert latest_table(spark, path).count() == 5 and replaced_folders(spark, path) == []
+    second = replace_table(spark.range(9), path)
+    assert [df.count() for df in (first, second, latest_table(spark, path))] == [5, 9, 9]
+    assert [spark.read.parquet(x).count() for x in replaced_folders(spark, path)] == [5]
+
+
+@pytest.mark.parametrize("rows_written", [False, True])
+def test_merge_after_a_first_write_that_stopped(spark, scratch_dir, monkeypatch, rows_written):
+    path = str(scratch_dir / f"merged-{uuid.uuid4().hex}")
+    contacts = spark.createDataFrame([(1, 1, "no"), (1, 2, "yes"), (2, 1, None)], "contact_id long, revision int, y string")
+    with monkeypatch.context() as broken, pytest.raises(_Crash):
+        _stopping(broken, rows_written)
+        merge_current(contacts, path, 0)
+    merge_current(not_yet_stored(contacts, path), path, 0)
+    assert not_yet_stored(contacts, path).isEmpty()
+    assert sorted(map(tuple, read_current_table(spark, path).collect())) == [(1, 2, "yes"), (2, 1, None)]
+
+
+def test_results_stay_readable_when_a_job_runs_again(spark, data_root):
+    folder = str(data_root / "sf0.001")
+    for job in (ingest.contacts_csv_ingest, ingest.contacts_csv_quarantine, reports.marketing_report_job,
+                reports.monthly_reports, answers.csv_round_trip, tables.contacts_archive_by_month):
+        first, second = job(spark, folder), job(spark, folder)
+        assert spark_rows(first) == spark_rows(second)
