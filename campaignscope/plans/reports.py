@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.clients import client_records
 from ..operators.profile import best_band_columns, outcome_profile
 from ..operators.report import REPORT_COLUMNS, marketing_report
 from ..sources.committed import replace_table
@@ -46,6 +47,25 @@ def campaign_reports(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(out, output_path(spark, "campaign_reports", dataset_tag(folder)))
 
 
+def client_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with every client counted once, however often they were called."""
+    clients = client_records(current(spark, folder, ["client_id", "contacted_at", *PROFILE_INPUT]))
+    return run_marketing_report(clients, output_path(spark, "client_report", dataset_tag(folder)))
+
+
+def report_by_channel(spark: SparkSession, folder: str) -> DataFrame:
+    """One 28-row report per channel and product that occur in campaigns, over the contacts of all their campaigns.
+
+    Contacts are joined with their campaign's channel and product, not reports of single campaigns
+    with each other: medians and verdicts can't be added up.
+    """
+    keys = ["channel", "product"]
+    camps = read_campaigns(spark, folder, ["campaign_id", *keys])
+    placed = current(spark, folder, ["campaign_id", *PROFILE_INPUT]).join(camps, "campaign_id")
+    return replace_table(marketing_report(placed, keys, groups=camps.select(*keys).distinct()).select(*keys, *REPORT_COLUMNS),
+                         output_path(spark, "report_by_channel", dataset_tag(folder)))
+
+
 def monthly_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One 28-row report per calendar month of the call that holds a current contact."""
     cur = current(spark, folder, ["contacted_at", *PROFILE_INPUT])
@@ -144,6 +164,20 @@ MONTHLY_REPORTS_SQL = _report_sql(
     "month_start", "SELECT DISTINCT date_trunc('month', contacted_at)::DATE AS month_start FROM contacts",
 ) + "SELECT month_start, position::INT AS position, metric, segment, value, text FROM report"
 
+_CLIENTS_SQL = f"""
+SELECT client_id, last(age ORDER BY contacted_at, contact_id) AS age, last(marital ORDER BY contacted_at, contact_id) AS marital,
+       avg(balance) AS balance, CASE WHEN bool_or(y = 'yes' AND campaign = 1) THEN 1 END AS campaign,
+       CASE WHEN bool_or(y = 'yes') THEN 'yes' WHEN count(y) > 0 THEN 'no' END AS y
+FROM ({CURRENT_CONTACTS_SQL}) GROUP BY client_id"""
+CLIENT_REPORT_SQL = _report_sql(_CLIENTS_SQL, None, "SELECT 1 AS _k") + (
+    "SELECT position::INT AS position, metric, segment, value, text FROM report")
+
+# Channel and product are one key here, as a struct.
+REPORT_BY_CHANNEL_SQL = _report_sql(
+    f"SELECT c.*, struct_pack(channel, product) AS sold FROM ({CURRENT_CONTACTS_SQL}) c JOIN campaigns USING (campaign_id)",
+    "sold", "SELECT DISTINCT struct_pack(channel, product) AS sold FROM campaigns",
+) + "SELECT sold.channel, sold.product, position::INT AS position, metric, segment, value, text FROM report"
+
 BEST_BAND_BY_CAMPAIGN_SQL = f"""
 WITH cur AS ({CURRENT_CONTACTS_SQL}), banded AS (SELECT *, {AGE_BAND_SQL} AS age_band FROM cur),
 cells AS (

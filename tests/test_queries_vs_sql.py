@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from campaignscope.plans import answers, campaigns, clients, quality, reports, segments, statistics
+from campaignscope.plans import answers, campaigns, clients, quality, reports, responses, segments, statistics
 from helpers import assert_same, duckdb_rows, spark_rows
 
 CASES = [
@@ -50,7 +50,14 @@ for mod, fn_name, sql_name in [
     (reports, "marketing_report_job", "MARKETING_REPORT_SQL"),
     (reports, "campaign_reports", "CAMPAIGN_REPORTS_SQL"),
     (reports, "monthly_reports", "MONTHLY_REPORTS_SQL"),
+    (reports, "client_report", "CLIENT_REPORT_SQL"),
+    (reports, "report_by_channel", "REPORT_BY_CHANNEL_SQL"),
     (reports, "best_band_by_campaign", "BEST_BAND_BY_CAMPAIGN_SQL"),
+    (responses, "response_segments", "RESPONSE_SEGMENTS_SQL"),
+    (responses, "campaign_attribution", "CAMPAIGN_ATTRIBUTION_SQL"),
+    (responses, "restated_monthly_rates", "RESTATED_MONTHLY_RATES_SQL"),
+    (responses, "earlier_outcome_verdicts", "EARLIER_OUTCOME_VERDICTS_SQL"),
+    (responses, "next_campaign_targets", "NEXT_CAMPAIGN_TARGETS_SQL"),
     (answers, "outcome_summary", "OUTCOME_SUMMARY_SQL"),
     (answers, "age_summary", "AGE_SUMMARY_SQL"),
     (answers, "balance_summary", "BALANCE_SUMMARY_SQL"),
