@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from .plans import answers, campaigns, clients, ingest, models, quality, reports, segments, statistics, tables
+from .plans import answers, campaigns, clients, ingest, models, quality, reports, responses, segments, statistics, tables
 
 QueryFunction = Callable[[SparkSession, str], DataFrame]
 
@@ -32,8 +32,11 @@ QUERIES: dict[str, QueryFunction] = {
         clients.client_latest_profile, clients.client_contact_history, clients.campaign_client_overlap,
         quality.data_quality_profile, quality.duplicate_contacts_report, quality.invalid_value_report,
         quality.late_arrivals, quality.contacts_normalized,
-        reports.campaign_reports, reports.monthly_reports, reports.best_band_by_campaign,
-        ingest.contacts_csv_ingest, ingest.contacts_csv_quarantine, ingest.csv_file_validation,
+        reports.campaign_reports, reports.monthly_reports, reports.best_band_by_campaign, reports.client_report,
+        reports.report_by_channel,
+        responses.response_segments, responses.campaign_attribution, responses.restated_monthly_rates,
+        responses.earlier_outcome_verdicts, responses.next_campaign_targets,
+        ingest.contacts_csv_ingest, ingest.contacts_csv_quarantine, ingest.csv_file_validation, ingest.csv_column_types,
         ingest.marketing_report_csv,
         tables.contacts_current_upsert, tables.contacts_archive_by_month, tables.daily_rates_incremental,
         models.subscription_propensity_model, models.client_kmeans_segments, models.learned_feature_importance,

@@ -17,7 +17,9 @@ from ..operators.profile import best_band_columns, outcome_profile, outcome_tota
 from ..operators.ranks import combine_by_key, median_of
 from ..sources.tables import require_columns
 from .reports import REPORT_INPUT_TYPES
-from .segments import AGE_BAND_SQL, CURRENT_CONTACTS_SQL, PROFILE_INPUT, current
+from .segments import (
+    AGE_BAND_SQL, BANDS_SQL, CURRENT_CONTACTS_SQL, FEATURE_SPREAD_DETAILS_SQL, FIRST_CONTACT_BY_AGE_SQL, PROFILE_INPUT, current,
+)
 from .storage import new_output_path
 
 
@@ -99,14 +101,25 @@ def read_semicolon_csv(spark: SparkSession, path: str, infer: bool = True) -> Da
 
     With ``infer`` the column types come from the data; the report columns are then checked by
     name (a stray ``NA`` makes a column text, which is reported rather than silently misread).
+    A number column without any value, as in files that hold only a header, is an integer one.
     """
     df = (spark.read.option("header", True).option("sep", ";").option("inferSchema", infer)
           .option("enforceSchema", False).options(**_KEEP_SPACES).csv(path))
     if infer:
+        df = _with_empty_numbers(df)
         require_columns(df, REPORT_INPUT_TYPES)
     return df
 
 
+def _with_empty_numbers(df: DataFrame) -> DataFrame:
+    """Type the report's number columns that were taken for text because they hold nothing."""
+    texts = [name for name, family in REPORT_INPUT_TYPES.items() if family != "string" and dict(df.dtypes).get(name) == "string"]
+    if not texts:
+        return df
+    held = df.agg(*(F.count(name).alias(name) for name in texts)).first()
+    return df.withColumns({name: F.col(name).cast("int") for name in texts if not held[name]})
+
+
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Write current contacts' report columns as semicolon CSV, read them back with inferred types."""
     path = new_output_path(spark, "csv_round_trip")
@@ -156,3 +169,17 @@ WHERE marital IN ('single', 'married', 'divorced')
 SUBSCRIBER_AGES_BY_SQL_SQL = f"SELECT contact_id, age, campaign FROM ({CURRENT_CONTACTS_SQL}) WHERE y = 'yes'"
 
 CSV_ROUND_TRIP_SQL = f"SELECT contact_id, age, marital, balance, campaign, y FROM ({CURRENT_CONTACTS_SQL})"
+
+
+def _verdict_sql(feature: str) -> str:
+    return f"SELECT min_rate, max_rate, spread, empty_cells, matters FROM ({FEATURE_SPREAD_DETAILS_SQL}) WHERE feature = '{feature}'"
+
+
+AGE_MATTERS_SQL = _verdict_sql("age")
+MARITAL_MATTERS_SQL = _verdict_sql("marital")
+AGE_MARITAL_MATTERS_SQL = _verdict_sql("age_marital")
+
+BEST_FIRST_CONTACT_BAND_SQL = f"""
+SELECT age_band, label, successes FROM ({FIRST_CONTACT_BY_AGE_SQL}) JOIN ({BANDS_SQL}) USING (age_band, band_order)
+ORDER BY successes DESC, band_order LIMIT 1
+"""

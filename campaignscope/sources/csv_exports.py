@@ -24,6 +24,8 @@ EXPORT_FIELDS = (
 )
 # Integer fields, in the order in which a bad value is reported.
 INTEGER_FIELDS = ("age", "balance", "day", "duration", "campaign", "pdays", "previous")
+# Numbers other than integers, whole to the last character.
+DECIMAL = r"^-?[0-9]+(\.[0-9]+)?([eE][0-9]+)?\z"
 # Export header names that differ from the contacts table's column names.
 RENAMED = {"default": "credit_default"}
 
@@ -120,6 +122,51 @@ def quarantine_exports(lines: DataFrame) -> DataFrame:
     return classify_lines(lines).where(~F.col("good")).select(*QUARANTINE_COLUMNS)
 
 
+def column_types(lines: DataFrame) -> DataFrame:
+    """Per header name found in any file: where it occurs, what its values look like and its type.
+
+    Any header is accepted. Only data lines with as many fields as their header count. A column is
+    ``int`` or ``double`` if all its values are numbers of that kind, else ``string``. Without any
+    value, as in files that hold only a header, it has the type that exports declare for the name.
+
+    Columns: column_name, files, files_without, empty_values, int_values, double_values, text_values,
+    column_type and top_text, the most frequent value that keeps the column from being a number.
+    """
+    text = _strip_cr(F.col("line"))
+    headers = lines.where("line_no = 1").select("file_name", _fields(text).alias("column_name"))
+    files = headers.select(F.explode(F.array_distinct("column_name")).alias("column_name")).groupBy("column_name").agg(F.count(F.lit(1)).alias("files"))
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select("file_name", _fields(text).alias("value"))
+    values = data.join(headers, "file_name").where(F.size("column_name") == F.size("value")).select(F.inline(F.arrays_zip("column_name", "value")))
+    v = F.col("value")
+    kind = F.when(v == "", "empty").when(_valid_integer(v), "int").when(v.rlike(DECIMAL), "double").otherwise("text")
+    counted = values.withColumn("kind", kind).groupBy("column_name", "kind", F.when(F.col("kind") == "text", v).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    kinds = [F.sum(F.when(F.col("kind") == k, F.col("n")).otherwise(0)).alias(f"{k}_values") for k in ("empty", "int", "double", "text")]
+    most_frequent = F.min_by("value", F.when(F.col("kind") == "text", F.struct(-F.col("n"), "value"))).alias("top_text")
+    known = files.join(counted.groupBy("column_name").agg(*kinds, most_frequent), "column_name", "left")
+    filled = known.fillna(0, [f"{k}_values" for k in ("empty", "int", "double", "text")])
+    declared = F.when(F.col("column_name").isin(*INTEGER_FIELDS), "int").otherwise("string")
+    chosen = F.when(F.col("text_values") > 0, "string").when(F.col("double_values") > 0, "double").when(F.col("int_values") > 0, "int").otherwise(declared)
+    return filled.select(
+        "column_name", "files", (F.lit(headers.count()) - F.col("files")).alias("files_without"), "empty_values", "int_values",
+        "double_values", "text_values", chosen.alias("column_type"), "top_text")
+
+
+def typed_rows(lines: DataFrame, types: DataFrame) -> DataFrame:
+    """Data lines as rows with one typed column per header name, by the ``column_types`` of the same lines.
+
+    Fields are bound by name, so files may differ in their columns; a column that a file lacks is
+    NULL there, as are empty fields. Of a name that a header repeats, the first field counts. Lines with too
+    few or too many fields are left out. Columns follow file_name and line_no in order of name.
+    """
+    columns = sorted((r["column_name"], r["column_type"]) for r in types.select("column_name", "column_type").collect())  # one row per header name
+    text = _strip_cr(F.col("line"))
+    headers = lines.where("line_no = 1").select("file_name", _fields(text).alias("_header"))
+    data = lines.where((F.col("line_no") > 1) & (text != "")).select("file_name", "line_no", _fields(text).alias("_fields"))
+    bound = data.join(headers, "file_name").where(F.size("_header") == F.size("_fields"))
+    field = lambda name: F.try_element_at("_fields", F.nullif(F.array_position("_header", name), F.lit(0)).cast("int"))
+    return bound.select("file_name", "line_no", *(F.nullif(field(name), F.lit("")).try_cast(kind).alias(name) for name, kind in columns))
+
+
 def _fingerprints(lines: DataFrame) -> DataFrame:
     """Order-aware content fingerprint per file: line count plus two sums of 64-bit line hashes."""
     h1 = F.xxhash64("line_no", "line").cast("decimal(20,0)")
@@ -177,11 +224,11 @@ def validate_files(lines: DataFrame) -> DataFrame:
 
 
 def write_export_files(lines: DataFrame, folder: str) -> None:
-    """Write each file's lines, in line order, as one text file under ``folder/file_name=<name>/``."""
+    """Write each file's lines, in line order, as one text file under ``folder/file_name=<name>/``; the folder must be new."""
     (lines.repartition("file_name")
         .sortWithinPartitions("file_name", "line_no")
         .select("file_name", "line")
-        .write.mode("overwrite")
+        .write
         .partitionBy("file_name")
         .option("lineSep", "\n")
         .text(folder))

@@ -8,11 +8,12 @@ import uuid
 import pyarrow.parquet as pq
 import pytest
 
-from campaignscope.plans import ingest
+from campaignscope.plans import answers, ingest
 from campaignscope.sources.csv_exports import (
-    EXPORT_FIELDS, INTEGER_FIELDS, classify_lines, parse_exports, quarantine_exports, read_export_folder,
-    validate_files, write_export_files,
+    EXPORT_FIELDS, INTEGER_FIELDS, classify_lines, column_types, parse_exports, quarantine_exports, read_export_folder,
+    typed_rows, validate_files, write_export_files,
 )
+from campaignscope.sources.tables import read_contacts
 from campaignscope.streaming.jobs import ingested_rows, start_csv_ingest
 from helpers import assert_same, canonical_rows, spark_rows
 
@@ -197,3 +198,37 @@ def test_ingest_and_quarantine_results_stay_readable_together(spark, data_root,
     assert good.count() > 0 and bad.count() > 0
     none = spark.createDataFrame([], "file_name string, line_no long, line string")
     assert [x.count() for x in ingest.ingest_exports(none, f"{scratch_dir}/no-lines")] == [0, 0]
+
+
+def test_types_of_files_with_different_headers(spark, tmp_path):
+    """Numbers, near numbers, a repeated name, a wrong field count and header-only files (made up for the test)."""
+    (tmp_path / "a.csv").write_text('"age";note;pdays\r\n30;"4.5";\r\n-7;1e3;\r\n1;2\r\n')
+    (tmp_path / "b.csv").write_text("note;size;size\n;99999999999;x\n 5;1;y\n 5;2;\n")
+    (tmp_path / "c.csv").write_text("balance;note;job\n")
+    lines = read_export_folder(spark, str(tmp_path))
+    types = column_types(lines)
+    assert {r[0]: tuple(r)[1:] for r in types.collect()} == {
+        "age": (1, 2, 0, 2, 0, 0, "int", None), "pdays": (1, 2, 2, 0, 0, 0, "int", None),
+        "note": (3, 0, 1, 0, 2, 2, "string", " 5"), "size": (1, 2, 1, 2, 1, 2, "string", "x"),
+        "balance": (1, 2, 0, 0, 0, 0, "int", None), "job": (1, 2, 0, 0, 0, 0, "string", None)}
+    rows = typed_rows(lines, types)
+    assert dict(rows.dtypes) | {"file_name": "", "line_no": ""} == {
+        "file_name": "", "line_no": "", "age": "int", "balance": "int", "job": "string", "note": "string", "pdays": "int", "size": "string"}
+    assert sorted((r.file_name, r.line_no, r.age, r.note, r["size"]) for r in rows.where("note IS NOT NULL").collect()) == [
+        ("a.csv", 2, 30, "4.5", None), ("a.csv", 3, -7, "1e3", None), ("b.csv", 3, None, " 5", "1"), ("b.csv", 4, None, " 5", "2")]
+
+
+def test_files_without_data_give_typed_columns(spark, tmp_path):
+    (tmp_path / "files").mkdir()
+    (tmp_path / "files" / "a.csv").write_text(HEADER + "\n")
+    lines = read_export_folder(spark, str(tmp_path / "files"))
+    assert dict(typed_rows(lines, column_types(lines)).dtypes)["age"] == "int"
+    df = answers.read_semicolon_csv(spark, str(tmp_path / "files"))
+    assert df.count() == 0 and [dict(df.dtypes)[c] for c in ("age", "balance", "campaign", "y")] == ["int", "int", "int", "string"]
+    assert column_types(lines.limit(0)).collect() == []
+
+
+def test_round_trip_of_a_table_without_rows(spark, data_root, tmp_path):
+    read_contacts(spark, str(data_root / "sf0.001")).limit(0).write.parquet(str(tmp_path / "contacts.parquet"))
+    df = answers.csv_round_trip(spark, str(tmp_path))
+    assert df.collect() == [] and dict(df.dtypes)["age"] == "int"

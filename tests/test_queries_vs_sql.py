@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import pytest
 
-from campaignscope.plans import answers, campaigns, clients, quality, reports, responses, segments, statistics
+from campaignscope.plans import answers, campaigns, clients, ingest, quality, reports, responses, segments, statistics
 from helpers import assert_same, duckdb_rows, spark_rows
 
 CASES = [
@@ -58,11 +58,16 @@ for mod, fn_name, sql_name in [
     (responses, "restated_monthly_rates", "RESTATED_MONTHLY_RATES_SQL"),
     (responses, "earlier_outcome_verdicts", "EARLIER_OUTCOME_VERDICTS_SQL"),
     (responses, "next_campaign_targets", "NEXT_CAMPAIGN_TARGETS_SQL"),
+    (ingest, "csv_column_types", "CSV_COLUMN_TYPES_SQL"),
     (answers, "outcome_summary", "OUTCOME_SUMMARY_SQL"),
     (answers, "age_summary", "AGE_SUMMARY_SQL"),
     (answers, "balance_summary", "BALANCE_SUMMARY_SQL"),
     (answers, "rate_by_age", "RATE_BY_AGE_SQL"),
     (answers, "rate_by_marital", "RATE_BY_MARITAL_SQL"),
+    (answers, "age_matters", "AGE_MATTERS_SQL"),
+    (answers, "marital_matters", "MARITAL_MATTERS_SQL"),
+    (answers, "age_marital_matters", "AGE_MARITAL_MATTERS_SQL"),
+    (answers, "best_first_contact_band", "BEST_FIRST_CONTACT_BAND_SQL"),
     (answers, "marital_filter", "MARITAL_FILTER_SQL"),
     (answers, "subscriber_ages_by_sql", "SUBSCRIBER_AGES_BY_SQL_SQL"),
     (answers, "csv_round_trip", "CSV_ROUND_TRIP_SQL"),
