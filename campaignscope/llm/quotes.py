@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from campaignscope.llm.storage import Workspace
 
-QUOTE_MARKS = r"^(?:\x20?>)+"
+QUOTE_MARKS = r"^(?:\x20?>)++"      # possessive, or a long row of marks would overflow the stack
 PARTS = 1024                   # ranges of message ids, so that a line everybody uses is not one task's work
 
 
@@ -63,7 +63,7 @@ def link_replies(messages: DataFrame) -> DataFrame:
     message, the nearest older one or null), conversation_id (its first message) and depth (replies before it, 0 for the
     first message). Ordering a conversation by depth, then message_id, gives it in reply order.
     Null texts stay null. Messages with a null id are conversations of their own with a null
-    conversation_id. Rows that share an id are one message.
+    conversation_id. Rows that share an id are one message. Input columns named like the results are replaced.
     """
     work = Workspace(messages.sparkSession, "quotes")
     lines = work.keep(quoted_lines(messages.where("message_id IS NOT NULL")))
@@ -85,8 +85,9 @@ def link_replies(messages: DataFrame) -> DataFrame:
         ))
         ended, going = ended.union(moved.where("ended")), moved.where("NOT ended")
     found = replies.join(ended.select("message_id", "reached", "depth"), "message_id")
-    kept = [c for c in messages.columns if c not in ("reply_to", "conversation_id", "depth", "text")]
-    return messages.select(*kept, "text").join(found, "message_id", "left").select(
-        *kept, without_quotes(F.col("text")).alias("text"), "reply_to",
-        F.coalesce("reached", "message_id").alias("conversation_id"), F.coalesce("depth", F.lit(0)).alias("depth"),
+    kept = [F.col(f"message.`{c}`") for c in messages.columns if c not in ("reply_to", "conversation_id", "depth", "text")]
+    joined = messages.alias("message").join(found.alias("found"), F.col("message.message_id") == F.col("found.message_id"), "left")
+    return joined.select(
+        *kept, without_quotes(F.col("message.text")).alias("text"), "found.reply_to",
+        F.coalesce("found.reached", "message.message_id").alias("conversation_id"), F.coalesce("found.depth", F.lit(0)).alias("depth"),
     )

@@ -39,3 +39,13 @@ def test_a_missing_message_is_bridged_by_deeper_quotes(spark):
              (6, ">>>> Where is the key?\n>>> Under the mat.\n>> Found it.\n> Which mat?\nThe red one.")]
     rows = link_replies(spark.createDataFrame([(i, "user", t) for i, t in mails], "message_id long, role string, text string")).collect()
     assert {r.message_id: (r.reply_to, r.conversation_id, r.depth) for r in rows} == {1: (None, 1, 0), 3: (1, 1, 1), 4: (None, 4, 0), 6: (3, 1, 2)}
+
+
+def test_very_many_marks_and_clashing_columns(spark):
+    # Made-up mails; one has a line of 100,000 quote marks.
+    rows = [(1, "Where is it?", 7), (2, ">" * 100_000 + "\n> Where is it?\nThere.", 8), (3, "> >" * 30_000 + " There.", 9)]
+    messages = spark.createDataFrame(rows, "message_id long, text string, reached int").selectExpr("*", "10 AS depth", "11 AS found")
+    found = link_replies(messages)
+    assert found.columns == ["message_id", "reached", "found", "text", "reply_to", "conversation_id", "depth"]
+    assert sorted(tuple(r) for r in found.collect()) == [
+        (1, 7, 11, "Where is it?", None, 1, 0), (2, 8, 11, "There.", 1, 1, 1), (3, 9, 11, "", 2, 1, 2)]
