@@ -30,6 +30,7 @@ SAMPLES = 4                    # word triples of a document by which near copies
 GENERALISED = 0.5              # share of a term's documents that hold the value, from which it is replaced
 REMOVED = 0.9                  # and from which it is left out
 
+BLOCK = 128                    # spans gathered at once
 SPAN = "struct<start:long,end:long,value:string>"
 
 
@@ -52,23 +53,43 @@ def _checks(value: Column) -> dict[str, Column]:
     }
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, though ``use`` may need it many times."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def _blocks(items: Column) -> Column:
+    """An array cut into arrays of ``BLOCK`` items; an empty one gives one empty block."""
+    number = lambda x: F.greatest(F.ceil(F.size(x) / BLOCK), F.lit(1)).cast("int")
+    return _once(items, lambda x: F.transform(F.sequence(F.lit(0), number(x) - 1), lambda k: F.slice(x, k * BLOCK + 1, F.lit(BLOCK))))
+
+
+def _folded(items: Column, first: Column, start: Callable[[Column, Column], Column], merge: Callable, finish: Callable) -> Column:
+    """Fold an array block by block: the results of all blocks, after ``first``.
+
+    A fold that gathers an array or a text copies what it has at each step. Blocks keep that short, so
+    the time grows with the number of items and not with its square. ``start`` gets the result
+    before a block and the block.
+    """
+    one_more = lambda done, block: F.concat(done, F.array(F.aggregate(block, start(F.element_at(done, -1), block), merge, finish)))
+    return F.aggregate(_blocks(items), F.array(first), one_more)
+
+
 def _matches(text: Column, pattern: Column) -> Column:
     """All matches of a pattern with the code points they cover."""
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     # The text between matches gives their places.
     parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("value"))
-    start = lambda done, x: done["at"] + F.length(x["gap"])
-    located = F.aggregate(
-        parts, F.struct(F.lit(0).cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans")),
-        lambda done, x: F.struct(
-            (start(done, x) + F.length(x["value"])).cast("long").alias("at"),
-            F.concat(done["spans"], F.array(F.struct(
-                start(done, x).cast("long").alias("start"), (start(done, x) + F.length(x["value"])).cast("long").alias("end"), x["value"].alias("value")
-            ))).cast(f"array<{SPAN}>").alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
-    return F.when(F.regexp_like(text, pattern), located).otherwise(F.array().cast(f"array<{SPAN}>"))
+    begin = lambda at: F.struct(at.cast("long").alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
+
+    def add(done: Column, x: Column) -> Column:
+        start = done["at"] + F.length(x["gap"])
+        end = (start + F.length(x["value"])).cast("long")
+        span = F.struct(start.cast("long").alias("start"), end.alias("end"), x["value"].alias("value"))
+        return F.struct(end.alias("at"), F.concat(done["spans"], F.array(span)).cast(f"array<{SPAN}>").alias("spans"))
+
+    located = _folded(parts, begin(F.lit(0)), lambda before, _: begin(before["at"]), add, lambda done: done)
+    return F.when(F.regexp_like(text, pattern), F.flatten(F.transform(located, lambda x: x["spans"]))).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def _with_patterns(documents: DataFrame) -> DataFrame:
@@ -90,6 +111,24 @@ def _without_near_copies(documents: DataFrame) -> DataFrame:
     return samples.join(originals, "sample").groupBy("document").agg(F.min("original").alias("original"))
 
 
+def _surroundings(block: Column) -> Column:
+    """Each value of a block of spans with the text before and after it.
+
+    Finding a place takes as long as the text before it, so a block works on its own stretch of text.
+    """
+    first = F.greatest(F.element_at(block, 1)["start"] - CONTEXT, F.lit(0))
+    last = F.array_max(F.transform(block, lambda x: x["end"])) + CONTEXT
+    stretch = F.struct(first.alias("at"), F.col("text").substr((first + 1).cast("int"), (last - first).cast("int")).alias("text"))
+
+    def around(x: Column, near: Column) -> Column:
+        start, end = x["start"] - near["at"], x["end"] - near["at"]
+        before = near["text"].substr(F.greatest(start - CONTEXT + 1, F.lit(1)).cast("int"), F.least(start, F.lit(CONTEXT)).cast("int"))
+        after = near["text"].substr((end + 1).cast("int"), F.lit(CONTEXT))
+        return F.struct(F.lower(x["value"]).alias("value"), before.alias("before"), after.alias("after"))
+
+    return _once(stretch, lambda near: F.transform(block, lambda x: around(x, near)))
+
+
 def _revealing_terms(found: DataFrame, work: Workspace) -> DataFrame:
     """Terms that give away a protected value, with the share of their documents that hold it.
 
@@ -99,11 +138,9 @@ def _revealing_terms(found: DataFrame, work: Workspace) -> DataFrame:
     an address that ends a mail.
     """
     found = found.withColumn("document", F.coalesce("doc_id", F.xxhash64("text")))
-    holding = work.keep(found.select("document", "text", F.concat(*PATTERNS).alias("spans")).where(F.size("spans") > 0))
-    before = F.substring("text", F.greatest(F.col("x.start") - CONTEXT + 1, F.lit(1)), F.least(F.col("x.start"), F.lit(CONTEXT)))
-    near = holding.select("document", "text", F.explode("spans").alias("x")).select(
-        "document", F.lower("x.value").alias("value"), before.alias("before"), F.substring("text", F.col("x.end") + 1, F.lit(CONTEXT)).alias("after")
-    ).withColumn("context", F.concat_ws(" ", "before", "after"))
+    holding = work.keep(found.select("document", "text", F.array_sort(F.concat(*PATTERNS)).alias("spans")).where(F.size("spans") > 0)
+                        .withColumn("row", F.monotonically_increasing_id()))
+    near = holding.select("document", F.inline(F.flatten(F.transform(_blocks(F.col("spans")), _surroundings)))).withColumn("context", F.concat_ws(" ", "before", "after"))
     # The first and last term of a context may be cut off, so they aren't used.
     terms = F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(rf"(?<=[^\p{{L}}\p{{N}}]){TERM}(?=[^\p{{L}}\p{{N}}])"), F.lit(0)))
     originals = _without_near_copies(holding.select("document", "text"))
@@ -113,14 +150,13 @@ def _revealing_terms(found: DataFrame, work: Workspace) -> DataFrame:
     all_terms = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))
     spread = found.select(F.explode(all_terms).alias("term")).groupBy("term").count()
     values = F.array_distinct(F.transform("spans", lambda x: F.lower(x["value"])))
-    holders = holding.select(values.alias("values"), all_terms.alias("terms")).select("terms", F.explode("values").alias("value"))
+    holders = holding.select("row", F.explode(values).alias("value"))
     # A term in more documents than this can't reach the share, so it needs no count of its own.
     most = holders.groupBy("value").agg((F.count("*") / GENERALISED).alias("most"))
     candidates = work.keep(beside.join(spread, "term").join(most, "value").where("count <= most").select("value", "term", "count"))
-    wanted = work.keep(candidates.groupBy("value").agg(F.collect_set("term").alias("wanted")))
-    together = holders.join(wanted, "value").select("value", F.explode(F.array_intersect("terms", "wanted")).alias("term")).groupBy("value", "term").agg(
-        F.count("*").alias("together")
-    )
+    wanted = holders.join(candidates.select("value", "term"), "value")
+    held = holding.select("row", F.explode(all_terms).alias("term")).join(candidates.select("term").distinct(), "term")
+    together = wanted.join(held, ["row", "term"]).groupBy("value", "term").agg(F.count("*").alias("together"))
     return candidates.join(together, ["value", "term"]).groupBy("term").agg(F.max(F.col("together") / F.col("count")).alias("disclosure")).where(
         F.col("disclosure") >= GENERALISED
     )
@@ -133,9 +169,10 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     term holds terms of two or more letters or digits that disclose a protected value: at least
     half of the documents with the term hold the value too, anywhere in their text, and three or
     more show both side by side in different contexts. Spans count code points; the end is exclusive. All input columns and rows are kept.
-    A null text has no spans.
+    A null text has no spans. Input columns named like the results are replaced.
     """
     work = Workspace(documents.sparkSession, "personal-data")
+    documents = documents.drop(*PATTERNS, "term", "removed_terms", "pattern")
     found = _with_patterns(documents)
     terms = work.keep(_revealing_terms(found.select("doc_id", "text", *PATTERNS), work))
     none = F.array().cast(f"array<{SPAN}>")
@@ -169,22 +206,34 @@ def remove_personal_data(documents: DataFrame) -> DataFrame:
     """Replace personal data in column text by its kind, such as [EMAIL]; other columns stay.
 
     Terms that almost always go with a protected value are left out; other revealing terms are
-    replaced by [TERM]. Where spans overlap, all they cover goes and the first names the kind.
+    replaced by [TERM]. Where spans overlap, all they cover goes and the first names the kind. Null
+    texts stay null. Other columns may have any name.
     """
-    found = find_personal_data(documents)
+    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    found = find_personal_data(documents.select("doc_id", "text", F.struct(F.lit(0), *others).alias("others")))
     labelled = F.array_sort(F.concat(*(F.transform(kind, _labelled(kind)) for kind in (*PATTERNS, "term"))))
     text = F.col("text")
-    between = lambda a, b: text.substr((a + 1).cast("int"), (b - a).cast("int"))
-    clean = F.aggregate(
-        labelled, F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
-        lambda done, x: F.struct(
-            F.when(x["start"] >= done["at"], F.concat(done["text"], between(done["at"], x["start"]), x["label"])).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], x["end"]).alias("at"),
-        ),
-        lambda done: F.concat(done["text"], text.substr((done["at"] + 1).cast("int"), F.length(text))),
-    )
+    cut = lambda x, a, b: x.substr((a + 1).cast("int"), (b - a).cast("int"))
+    state = lambda clean, at, base, near: F.struct(clean.alias("clean"), at.alias("at"), base.alias("base"), near.alias("near"))
+
+    def start(before: Column, block: Column) -> Column:
+        """A block works on the stretch of text that its spans cover, since finding a place takes as long as the text before it."""
+        reach = F.greatest(before["at"], F.coalesce(F.array_max(F.transform(block, lambda x: x["end"])), F.lit(0).cast("long")))
+        return state(F.lit(""), before["at"], before["at"], cut(text, before["at"], reach))
+
+    def replace(done: Column, x: Column) -> Column:
+        between = cut(done["near"], done["at"] - done["base"], x["start"] - done["base"])
+        clean = F.when(x["start"] >= done["at"], F.concat(done["clean"], between, x["label"])).otherwise(done["clean"])
+        return state(clean, F.greatest(done["at"], x["end"]), done["base"], done["near"])
+
+    piece = lambda clean, at: F.struct(clean.alias("clean"), at.alias("at"))
+    pieces = _folded(labelled, piece(F.lit(""), F.lit(0).cast("long")), start, replace, lambda done: piece(done["clean"], done["at"]))
+    rest = text.substr((F.element_at("pieces", -1)["at"] + 1).cast("int"), F.length(text))
+    clean = F.concat(F.array_join(F.transform("pieces", lambda x: x["clean"]), ""), rest)
     some = sum((F.size(kind) for kind in (*PATTERNS, "term")), F.lit(0)) > 0
-    return found.withColumn("text", F.when(some, clean).otherwise(text)).select(*documents.columns)
+    replaced = found.select("doc_id", "text", "others", F.when(some, pieces).alias("pieces")).withColumn(
+        "text", F.when(F.col("pieces").isNotNull(), clean).otherwise(text))
+    return replaced.select(*(F.col(f"others.`{c}`") if c in others else F.col(c) for c in documents.columns))
 
 
 def _listed(*kinds: str) -> Column:

@@ -82,5 +82,18 @@ def test_a_short_name_far_from_its_address(spark):
     assert found[200] == ["Kim", "李明"] and not found[100]
 
 
+def test_very_many_addresses_and_clashing_columns(spark):
+    text = "".join(f"user{i}@mail.example, " for i in range(50_000))
+    columns = "*", "1 AS email", "2 AS term", "3 AS others", "4 AS pieces", "5 AS removed_terms"
+    documents = make_documents(spark, [(1, text), (2, text[:700]), (3, None)]).selectExpr(*columns)
+    spans = {r.doc_id: [(x.start, x.end) for x in r.email] for r in find_personal_data(documents).select("doc_id", "email").collect()}
+    assert spans[1] == [m.span() for m in re.finditer(PLAIN["email"], text)] and spans[3] == []
+    clean = remove_personal_data(documents)
+    assert clean.columns == documents.columns
+    rows = {r.doc_id: tuple(r)[1:2] + tuple(r)[-5:] for r in clean.collect()}
+    assert rows[1] == ("[EMAIL], " * 50_000, 1, 2, 3, 4, 5)
+    assert rows[2][0] == re.sub(PLAIN["email"], "[EMAIL]", text[:700]) and rows[3][0] is None
+
+
 def test_nothing(spark):
     assert find_personal_data(make_documents(spark, [])).collect() == []
