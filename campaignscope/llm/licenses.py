@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from campaignscope.llm.license_templates import TEMPLATES, Template
 from campaignscope.llm.storage import read_documents
 from campaignscope.llm.words import Texts, slices
 
@@ -16,24 +19,10 @@ SHINGLE = 3                    # words of a fingerprint
 WINNOW = 2                     # of so many neighbouring fingerprints, the smallest is indexed
 BAND = 12                      # words that a notice may shift against its template
 LEAST_COVERAGE = 0.8
+NAME = 8                       # words after a match in which the name of its license may end
 
-# Notices that license texts ask to be put on a work, by SPDX identifier.
-TEMPLATES = (
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"
-            " (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge,"
-            " publish, distribute, sublicense, and/or sell copies of the Software"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an"
-                   " \"AS IS\" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as"
-                " published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-                     " following conditions are met:"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-)
+_PLAIN = np.arange(256, dtype=np.uint8)
+_PLAIN[[c for c in range(128) if not chr(c).isalnum()]] = 0x20
 
 SCHEMA = "doc_id long, license string, template int, coverage double, start long, end long, text string"
 
@@ -70,69 +59,110 @@ def align(template: np.ndarray, words: np.ndarray, shift: int) -> tuple[int, int
 class TemplateIndex:
     """Winnowed fingerprints of all templates, with where they stand."""
 
-    def __init__(self, templates: tuple[tuple[str, str], ...]):
-        self.names = [name for name, _ in templates]
-        column = pa.array([text for _, text in templates])
-        (_, texts), = slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]))
+    def __init__(self, templates: tuple[Template, ...]):
+        self.templates = templates
+        (_, texts), = slices(iter([pa.RecordBatch.from_arrays([pa.array([t.text for t in templates])], ["text"])]))
+        texts = _plain(texts)
         hashes = texts.word_hashes(lower=True)
         self.words = np.split(hashes, texts.first[1:-1])
         self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for number, words in enumerate(self.words):
-            at, found = _shingles(words)
-            for k in winnow(found):
-                self.places[int(found[k])].append((number, int(at[k])))
+        at, found = texts.windows(hashes, SHINGLE)
+        for number in range(len(templates)):
+            own = np.flatnonzero(texts.row[at] == number)
+            for k in own[winnow(found[own])]:
+                self.places[int(found[k])].append((number, int(at[k] - texts.first[number])))
         self.known = np.array(sorted(self.places), np.uint64)
 
 
-def _shingles(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    one = Texts(np.full(2 * len(words), 0x61, np.uint8), np.array([0, 2 * len(words)]))
-    one.row = np.zeros(len(words), int)
-    return one.windows(words, SHINGLE)
+def _plain(texts: Texts) -> Texts:
+    """The same texts with words of letters and digits only, so that punctuation and comment marks don't matter."""
+    return Texts(_PLAIN[texts.data], texts.bounds)
+
+
+class Match(NamedTuple):
+    """Words ``first`` to ``last`` of a slice that match a template."""
+
+    row: int
+    first: int
+    last: int
+    template: int
+    license: str
+    matched: int
+    missing: int
+
+
+def _best(matches: list[Match]) -> list[Match]:
+    """Of matches that overlap, the one with most words matched, less those missing."""
+    kept: list[Match] = []
+    for match in sorted(matches, key=lambda m: (m.missing - m.matched, m.first, m.template)):
+        place = bisect(kept, match.first, key=lambda m: m.first)
+        if (not place or kept[place - 1].last < match.first) and (place == len(kept) or match.last < kept[place].first):
+            kept.insert(place, match)
+    return kept
+
+
+def _matches(index: TemplateIndex, texts: Texts, data: np.ndarray, least: float) -> Iterator[Match]:
+    """All matches of templates in a slice of plain texts, whose original bytes are ``data``."""
+    words = texts.word_hashes(lower=True)
+    at, hashes = texts.windows(words, SHINGLE)
+    hits = np.flatnonzero(np.isin(hashes, index.known))
+    done: dict[tuple[int, int], int] = {}      # where the last match of a template in a text ends
+    for place, value in zip(at[hits], hashes[hits]):
+        row = int(texts.row[place])
+        for number, offset in index.places[int(value)]:
+            begin = max(int(texts.first[row]), done.get((row, number), -1) + 1)
+            if place < begin:
+                continue
+            template = index.words[number]
+            base = max(begin, place - offset - BAND)
+            near = words[base:min(texts.first[row + 1], place - offset + len(template) + BAND)]
+            if np.isin(template, near).sum() < least * len(template):
+                continue
+            matched, a, b = align(template, near, int(place - offset - base))
+            if matched < least * len(template):
+                continue
+            first, last = int(base + a), int(base + b)
+            start, end = texts.starts[first], texts.ends[last]
+            until = texts.ends[min(last + NAME, texts.first[row + 1] - 1)]
+            wording = data[start:until].tobytes().decode("latin-1")  # one character per byte
+            named = index.templates[number].name(wording, int(end - start))
+            if named:
+                last = max(last, int(np.searchsorted(texts.starts, start + named[1])) - 1)
+                done[row, number] = last
+                yield Match(row, first, last, number, named[0], matched, len(template) - matched)
 
 
 def _scan(index: TemplateIndex, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in slices(batches):
-            words, rows = texts.word_hashes(lower=True), []
-            at, hashes = texts.windows(words, SHINGLE)
-            hits = np.flatnonzero(np.isin(hashes, index.known))
-            done: dict[tuple[int, int], int] = {}      # where the last match of a template in a text ends
-            for place, value in zip(at[hits], hashes[hits]):
-                row = int(texts.row[place])
-                first, last = texts.first[row], texts.first[row + 1]
-                for number, offset in index.places[int(value)]:
-                    if place <= done.get((row, number), -1):
-                        continue
-                    begin = max(first, done.get((row, number), -1) + 1)
-                    template = index.words[number]
-                    near = words[max(begin, place - offset - BAND):min(last, place - offset + len(template) + BAND)]
-                    base = max(begin, place - offset - BAND)
-                    matched, a, b = align(template, near, int(place - offset - base))
-                    if matched >= least * len(template):
-                        done[row, number] = int(base + b)
-                        rows.append((row, number, matched / len(template), int(texts.starts[base + a]), int(texts.ends[base + b])))
-            data, bounds = texts.data, texts.bounds
+            plain, data = _plain(texts), texts.data
+            found = _best(list(_matches(index, plain, data, least)))
+            spans = [(int(plain.starts[m.first]), int(plain.ends[m.last])) for m in found]
             characters = lambda a, b: int(np.count_nonzero((data[a:b] & 0xC0) != 0x80))
-            starts = [characters(bounds[r], a) for r, _, _, a, _ in rows]
+            starts = [characters(texts.bounds[m.row], a) for m, (a, _) in zip(found, spans)]
             yield pa.RecordBatch.from_arrays([
-                batch.column("doc_id").take(pa.array([r[0] for r in rows], pa.int64())), pa.array([index.names[r[1]] for r in rows], pa.string()),
-                pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.float64()), pa.array(starts, pa.int64()),
-                pa.array([s + characters(a, b) for s, (_, _, _, a, b) in zip(starts, rows)], pa.int64()),
-                pa.array([data[a:b].tobytes().decode("utf-8", "replace") for _, _, _, a, b in rows], pa.string()),
+                batch.column("doc_id").take(pa.array([m.row for m in found], pa.int64())), pa.array([m.license for m in found], pa.string()),
+                pa.array([m.template for m in found], pa.int32()), pa.array([m.matched / (m.matched + m.missing) for m in found], pa.float64()),
+                pa.array(starts, pa.int64()), pa.array([s + characters(a, b) for s, (a, b) in zip(starts, spans)], pa.int64()),
+                pa.array([data[a:b].tobytes().decode("utf-8", "replace") for a, b in spans], pa.string()),
             ], ["doc_id", "license", "template", "coverage", "start", "end", "text"])
 
     return run
 
 
-def find_licenses(documents: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
-    """Find license notices in whole texts, also where some words are changed, added or missing.
+def find_licenses(documents: DataFrame, templates: tuple[Template, ...] = TEMPLATES, least_coverage: float = LEAST_COVERAGE) -> DataFrame:
+    """Find license notices and texts in whole documents, also where some words are changed, added or missing.
 
-    Every task holds the index of all ``templates`` (pairs of name and text), so their total size
-    must fit its memory; documents are not shuffled. A fingerprint shared with a template makes a
-    candidate, which is aligned word by word. Reported are matches with at least
-    ``least_coverage`` of the template's words: doc_id, license, template (its number), coverage,
-    start and end in code points, and the text. Texts without a notice, null and empty texts give
-    no rows; repeated rows are each reported.
+    Every task holds the index of all ``templates``, so their total size must fit its memory;
+    documents are not shuffled. A fingerprint shared with a template makes a candidate, which is
+    aligned word by word; case, punctuation and comment marks don't matter. A match has at least
+    ``least_coverage`` of the template's words and names the license and its version as the
+    template's pattern asks. Where matches overlap, the best one counts. The name is an SPDX
+    identifier, or BSD where only the opening that several licenses share is there.
+
+    Returns doc_id, license, template (its number), coverage, start and end in code points, and
+    the text. Texts without a notice, null and empty texts give no rows; repeated rows are each
+    reported.
     """
     return documents.select("doc_id", "text").mapInArrow(_scan(TemplateIndex(templates), least_coverage), SCHEMA)
 

@@ -6,7 +6,10 @@ import numpy as np
 import pytest
 
 from campaignscope.llm import neighbours
-from campaignscope.llm.licenses import TEMPLATES, find_licenses
+from campaignscope.llm.license_templates import (
+    BSD_DISCLAIMER, BSD_OPENING, BSD_THIRD, BSD_TWO, GNU_NOTICE, ISC_CONDITION, ISC_GRANT, ISC_REST, MIT_GRANT, MIT_REST,
+)
+from campaignscope.llm.licenses import find_licenses
 from campaignscope.llm.neighbours import least_recall, link_vectors
 from llm_helpers import make_documents
 
@@ -58,12 +61,51 @@ def test_recall_counts_small_groups_on_their_own():
 
 
 def test_licenses(spark, odd_texts):
-    notice = TEMPLATES[1][1]
-    changed = notice.replace("free of charge", "at no charge").replace("merge,", "")
-    rows = [(1, f"é some text\n{TEMPLATES[0][1]}\nmore"), (2, f"x {changed} y {TEMPLATES[4][1].upper()}"), (3, "Released under the"), (4, f"{TEMPLATES[7][1]} a {TEMPLATES[7][1]}")]
+    changed = MIT_GRANT.replace("free of charge", "at no charge").replace("merge,", "")
+    rows = [
+        (1, "é some text\nReleased under the MIT License.\nmore"), (2, f"x {changed} y {GNU_NOTICE.replace('either version', 'either version 3').upper()}"),
+        (3, "Released under the"), (4, "Licensed under CC BY-NC 4.0. a Licensed under CC BY-NC 4.0."),
+    ]
     found = find_licenses(make_documents(spark, rows + [(i, t) for i, t in odd_texts if i is None or i > 20])).collect()
     assert sorted((r.doc_id, r.license) for r in found) == [(1, "MIT"), (2, "GPL-3.0"), (2, "MIT"), (4, "CC-BY-NC-4.0"), (4, "CC-BY-NC-4.0")]
     texts = dict(rows)
     assert all(texts[r.doc_id][r.start:r.end] == r.text for r in found)
     assert {r.text for r in found if r.doc_id == 2 and r.license == "MIT"} == {changed}
     assert all(r.coverage == 1 for r in found if r.doc_id != 2)
+
+
+NOTICES = [
+    ("GPL-2.0", GNU_NOTICE.replace("either version", "either version 2")),
+    ("GPL-2.0", "it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991\n\nCopyright (C) 1989, 1991 Free Software Foundation, Inc."),
+    ("LGPL-3.0", GNU_NOTICE.replace("GNU General", "GNU Lesser General").replace("either version", "either version 3")),
+    ("LGPL-2.1", GNU_NOTICE.replace("program", "library").replace("GNU General", "GNU Lesser General").replace("either version", "either version 2.1")),
+    ("AGPL-3.0", GNU_NOTICE.replace("GNU General", "GNU Affero General").replace("either version", "either version 3")),
+    ("Apache-1.1", "Licensed under the Apache License, Version 1.1."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("CC-BY-3.0", "This work is licensed under a Creative Commons Attribution 3.0 International License."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+                " * file, You can obtain one at http://mozilla.org/MPL/2.0/."),
+    ("ISC", ISC_GRANT + ISC_CONDITION + ISC_REST), ("ISC", ISC_GRANT + ISC_CONDITION), ("0BSD", ISC_GRANT + "." + ISC_REST),
+    ("MIT", MIT_GRANT + MIT_REST), ("BSD", BSD_OPENING),
+    ("BSD-2-Clause", BSD_OPENING + BSD_TWO + BSD_DISCLAIMER), ("BSD-3-Clause", BSD_OPENING + BSD_TWO + BSD_THIRD + BSD_DISCLAIMER),
+    ("GPL-2.0-or-later", "// SPDX-License-Identifier: GPL-2.0-or-later"),
+]
+
+
+def test_licenses_and_their_versions_are_told_apart(spark):
+    """Each notice gives one match with its own name, in a comment and in running text, and other licenses' names give none."""
+    commented = lambda text: "\n".join(f"# {line}" for line in text.split("\n"))
+    rows = [(i, f"some words before {form(text)}\n\nand some words after") for i, (_, text) in enumerate(NOTICES) for form in (str, commented)]
+    rows.append((99, "Released under the FOO License. Licensed under the Apache License. Distributed under the license of the museum."))
+    found = find_licenses(make_documents(spark, rows)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(NOTICES) for _ in range(2)]
+
+
+def test_long_text_of_many_notices(spark):
+    text = "Licensed under the Apache License, Version 2.0.\n" * 5000 + "permission is hereby granted free " * 20000
+    assert find_licenses(make_documents(spark, [(1, text)])).groupBy("license").count().collect() == [("Apache-2.0", 5000)]
