@@ -16,14 +16,14 @@ from campaignscope.llm.grouping import group_for_join
 from campaignscope.llm.storage import Workspace
 from campaignscope.sources.tables import read_table
 
-NEIGHBOURS = 8                 # length of a list of linked or of unlinked neighbours
+NEIGHBOURS = 8                 # first length of a list of linked or of unlinked neighbours
 TABLES = 6                     # random groupings that start or restart the graph
 BLOCK = 256                    # vectors compared with each other at the start
 COMPARED = 1024                # and when whole components are compared
 SETTLED = 0.02                 # share of new list entries at which refinement ends
 AUDITED = 1024                 # vectors whose links are also found by brute force
 LEAST_RECALL = 0.97
-ROUNDS = 16                    # groupings are restarted so often before the job fails
+ROUNDS = 6                     # groupings are restarted so often before all vectors are compared
 
 _log = logging.getLogger(__name__)
 
@@ -62,10 +62,10 @@ def _connecting(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.array(ends, int), np.array(others, int)
 
 
-def _compare(ids: np.ndarray, cosines: np.ndarray, threshold: float, worst: np.ndarray | None = None) -> dict[str, np.ndarray]:
+def _compare(ids: np.ndarray, cosines: np.ndarray, threshold: float, length: int, worst: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """For each vector its nearest linked and unlinked ones, leaving out what its lists already beat, and links that connect all linked ones."""
     np.fill_diagonal(cosines, -2)
-    linked, k = cosines >= threshold, min(NEIGHBOURS, len(ids) - 1)
+    linked, k = cosines >= threshold, min(length, len(ids) - 1)
     rows, nears = [np.zeros(0, int)], [np.zeros(0, int)]
     for side, chosen in enumerate((~linked, linked)):
         if k > 0 and (side == 0 or linked.any()):
@@ -84,11 +84,11 @@ def _compare(ids: np.ndarray, cosines: np.ndarray, threshold: float, worst: np.n
 GRAPH = "node long, other long, cosine double, connects boolean"
 
 
-def _start(threshold: float) -> Callable:
-    return lambda block: pa.table(_compare(np.asarray(block["node"]), _cosines(block["vector"]), threshold))
+def _start(threshold: float, length: int) -> Callable:
+    return lambda block: pa.table(_compare(np.asarray(block["node"]), _cosines(block["vector"]), threshold, length))
 
 
-def _refine(threshold: float) -> Callable:
+def _refine(threshold: float, length: int) -> Callable:
     """Compare the neighbours of each of a block's centres with each other."""
 
     def run(block: pa.Table) -> pa.Table:
@@ -96,21 +96,21 @@ def _refine(threshold: float) -> Callable:
         centres, ids = np.asarray(block["centre"]), np.asarray(block["node"])
         worst = np.stack([np.asarray(block["worst"]), np.asarray(block["worst_linked"])], axis=1)
         bounds = np.concatenate([[0], np.flatnonzero(np.diff(centres)) + 1, [len(centres)]])
-        found = [_compare(ids[a:b], _cosines(block["vector"].slice(a, b - a)), threshold, worst[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
+        found = [_compare(ids[a:b], _cosines(block["vector"].slice(a, b - a)), threshold, length, worst[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
         return pa.table({k: np.concatenate([x[k] for x in found]) for k in found[0]})
 
     return run
 
 
-def _shorten(graph: DataFrame, found: DataFrame, threshold: float) -> DataFrame:
+def _shorten(graph: DataFrame, found: DataFrame, threshold: float, length: int) -> DataFrame:
     """Neighbour lists with what was found: the nearest linked and the nearest unlinked vectors of each one."""
     listed = graph.withColumn("fresh", F.lit(False)).union(found.where("NOT connects").drop("connects").withColumn("fresh", F.lit(True)))
     pairs = listed.groupBy("node", "other").agg(F.max("cosine").alias("cosine"), F.min("fresh").alias("fresh"))
     order = Window.partitionBy("node", F.col("cosine") >= threshold).orderBy(F.desc("cosine"), "other")
-    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= NEIGHBOURS).drop("place")
+    return pairs.withColumn("place", F.row_number().over(order)).where(F.col("place") <= length).drop("place")
 
 
-def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int, first_table: int, threshold: float) -> DataFrame:
+def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int, first_table: int, threshold: float, length: int) -> DataFrame:
     """Neighbours within groups that share the sides of random planes; large groups are split by a hash.
 
     Planes pass through the middle of the sample, so that vectors with a common direction are parted too.
@@ -136,22 +136,46 @@ def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int
     grouped = vectors.mapInArrow(sides, "key long, node long, vector array<double>")
     parts = grouped.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
     part = F.pmod(F.xxhash64("node", "key", F.lit(first_table)), "parts")
-    return grouped.join(parts, "key").groupBy("key", part.alias("part")).applyInArrow(_start(threshold), GRAPH)
+    return grouped.join(parts, "key").groupBy("key", part.alias("part")).applyInArrow(_start(threshold, length), GRAPH)
 
 
-def _refined(graph: DataFrame, vectors: DataFrame, n: int, threshold: float) -> DataFrame:
+def _refined(graph: DataFrame, vectors: DataFrame, n: int, threshold: float, length: int) -> DataFrame:
     """One step of descent: neighbours of a common neighbour are compared, where any of them is new."""
     linked = F.col("cosine") >= threshold
-    last = lambda side: F.when(F.count_if(side) < NEIGHBOURS, -1.0).otherwise(F.min(F.when(side, F.col("cosine"))))
+    last = lambda side: F.when(F.count_if(side) < length, -1.0).otherwise(F.min(F.when(side, F.col("cosine"))))
     worst = graph.groupBy("node").agg(last(~linked).alias("worst"), last(linked).alias("worst_linked"))
     order = Window.partitionBy("centre").orderBy(F.xxhash64("centre", "node"))
     back = graph.select(F.col("other").alias("centre"), "node").withColumn("place", F.row_number().over(order)).where(
-        F.col("place") <= NEIGHBOURS
+        F.col("place") <= length
     ).drop("place")
     members = graph.select(F.col("node").alias("centre"), F.col("other").alias("node")).union(back).distinct()
     changed = graph.where("fresh").select(F.explode(F.array("node", "other")).alias("centre")).distinct()
     met = members.join(changed, "centre", "left_semi").join(vectors.join(worst, "node"), "node")
-    return met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(1 + n // BLOCK))).applyInArrow(_refine(threshold), GRAPH)
+    return met.groupBy(F.pmod(F.xxhash64("centre"), F.lit(1 + n // BLOCK))).applyInArrow(_refine(threshold, length), GRAPH)
+
+
+def _saturated(graph: DataFrame, threshold: float, length: int) -> bool:
+    """Whether some vector's list is full of linked neighbours, so that it may have more."""
+    return not graph.where(F.col("cosine") >= threshold).groupBy("node").count().where(F.col("count") >= length).isEmpty()
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Members of a group once for every block of theirs, so that each two of its ``parts`` blocks meet in one pair (low, high)."""
+    members = members.withColumn("part", F.pmod(F.xxhash64("node"), "parts")).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    return members.withColumn("low", F.least("part", "with")).withColumn("high", F.greatest("part", "with"))
+
+
+def _all_links(vectors: DataFrame, n: int, threshold: float) -> DataFrame:
+    """Links that connect all linked vectors, from a comparison of every two blocks."""
+
+    def connect(block: pa.Table) -> pa.Table:
+        cosines = _cosines(block["vector"])
+        np.fill_diagonal(cosines, -2)
+        ids, (a, b) = np.asarray(block["node"]), _connecting(cosines >= threshold)
+        return pa.table({"node": ids[a], "other": ids[b]})
+
+    blocks = F.lit(-(-n // (COMPARED // 2))).cast("long")
+    return _meetings(vectors.withColumn("parts", blocks)).groupBy("low", "high").applyInArrow(connect, "node long, other long")
 
 
 def _count_links(threshold: float) -> Callable:
@@ -202,7 +226,9 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     Links of ``AUDITED`` vectors are also found by brute force against all others. Vectors with few
     links and those with many are judged apart, so that a large group doesn't hide lost pairs. While
     fewer than ``LEAST_RECALL`` of a vector's links lie within its component on average, the graph
-    is extended from new groupings; a RuntimeError tells if ``ROUNDS`` of them don't suffice.
+    is extended from new groupings, with lists of twice the length if some are full of links. If
+    ``ROUNDS`` groupings don't suffice, every two blocks of vectors are compared, which is exact
+    but takes time with the square of their number.
 
     Input columns: vec_id and embedding. Returns vec_id, n_links (other vectors linked directly),
     component_id (smallest id reachable) and kept (whether that is the vector itself), one row
@@ -220,17 +246,18 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     if n:
         plain = nodes.select("node", "vector")
         sample = plain.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
+        length = NEIGHBOURS
         graph, links_found = plain.sparkSession.createDataFrame([], "node long, other long, cosine double"), []
 
         def extended(found: DataFrame) -> DataFrame:
             found = work.keep(found)
             links_found.append(found.where("connects"))
-            return work.keep(_shorten(graph.select("node", "other", "cosine"), found, threshold))
+            return work.keep(_shorten(graph.select("node", "other", "cosine"), found, threshold, length))
 
         for round_ in range(ROUNDS):
-            graph = extended(_random_groups(plain, sample, n, dimensions, TABLES * round_, threshold))
+            graph = extended(_random_groups(plain, sample, n, dimensions, TABLES * round_, threshold, length))
             while graph.where("fresh").count() > SETTLED * graph.count():
-                graph = extended(_refined(graph, plain, n, threshold))
+                graph = extended(_refined(graph, plain, n, threshold, length))
             reached = connected_components(reduce(DataFrame.union, links_found).select("node", "other"), work)
             placed = plain.join(reached, "node", "left").withColumn("component", F.coalesce("component", "node"))
             known = {r.node: r.component for r in reached.join(F.broadcast(plain.sparkSession.createDataFrame(sample.select(["node"]))), "node").collect()}
@@ -242,12 +269,14 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             _log.info("round %d: recall %.3f of audited links", round_, recall)
             if recall >= LEAST_RECALL:
                 break
+            if _saturated(graph, threshold, length):
+                length *= 2
         else:
-            raise RuntimeError(f"only {recall:.1%} of audited links were found in {ROUNDS} rounds, {LEAST_RECALL:.0%} are needed")
+            _log.warning("only %.3f of audited links were found in %d rounds; all vectors are compared", recall, ROUNDS)
+            reached = connected_components(_all_links(plain, n, threshold), work)
         sizes = group_for_join(reached, ["component"], F.ceil(F.count("*") / (COMPARED / 2)).alias("parts"))
-        members = reached.join(sizes, "component").join(nodes.drop("same"), "node").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
-        meeting = members.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        counted = meeting.groupBy("component", F.least("part", "with").alias("low"), F.greatest("part", "with").alias("high")).applyInArrow(
+        members = reached.join(sizes, "component").join(nodes.drop("same"), "node")
+        counted = _meetings(members).groupBy("component", "low", "high").applyInArrow(
             _count_links(threshold), "node long, links long"
         ).groupBy("node").agg(F.sum("links").alias("links"))
         nodes = nodes.join(counted, "node", "left").join(reached, "node", "left")

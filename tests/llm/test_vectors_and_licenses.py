@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import numpy as np
-import pytest
 
 from campaignscope.llm import neighbours
 from campaignscope.llm.license_templates import (
@@ -47,12 +46,20 @@ def test_groups_larger_than_a_list_stay_linked(spark):
     assert {(r.component_id, r.n_links) for r in found if r.vec_id < 100} == {(0, 99)}
 
 
-def test_too_low_a_recall_is_an_error(spark, monkeypatch):
+def test_too_low_a_recall_leads_to_an_exact_comparison(spark, monkeypatch):
+    """With a wanted recall that no round reaches, lists grow and the result equals all cosines."""
     monkeypatch.setattr(neighbours, "LEAST_RECALL", 1.1)
-    monkeypatch.setattr(neighbours, "ROUNDS", 1)
-    rows = [(i, [1.0, i / 1000]) for i in range(20)]
-    with pytest.raises(RuntimeError, match="audited links"):
-        link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"))
+    monkeypatch.setattr(neighbours, "ROUNDS", 2)
+    monkeypatch.setattr(neighbours, "COMPARED", 64)
+    rng = np.random.default_rng(5)
+    vectors = np.concatenate([rng.standard_normal((200, 8)), np.ones(8) + rng.standard_normal((60, 8)) * 0.2])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    component = np.arange(len(vectors))
+    for _ in vectors:
+        component = np.where(linked, component, len(vectors)).min(axis=1)
+    rows = link_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")).collect()
+    assert {(r.vec_id, r.n_links, r.component_id) for r in rows} == {(i, linked[i].sum() - 1, component[i]) for i in range(len(vectors))}
 
 
 def test_recall_counts_small_groups_on_their_own():
