@@ -5,11 +5,14 @@ Each function answers one question of campaign planning over a folder of tables.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.segments import age_band
 from ..operators.attribution import attribute_subscriptions
+from ..operators import outlook
 from ..operators.clients import call_list
 from ..operators.restatement import restated_months
 from ..operators.segment_search import large_segments
@@ -19,6 +22,7 @@ from .segments import AGE_BAND_SQL, CURRENT_CONTACTS_SQL, current
 
 SEGMENT_ATTRIBUTES = ("age_band", "job", "marital", "education", "credit_default", "housing", "loan")
 SMALLEST_SHARE = 0.01
+AS_OF = dt.date(2026, 1, 1)
 
 # Did age and marital status matter in the campaigns before?
 EARLIER_CAMPAIGNS = Question(
@@ -53,6 +57,16 @@ def next_campaign_targets(spark: SparkSession, folder: str) -> DataFrame:
     return call_list(current(spark, folder, ["client_id", "contacted_at", "age", "marital", "y"]))
 
 
+def subscription_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon after their first call clients of each age band subscribe, to decide how long to keep calling."""
+    return outlook.subscription_curves(current(spark, folder, ["client_id", "contacted_at", "age", "y"]))
+
+
+def expected_subscriptions(spark: SparkSession, folder: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """How many subscriptions each month of calls will end with, once late records and corrections have arrived."""
+    return outlook.expected_subscriptions(read_contacts(spark, folder, ["contact_id", "revision", "contacted_at", "loaded_at", "y"]), as_of)
+
+
 # Reference SQL (DuckDB dialect) stating what each query returns; tests compare with it.
 _OPEN_OR_KNOWN_SQL = " AND ".join(f"(grouping({a}) = 1 OR {a} IS NOT NULL)" for a in SEGMENT_ATTRIBUTES)
 RESPONSE_SEGMENTS_SQL = f"""
@@ -128,3 +142,39 @@ SELECT client_id, age_band, status AS marital, expected_rate,
        CASE WHEN expected_rate IS NOT NULL THEN dense_rank() OVER (ORDER BY expected_rate DESC NULLS LAST) END::INT AS priority
 FROM latest LEFT JOIN rates USING (age_band, status)
 """
+
+SUBSCRIPTION_CURVES_SQL = f"""
+WITH cur AS ({CURRENT_CONTACTS_SQL}),
+clients AS (
+  SELECT client_id, min(contacted_at) AS first, min(contacted_at) FILTER (WHERE y = 'yes') AS won,
+         first(age ORDER BY contacted_at, contact_id) AS age
+  FROM cur WHERE contacted_at IS NOT NULL GROUP BY client_id),
+watched AS (
+  SELECT {AGE_BAND_SQL} AS age_band, won IS NOT NULL AS won,
+         ((epoch_us(coalesce(won, (SELECT max(contacted_at) FROM cur))) - epoch_us(first)) // 86400000000)::INT AS days
+  FROM clients),
+steps AS (
+  SELECT w.age_band, w.days, count(*) FILTER (WHERE o.days >= w.days) AS at_risk, count(*) FILTER (WHERE o.days = w.days AND o.won) AS subscribed
+  FROM (SELECT DISTINCT age_band, days FROM watched WHERE won) w JOIN watched o ON o.age_band IS NOT DISTINCT FROM w.age_band
+  GROUP BY w.age_band, w.days)
+SELECT age_band, days, at_risk, subscribed, 1 - product(1 - subscribed::DOUBLE / at_risk) OVER (PARTITION BY age_band ORDER BY days) AS subscribed_share
+FROM steps
+"""
+
+EXPECTED_SUBSCRIPTIONS_SQL = f"""
+WITH recs AS (SELECT * FROM contacts WHERE loaded_at < TIMESTAMP '{AS_OF}'),
+months AS (
+  SELECT unnest(generate_series((SELECT date_trunc('month', min(contacted_at)) FROM recs)::TIMESTAMP, TIMESTAMP '{AS_OF}' - INTERVAL 1 MONTH, INTERVAL 1 MONTH)) AS m),
+closes AS (SELECT m + INTERVAL 1 MONTH AS close FROM months),
+states AS (
+  SELECT close, contacted_at, y FROM closes JOIN recs ON loaded_at < close
+  QUALIFY row_number() OVER (PARTITION BY close, contact_id ORDER BY revision DESC) = 1),
+won AS (SELECT close, date_trunc('month', contacted_at)::TIMESTAMP AS m, count(*) AS s FROM states WHERE y = 'yes' GROUP BY ALL),
+totals AS (
+  SELECT m, date_diff('month', m, close)::INT - 1 AS k, coalesce(s, 0) AS s
+  FROM months JOIN closes ON close > m LEFT JOIN won USING (m, close)),
+factors AS (
+  SELECT a.k, CASE WHEN sum(a.s) = 0 THEN 1 ELSE sum(b.s)::DOUBLE / sum(a.s) END AS f FROM totals a JOIN totals b ON a.m = b.m AND b.k = a.k + 1 GROUP BY a.k)
+SELECT m::DATE AS month_start, k AS months_since, s AS known, s * coalesce((SELECT product(f) FROM factors WHERE factors.k >= t.k), 1)::DOUBLE AS expected
+FROM totals t QUALIFY row_number() OVER (PARTITION BY m ORDER BY k DESC) = 1
+"""

@@ -58,6 +58,8 @@ for mod, fn_name, sql_name in [
     (responses, "restated_monthly_rates", "RESTATED_MONTHLY_RATES_SQL"),
     (responses, "earlier_outcome_verdicts", "EARLIER_OUTCOME_VERDICTS_SQL"),
     (responses, "next_campaign_targets", "NEXT_CAMPAIGN_TARGETS_SQL"),
+    (responses, "subscription_curves", "SUBSCRIPTION_CURVES_SQL"),
+    (responses, "expected_subscriptions", "EXPECTED_SUBSCRIPTIONS_SQL"),
     (ingest, "csv_column_types", "CSV_COLUMN_TYPES_SQL"),
     (answers, "outcome_summary", "OUTCOME_SUMMARY_SQL"),
     (answers, "age_summary", "AGE_SUMMARY_SQL"),

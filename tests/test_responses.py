@@ -10,6 +10,7 @@ from collections import defaultdict
 import pytest
 
 from campaignscope.operators.attribution import attribute_subscriptions
+from campaignscope.operators import outlook
 from campaignscope.operators.clients import call_list, client_records
 from campaignscope.operators.restatement import restated_months
 from campaignscope.operators.segment_search import large_segments
@@ -126,3 +127,28 @@ def test_client_records(spark):
 def test_call_list(spark):
     found = call_list(spark.createDataFrame(CONTACTS, CONTACT_SCHEMA)).collect()
     assert {tuple(r) for r in found} == {(2, "retired", "married", 0.0, 2), (3, "middle", "single", 1 / 3, 1), (5, "middle", None, None, None)}
+
+
+def test_subscription_curve_counts_clients_as_long_as_they_were_watched(spark):
+    day = lambda n, hours=0: START + dt.timedelta(days=n, hours=hours)
+    rows = [
+        (1, 1, day(0), 30, "no"), (2, 1, day(2, 5), 30, "yes"),         # after 2 full days
+        (3, 2, day(0), 40, "yes"), (4, 2, day(9), 40, "yes"),           # at once; the second one doesn't matter
+        (5, 3, day(0), 50, "no"), (6, 4, day(9, 12), 50, None),         # watched for 10 days, and for less than one
+        (7, 5, day(10), None, "yes"),                                   # unknown age
+    ]
+    found = outlook.subscription_curves(spark.createDataFrame(rows, "contact_id long, client_id long, contacted_at timestamp, age int, y string"))
+    assert_same(spark_rows(found), [("middle", 0, 4, 1, 0.25), ("middle", 2, 2, 1, 0.625), (None, 0, 1, 1, 1.0)])
+    assert outlook.subscription_curves(spark.createDataFrame([], "contact_id long, client_id long, contacted_at timestamp, age int, y string")).collect() == []
+
+
+def test_young_months_grow_like_earlier_ones(spark):
+    """January doubles in the month after, so February, just over, is expected to double; a correction takes one back."""
+    january, february, march = dt.datetime(2025, 1, 10), dt.datetime(2025, 2, 10), dt.datetime(2025, 3, 1)
+    rows = [(i, 1, january, january, "yes") for i in range(3)] + [(0, 2, january, february, "no")]
+    rows += [(i, 1, january, february, "yes") for i in range(10, 14)] + [(i, 1, february, february, "yes") for i in range(20, 25)]
+    rows += [(30, 1, february, march, "yes")] + rows[:2]
+    records = spark.createDataFrame(rows, "contact_id long, revision int, contacted_at timestamp, loaded_at timestamp, y string")
+    found = outlook.expected_subscriptions(records, march.date())
+    assert sorted(map(tuple, found.collect())) == [(dt.date(2025, 1, 1), 1, 6, 6.0), (dt.date(2025, 2, 1), 0, 5, 10.0)]
+    assert outlook.expected_subscriptions(records.limit(0), march.date()).collect() == []
