@@ -6,6 +6,7 @@ similarity. The signature is cut into 16 chunks of 4 positions. Two signatures t
 most 31 positions have, by the pigeonhole principle, a chunk with at most one difference, so both
 are filed under an equal key when each chunk is entered once per position left out. For sets of
 similarity 0.8 the expected distance is 12.8; the chance of one over 31 is below one in a million.
+No pair within that distance is lost, however many other documents share its keys.
 
 Signatures only choose what is compared. Links are decided on full shingle sets.
 """
@@ -18,6 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.group import GroupedData
 
 from campaignscope.llm.components import connected_components
 from campaignscope.llm.grouping import group_for_join
@@ -30,6 +32,7 @@ MAX_DISTANCE = 2 * (POSITIONS // CHUNK) - 1
 ORDERS = 4                     # orders in which buckets pick the document that others are compared with
 BLOCK_DOCUMENTS = 512          # documents compared with each other in one task's memory
 BLOCK_SHINGLES = 400_000       # and their shingles
+BLOCK_SIGNATURES = 4096        # signatures of a bucket compared with each other in one task's memory
 
 _random = np.random.default_rng(20240301)
 _FACTORS = _random.integers(0, 1 << 63, POSITIONS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -93,32 +96,63 @@ def _file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 yield pa.RecordBatch.from_arrays([pa.array(mix(key).view(np.int64)), batch.column("doc_id")], ["key", "doc_id"])
 
 
-def _close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs whose signatures differ in few enough positions."""
+def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many positions the signatures of each pair differ."""
     for batch in batches:
         distance = (_signatures(batch.column("signature")) != _signatures(batch.column("other_signature"))).sum(1)
-        yield batch.select(["node", "other"]).filter(pa.array(distance <= MAX_DISTANCE))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("other"), pa.array(distance)], ["doc_id", "other", "distance"])
+
+
+def _connect(bucket: pa.Table) -> pa.Table:
+    """Links that connect all signatures under the distance threshold."""
+    ids, positions = np.asarray(bucket["doc_id"]), np.ascontiguousarray(_signatures(bucket["signature"]).T)
+    equal = np.zeros((len(ids), len(ids)), np.uint8)
+    for values in positions:
+        equal += values[:, None] == values
+    label = smallest_reachable(equal >= POSITIONS - MAX_DISTANCE)
+    found = np.flatnonzero(label != np.arange(len(ids)))
+    return pa.table({"doc_id": ids[found], "other": ids[label[found]]})
+
+
+def _in_blocks(rows: DataFrame, group: str) -> GroupedData:
+    """Deal each group's documents to its number of ``blocks``, and bring every two blocks together once."""
+    block = F.pmod(F.xxhash64("doc_id"), "blocks")
+    rows = rows.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return rows.groupBy(group, F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
 
 
 def _candidate_links(signed: DataFrame) -> DataFrame:
     """Links that connect all documents with signatures under the distance threshold.
 
-    Members of a bucket are compared with one of them. Buckets follow one of ``ORDERS`` orders of all
-    documents, and each picks its first member. A similar pair shares about half of its 64 keys, hence
-    buckets with different picks, so the pair is connected without listing the pairs within a bucket.
-    In a large group of near copies most buckets of an order agree on their pick, so few different
-    pairs arise.
+    Members of a bucket are first compared with one of them. Buckets follow one of ``ORDERS`` orders
+    of all documents, and each picks its first member. In a large group of near copies most buckets
+    of an order agree on their pick, so few different pairs arise.
+
+    Members under the threshold are connected through the pick. Where others are left, they are
+    compared with the whole bucket, except members so close to the pick that, by the triangle
+    inequality, none of the others can be under the threshold.
     """
+    work = Workspace(signed.sparkSession, "signatures")
     filed = signed.mapInArrow(_file, "key long, doc_id long")
     order = F.struct(F.xxhash64(F.pmod("key", F.lit(ORDERS)), "doc_id").alias("order"), F.col("doc_id").alias("other"))
     picks = group_for_join(filed, ["key"], F.min(order).alias("pick"), F.count("*").alias("n")).where("n > 1").select("key", "pick.other")
-    pairs = filed.join(picks, "key").where("doc_id <> other").select(
+    shared = work.keep(filed.join(picks, "key"))
+    signed = signed.select("doc_id", "signature")
+    pairs = shared.where("doc_id <> other").select("doc_id", "other").distinct()
+    measured = work.keep(pairs.join(signed, "doc_id").join(signed.toDF("other", "other_signature"), "other").mapInArrow(
+        _measure, "doc_id long, other long, distance long"
+    ))
+
+    members = shared.join(measured, ["doc_id", "other"], "left").select("key", "doc_id", F.coalesce("distance", F.lit(0)).alias("distance"))
+    nearest = F.min(F.when(F.col("distance") > MAX_DISTANCE, F.col("distance")))
+    left = group_for_join(
+        members, ["key"], nearest.alias("nearest"), F.count("*").alias("n"), F.ceil(F.count("*") / (BLOCK_SIGNATURES / 2)).alias("blocks")
+    ).where("nearest IS NOT NULL AND n > 2")
+    apart = members.join(left, "key").where(F.col("distance") >= F.col("nearest") - MAX_DISTANCE).select("key", "blocks", "doc_id")
+    links = _in_blocks(apart.join(signed, "doc_id"), "key").applyInArrow(_connect, "doc_id long, other long")
+    return measured.where(F.col("distance") <= MAX_DISTANCE).select("doc_id", "other").union(links).select(
         F.greatest("doc_id", "other").alias("node"), F.least("doc_id", "other").alias("other")
     ).distinct()
-    signed = signed.select("doc_id", "signature")
-    return pairs.join(signed.withColumnRenamed("doc_id", "node"), "node").join(
-        signed.toDF("other", "other_signature"), "other"
-    ).mapInArrow(_close, "node long, other long")
 
 
 def _list_shingles(size: int) -> Callable:
@@ -210,12 +244,7 @@ def link_near_duplicates(documents: DataFrame, shingle_words: int = 5, percent:
     compared = documents.join(chosen, "doc_id").mapInArrow(
         _list_shingles(shingle_words), "cluster long, blocks long, doc_id long, shingles array<long>"
     )
-    # Each document meets its own block and every other block of its cluster once.
-    block = F.pmod(F.xxhash64("doc_id"), "blocks")
-    compared = compared.withColumn("block", block).withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    links = compared.groupBy("cluster", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high")).applyInArrow(
-        _compare(percent), "node long, other long"
-    )
+    links = _in_blocks(compared, "cluster").applyInArrow(_compare(percent), "node long, other long")
     # An id with several texts belongs to several classes.
     filled = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     several = filled.groupBy("doc_id").agg(F.min("set_sum").alias("one"), F.max("set_sum").alias("another")).where("one <> another")

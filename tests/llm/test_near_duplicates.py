@@ -93,6 +93,24 @@ def test_signatures_at_the_largest_distance_are_linked(spark):
     assert {tuple(r) for r in links.collect()} == {(i + 1, i) for i in range(0, 400, 2)}
 
 
+@pytest.mark.parametrize("block", [4096, 64])
+def test_similar_signatures_among_many_partly_similar_ones(spark, monkeypatch, block):
+    """Pairs whose every bucket holds many documents that share about half of the positions and are no partners."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SIGNATURES", block)
+    rng = np.random.default_rng(8)
+    base = rng.integers(0, 1 << 16, POSITIONS)
+    changed = lambda one, n: np.where(rng.permutation(POSITIONS) < n, rng.integers(0, 1 << 16, POSITIONS), one)
+    signatures = [changed(base, 38) for _ in range(1500)]
+    signatures = np.array(signatures + [changed(one, 12) for one in signatures[:40]], np.uint16)
+    near = np.array([(one != signatures).sum(1) <= MAX_DISTANCE for one in signatures])
+    expected = near_duplicates.smallest_reachable(near)
+    assert 40 <= (expected != np.arange(len(expected))).sum() < 100
+    rows = [(i, bytearray(one.tobytes())) for i, one in enumerate(signatures)]
+    links = near_duplicates._candidate_links(spark.createDataFrame(rows, "doc_id long, signature binary"))
+    found = dict(connected_components(links, Workspace(spark, "test")).collect())
+    assert [found.get(i, i) for i in range(len(rows))] == expected.tolist()
+
+
 def test_one_id_with_several_texts(spark):
     text = lambda k: " ".join(f"{k}word{i}" for i in range(40))
     rows = [(5, text("a")), (3, text("a")), (5, text("b")), (7, text("b")), (5, text("c")), (9, text("d"))]
