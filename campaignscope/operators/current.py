@@ -2,11 +2,11 @@
 
 The delivered contacts table holds revisions of a contact and exact re-deliveries of a row.
 Rows that agree on (contact_id, revision) are identical, so keeping the row with the highest
-revision is well defined. The query is a first-row filter (``row_number() = 1`` newest
-first) per contact_id, which Spark plans as a window group limit: each input task keeps the
-newest row per contact among its rows (dropping copies before the shuffle), rows are shuffled
-once by contact_id, and a final limit keeps one row per contact. Sorts spill to disk, and no
-contact id is hot, since a contact has only a few revisions and copies. (An aggregate over a
+revision is well defined. Rows are shuffled once by contact_id; then a first-row filter
+(``row_number() = 1`` newest first) per contact_id, which Spark plans as a window group limit,
+keeps one row per contact. Shuffling comes first because input tasks would otherwise sort all
+rows of a file split, however large, in memory. Sorts spill to disk, and no contact id is hot,
+since a contact has only a few revisions and copies. (An aggregate over a
 struct of the columns would need a sort-based aggregate anyway, because string buffers rule
 out hash aggregation, and measured slower.)
 """
@@ -35,5 +35,5 @@ def current_contacts(
     carried = [c for c in wanted if c != key]
     payload = carried if version in carried else [version, *carried]
     newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
-    ranked = contacts.select(key, *payload).withColumn("_rank", F.row_number().over(newest_first))
+    ranked = contacts.select(key, *payload).repartition(key).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).select(key, *carried)

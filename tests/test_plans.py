@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from campaignscope.plans import campaigns, clients, reports, segments, statistics
+from campaignscope.plans import campaigns, clients, reports, segments, statistics, tables
 
 
 def _plan(df) -> str:
@@ -39,3 +39,11 @@ def test_deduplication_shuffles_once_by_contact(spark, data_root):
     plan = _plan(segments.current(spark, str(data_root / "sf0.001"), ["age", "y"]))
     assert plan.count("Exchange hashpartitioning(contact_id") == 1
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("query", [tables.contacts_current_upsert], ids=lambda f: f.__name__)
+def test_contacts_are_sorted_only_after_the_shuffle(spark, data_root, query):
+    """A task that reads a file split would hold all its rows in memory to sort them."""
+    above, _, below = _plan(query(spark, str(data_root / "sf0.001"))).partition("Exchange hashpartitioning(contact_id")
+    assert "Sort [contact_id" in above and "FileScan parquet" in below
+    assert "Sort [" not in below and "WindowGroupLimit" not in below
