@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from campaignscope.plans import campaigns, clients, reports, segments, statistics, tables
+from campaignscope.plans import campaigns, clients, quality, reports, segments, statistics, tables
 
 
 def _plan(df) -> str:
@@ -41,7 +41,7 @@ def test_deduplication_shuffles_once_by_contact(spark, data_root):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("query", [tables.contacts_current_upsert], ids=lambda f: f.__name__)
+@pytest.mark.parametrize("query", [tables.contacts_current_upsert, quality.contacts_normalized], ids=lambda f: f.__name__)
 def test_contacts_are_sorted_only_after_the_shuffle(spark, data_root, query):
     """A task that reads a file split would hold all its rows in memory to sort them."""
     above, _, below = _plan(query(spark, str(data_root / "sf0.001"))).partition("Exchange hashpartitioning(contact_id")
