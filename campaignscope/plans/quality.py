@@ -18,7 +18,8 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
     Each row is unfolded into (column, value as text) pairs; counting per pair (combined
     map-side) and then per column gives all three figures from two aggregates, instead of one
     distinct aggregate per column over copies of every row. Long texts, such as notes, are counted
-    by their SHA-256, so that the shuffle doesn't carry them.
+    by their SHA-256, so that the shuffle doesn't carry them. Rows are first dealt to tasks of even,
+    bounded size, because each task holds the distinct values of its rows in memory.
     """
     df = read_contacts(spark, folder)
 
@@ -27,7 +28,7 @@ def data_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
         return F.when(F.length(text) >= 64, F.sha2(text, 256)).otherwise(text)
 
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), short(c).alias("value")) for c in df.columns])
-    per_value = df.select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = df.hint("rebalance").select(F.inline(pairs)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),

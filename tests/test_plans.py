@@ -47,3 +47,9 @@ def test_contacts_are_sorted_only_after_the_shuffle(spark, data_root, query):
     above, _, below = _plan(query(spark, str(data_root / "sf0.001"))).partition("Exchange hashpartitioning(contact_id")
     assert "Sort [contact_id" in above and "FileScan parquet" in below
     assert "Sort [" not in below and "WindowGroupLimit" not in below
+
+
+def test_profile_counts_values_in_tasks_of_bounded_size(spark, data_root):
+    """A task holds the distinct values of its rows, so rows are dealt anew before they are counted."""
+    below = _plan(quality.data_quality_profile(spark, str(data_root / "sf0.001"))).rpartition("HashAggregate(")[2]
+    assert "REBALANCE_PARTITIONS_BY_NONE" in below
