@@ -18,8 +18,8 @@ from campaignscope.sources.tables import read_table
 
 NEIGHBOURS = 8                 # first length of a list of linked or of unlinked neighbours
 TABLES = 6                     # random groupings that start or restart the graph
-BLOCK = 256                    # vectors compared with each other at the start
-COMPARED = 1024                # and when whole components are compared
+BLOCK = 256                    # vectors of a random grouping's group on average, at most
+COMPARED = 1024                # vectors compared with each other in one task's memory
 SETTLED = 0.02                 # share of new list entries at which refinement ends
 AUDITED = 1024                 # vectors whose links are also found by brute force
 LEAST_RECALL = 0.97
@@ -111,11 +111,12 @@ def _shorten(graph: DataFrame, found: DataFrame, threshold: float, length: int)
 
 
 def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int, first_table: int, threshold: float, length: int) -> DataFrame:
-    """Neighbours within groups that share the sides of random planes; large groups are split by a hash.
+    """Neighbours within groups that share the sides of random planes; groups of over ``COMPARED`` are split by a hash.
 
     Planes pass through the middle of the sample, so that vectors with a common direction are parted too.
+    Planes seldom part near vectors, but a hash mostly does. So there are enough planes that few groups need one.
     """
-    bits = max(0, int(np.log2(max(1, n / BLOCK))))
+    bits = int(np.ceil(np.log2(max(1, n / BLOCK))))
     rng = np.random.default_rng(first_table)
     planes = rng.standard_normal((TABLES, bits, dimensions))
 
@@ -134,7 +135,7 @@ def _random_groups(vectors: DataFrame, sample: pa.Table, n: int, dimensions: int
                 yield pa.RecordBatch.from_arrays([key, batch.column("node"), batch.column("vector")], ["key", "node", "vector"])
 
     grouped = vectors.mapInArrow(sides, "key long, node long, vector array<double>")
-    parts = grouped.groupBy("key").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    parts = grouped.groupBy("key").agg(F.ceil(F.count("*") / COMPARED).alias("parts"))
     part = F.pmod(F.xxhash64("node", "key", F.lit(first_table)), "parts")
     return grouped.join(parts, "key").groupBy("key", part.alias("part")).applyInArrow(_start(threshold, length), GRAPH)
 

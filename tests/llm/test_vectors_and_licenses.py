@@ -62,6 +62,16 @@ def test_too_low_a_recall_leads_to_an_exact_comparison(spark, monkeypatch):
     assert {(r.vec_id, r.n_links, r.component_id) for r in rows} == {(i, linked[i].sum() - 1, component[i]) for i in range(len(vectors))}
 
 
+def test_random_groups_bring_near_vectors_together(spark, monkeypatch):
+    """Pairs meet at the start also when the vectors don't fill a power of two groups."""
+    monkeypatch.setattr(neighbours, "BLOCK", 64)
+    rng = np.random.default_rng(6)
+    vectors = np.repeat(rng.standard_normal((1500, 32)), 2, 0) + rng.standard_normal((3000, 32)) * 0.05
+    nodes = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "node long, vector array<double>")
+    found = neighbours._random_groups(nodes, nodes.limit(1000).toArrow(), 3000, 32, 0, 0.95, 8).where("cosine >= 0.95").select("node", "other")
+    assert len({(min(r), max(r)) for r in found.collect()}) >= 0.995 * 1500
+
+
 def test_recall_counts_small_groups_on_their_own():
     links, found = np.array([1] * 10 + [5000] * 500 + [0] * 9), np.array([1] * 7 + [0] * 3 + [5000] * 500 + [0] * 9)
     assert least_recall(links, found) == 0.7 and least_recall(links[10:], found[10:]) == 1 and least_recall(links[:0], found[:0]) == 1
