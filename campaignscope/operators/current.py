@@ -18,22 +18,31 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+ROWS_PER_TASK = 500_000
+
 
 def current_contacts(
     contacts: DataFrame,
     columns: Iterable[str] | None = None,
     key: str = "contact_id",
     version: str = "revision",
+    rows: int = 0,
 ) -> DataFrame:
     """Keep, per ``key``, the row with the greatest ``version``.
 
     Pass ``columns`` to carry only what the caller needs: the scan then reads only those
     columns and the shuffle moves only them. The result has ``key`` first, then the columns
     in the order given (``version`` is kept only when requested).
+
+    Pass ``rows``, the number of rows, where wide rows are carried: if the session's shuffle
+    partitions would hold more than ``ROWS_PER_TASK`` each, there are more partitions instead, so
+    that the memory a task sorts in doesn't grow with the table.
     """
     wanted = list(columns) if columns is not None else [c for c in contacts.columns if c != key]
     carried = [c for c in wanted if c != key]
     payload = carried if version in carried else [version, *carried]
     newest_first = Window.partitionBy(key).orderBy(F.col(version).desc())
-    ranked = contacts.select(key, *payload).repartition(key).withColumn("_rank", F.row_number().over(newest_first))
+    tasks = -(-rows // ROWS_PER_TASK)
+    more = [tasks] if tasks > int(contacts.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+    ranked = contacts.select(key, *payload).repartition(*more, key).withColumn("_rank", F.row_number().over(newest_first))
     return ranked.where(F.col("_rank") == 1).select(key, *carried)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.segments import STATUSES
 from ..functions.text import clean_category, keep_domain
+from ..operators.current import current_contacts
 from ..sources.tables import CATEGORICAL_FEATURES, CONTACT_COLUMNS, read_contacts
 from .segments import CURRENT_CONTACTS_SQL, current
 
@@ -85,13 +86,15 @@ def late_arrivals(spark: SparkSession, folder: str, threshold_hours: float = 48.
 def contacts_normalized(spark: SparkSession, folder: str) -> DataFrame:
     """Current contacts with cleaned categorical text; marital and y reduced to their domains.
 
-    Contacts are read once and nothing is joined. Only the Unicode normalisation leaves the JVM,
-    for all text columns together, and it runs once per distinct value of a batch.
+    Contacts are read once, after a count that needs no column, and nothing is joined. Only the
+    Unicode normalisation leaves the JVM, for all text columns together, and it runs once per
+    distinct value of a batch.
     """
     cleaned = {c: clean_category(c) for c in (*CATEGORICAL_FEATURES, "y")}
     cleaned["marital"] = keep_domain(cleaned["marital"], (*STATUSES, "unknown"))
     cleaned["y"] = keep_domain(cleaned["y"], ("yes", "no"))
-    cur = current(spark, folder, [c for c in CONTACT_COLUMNS if c != "contact_id"])
+    contacts = read_contacts(spark, folder, CONTACT_COLUMNS)
+    cur = current_contacts(contacts, rows=contacts.count())
     return cur.select(*[cleaned[c].alias(c) if c in cleaned else F.col(c) for c in CONTACT_COLUMNS])
 
 

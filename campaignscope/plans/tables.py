@@ -33,7 +33,7 @@ def archive_by_month(contacts: DataFrame, path: str) -> DataFrame:
     The archive is replaced whole, so a contact whose correction moves it to another month
     leaves nothing behind, even if it was the only one of its month.
     """
-    dated = current_contacts(contacts).withColumn("month_start", F.trunc(F.to_date("contacted_at"), "month"))
+    dated = current_contacts(contacts, rows=contacts.count()).withColumn("month_start", F.trunc(F.to_date("contacted_at"), "month"))
     return replace_table(dated, path, ["month_start"]).groupBy("month_start").agg(
         F.count(F.lit(1)).alias("contacts"), F.count_if(is_subscriber("y")).alias("subscribers"))
 

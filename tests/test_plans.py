@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from campaignscope.operators import current
 from campaignscope.plans import campaigns, clients, quality, reports, segments, statistics, tables
 
 
@@ -49,6 +50,15 @@ def test_contacts_are_sorted_only_after_the_shuffle(spark, data_root, query):
     assert "Sort [" not in below and "WindowGroupLimit" not in below
 
 
+def test_wide_contacts_are_sorted_in_tasks_of_bounded_size(spark, data_root, monkeypatch):
+    """A large table is dealt to more tasks than the session's shuffle partitions."""
+    monkeypatch.setattr(current, "ROWS_PER_TASK", 10)
+    folder = str(data_root / "sf0.001")
+    tasks = -(-spark.read.parquet(f"{folder}/contacts.parquet").count() // 10)
+    plan = _plan(quality.contacts_normalized(spark, folder))
+    assert re.findall(r"Exchange hashpartitioning\(contact_id#\d+L?, (\d+)\)", plan) == [str(tasks)]
+
+
 def test_profile_counts_values_in_tasks_of_bounded_size(spark, data_root):
     """A task holds the distinct values of its rows, so rows are dealt anew before they are counted."""
     below = _plan(quality.data_quality_profile(spark, str(data_root / "sf0.001"))).rpartition("HashAggregate(")[2]
