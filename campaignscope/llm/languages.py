@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +86,7 @@ def _descend(examples: list, n_languages: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(EPOCHS):
         for k in rng.permutation(len(examples)):
             buckets, shares, language = examples[k]
+            shares = shares.astype(float)
             rate = LEARNING_RATE * (1 - steps / total)
             hidden = shares @ embeddings[buckets]
             scores = hidden @ weights + bias
@@ -116,20 +117,21 @@ def fit_languages(labelled: DataFrame, rows_per_language: int = ROWS_PER_LANGUAG
     sample = picked.select("lang", "text", "doc_id").withColumn(
         "place", F.row_number().over(order)
     ).where(F.col("place") <= rows_per_language)
-    rows = sample.mapInArrow(_count_sequences, "lang string, buckets array<int>, shares array<float>").toArrow()
-    rows = rows.filter(pc.greater(pc.list_value_length(rows["buckets"]), 0)).sort_by("lang")
+    rows = sample.mapInArrow(_count_sequences, "lang string, buckets array<int>, shares array<float>").where("size(buckets) > 0").toArrow()
     languages = sorted(set(rows["lang"].to_pylist()))
     if not languages:
         return None
     place = {x: i for i, x in enumerate(languages)}
+    # The driver holds the sample once: examples are views of its rows, and only those of equal length are compared by content.
+    length = lambda e: (e[2], len(e[0]))
     examples = sorted(
-        ((b.values.to_numpy(), s.values.to_numpy().astype(float), place[x.as_py()]) for x, b, s in zip(rows["lang"], rows["buckets"], rows["shares"])),
-        key=lambda e: (e[2], len(e[0]), e[0].tobytes(), e[1].tobytes()),
+        ((b.values.to_numpy(), s.values.to_numpy(), place[x.as_py()]) for x, b, s in zip(rows["lang"], rows["buckets"], rows["shares"])), key=length
     )
+    examples = [e for _, alike in groupby(examples, length) for e in sorted(alike, key=lambda e: (e[0].tobytes(), e[1].astype(float).tobytes()))]
     scores, bias = _descend([e for k, e in enumerate(examples) if k % 5], len(languages)) if len(examples) > 1 else (np.zeros((1 << BUCKET_BITS, 1)), np.zeros(1))
     model = LanguageModel(languages, np.ascontiguousarray(scores.T, np.float32), bias)
     aside = examples[::5]
-    means = np.array([shares @ scores[buckets] for buckets, shares, _ in aside])
+    means = np.array([shares.astype(float) @ scores[buckets] for buckets, shares, _ in aside])
     truth = np.array([language for *_, language in aside])
 
     def loss(temperature: float) -> float:

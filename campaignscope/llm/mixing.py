@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,41 +43,29 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     )
 
 
-def _rate(dual: Column | str = "dual") -> Column:
-    return F.least(F.lit(float(MOST_REPEATS)), F.pow(F.col("size") + F.lit(1.0), F.col(dual) if isinstance(dual, str) else dual))
+def _rate() -> Column:
+    return F.least(F.lit(float(MOST_REPEATS)), F.pow(F.col("size") + F.lit(1.0), F.col("dual")))
 
 
-def _solve(profile: DataFrame, targets: DataFrame, work: Workspace) -> DataFrame:
-    """The dual variable of each source, by Newton steps on sums over the whole table.
+def _solve(profile: pa.Table) -> pa.Table:
+    """The dual variable of one source, by Newton steps from the number ``n`` of its documents of each size.
 
-    ``profile`` counts documents by source and size, so a step reads no text. A step that leaves
-    the interval known to hold the solution is replaced by its middle.
+    A step that leaves the interval known to hold the solution is replaced by its middle.
     """
-    highest = math.log(MOST_REPEATS, 2)  # takes even one-word documents as often as allowed
-    state = work.keep(targets.where("target > 0").select(
-        "number", "target", F.lit(0.0).alias("dual"), F.lit(-40.0).alias("low"), F.lit(highest).alias("high"), F.lit(1.0).alias("gap")
-    ))
+    sizes, target = np.asarray(profile["size"]).astype(float), profile["target"][0].as_py()
+    all_words, logarithms = np.asarray(profile["n"]) * sizes, np.log1p(sizes)
+    dual, low, high = 0.0, -40.0, math.log(MOST_REPEATS, 2)  # the highest takes even one-word documents as often as allowed
     for _ in range(STEPS):
-        words = F.col("n") * F.col("size") * _rate()
-        slope = F.when(_rate() < MOST_REPEATS, words * F.log1p("size")).otherwise(0.0)
-        sums = profile.join(state, "number").groupBy("number", "target", "dual", "low", "high").agg(
-            F.sum(words).alias("taken"), F.sum(slope).alias("slope")
-        )
-        over = F.col("taken") - F.col("target")
-        step = F.col("dual") - F.try_divide(over, F.col("slope"))
-        moved = sums.withColumn("low", F.when(over < 0, F.col("dual")).otherwise(F.col("low"))).withColumn(
-            "high", F.when(over > 0, F.col("dual")).otherwise(F.col("high"))
-        ).withColumn("gap", F.abs(over) / F.col("target")).withColumn(
-            "dual", F.when(F.col("gap") < TOLERANCE, F.col("dual")).when((step > F.col("low")) & (step < F.col("high")), step)
-            .otherwise((F.col("low") + F.col("high")) / 2)
-        )
-        after = work.keep(moved.select("number", "target", "dual", "low", "high", "gap"))
-        work.drop(state)
-        state = after
-        if (after.agg(F.max("gap")).first()[0] or 0) < TOLERANCE:
+        rates = np.minimum(MOST_REPEATS, (sizes + 1) ** dual)
+        words = all_words * rates
+        over, slope = words.sum() - target, (words * logarithms)[rates < MOST_REPEATS].sum()
+        if abs(over) < TOLERANCE * target:
             break
+        low, high = (dual, high) if over < 0 else (low, dual)
+        step = dual - over / slope if slope else low
+        dual = step if low < step < high else (low + high) / 2
     # Sums of doubles may differ in their last digits between runs; rounded duals don't.
-    return state.select("number", F.round("dual", 7).alias("dual"))
+    return pa.table({"number": profile["number"][:1], "dual": [round(float(dual), 7)]})
 
 
 def _last_whole_bin(sized: DataFrame, need: DataFrame, column: str, alias: str) -> DataFrame:
@@ -105,8 +95,9 @@ def mix_sources(documents: DataFrame) -> DataFrame:
     sizes = work.keep(documents.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     targets = work.keep(source_targets(sizes))
     numbered = sizes.join(targets, sizes.source.eqNullSafe(targets.source)).select("doc_id", "number", "size", "source_size", "target")
-    profile = work.keep(numbered.where("size > 0").groupBy("number", "size").agg(F.count("*").alias("n")))
-    duals = _solve(profile, targets, work)
+    # A source of n words has less than the square root of 2 n different sizes, so its counts fit in a task.
+    profile = numbered.where("size > 0").groupBy("number", "size").agg(F.count("*").alias("n"), F.first("target").alias("target"))
+    duals = work.keep(profile.groupBy("number").applyInArrow(_solve, "number long, dual double"))
 
     part = F.col("rate") - F.floor("rate")
     chance = (F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)

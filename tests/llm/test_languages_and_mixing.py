@@ -9,6 +9,7 @@ import pytest
 
 from campaignscope.llm.languages import fit_languages, is_held_out, name_languages
 from campaignscope.llm.mixing import mix_sources
+from campaignscope.llm.storage import Workspace
 from llm_helpers import SCHEMA, words_of
 
 # Made-up vocabularies that look like four languages.
@@ -83,3 +84,12 @@ def test_mixing(spark):
 
 def test_mixing_nothing(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_mixing_plans_few_queries(spark, monkeypatch):
+    """The driver plans the same few queries however many steps the balance of a source takes."""
+    stored, keep = [], Workspace.keep
+    monkeypatch.setattr(Workspace, "keep", lambda work, df: stored.append(df.columns) or keep(work, df))
+    rows = [(i, "w " * (1 + i * i % 700), None, f"s{i % 5}", None) for i in range(500)]
+    assert mix_sources(spark.createDataFrame(rows, SCHEMA)).count() == 500
+    assert len(stored) <= 5

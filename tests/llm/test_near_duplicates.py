@@ -127,3 +127,12 @@ def test_components_of_long_chain_and_star(spark):
     found = connected_components(spark.createDataFrame(links, "node long, other long"), Workspace(spark, "test")).collect()
     assert {tuple(r) for r in found} == {(i, 0) for i in range(101)} | {(i, 500) for i in range(500, 700)}
     assert len(found) == 301
+
+
+def test_components_that_are_stars_take_no_round(spark):
+    """Each round costs the driver several joins to plan."""
+    work = Workspace(spark, "test")
+    links = [(1, i) for i in range(2, 50)] + [(100, 101), (101, 100)]
+    found = connected_components(spark.createDataFrame(links, "node long, other long"), work).collect()
+    assert {tuple(r) for r in found} == {(i, 1) for i in range(1, 50)} | {(100, 100), (101, 100)}
+    assert work.made == 1
