@@ -9,6 +9,7 @@ of their length.
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter, defaultdict
@@ -27,6 +28,7 @@ CAPACITY = 2048
 TOKENIZER = "word_bpe_49k.json"
 END = 0                       # id that closes every document
 CACHED_WORDS = 600_000        # words whose ids a worker remembers
+LINE_WORDS = 64               # words encoded together
 RANK_BUCKET = 20_000          # pieces ranked together in one window
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -34,7 +36,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _LETTER = np.zeros(256, bool)
 _LETTER[ord("a"):ord("z") + 1] = _LETTER[ord("A"):ord("Z") + 1] = True
 _MARK = np.zeros(256, bool)
-_MARK[[ord(c) for c in ",.;:"]] = True
+_MARK[[ord(c) for c in string.punctuation if c != "|"]] = True  # "|" closes the names of special tokens
 
 
 class WordTokenizer:
@@ -56,13 +58,26 @@ class WordTokenizer:
         self.bounds, self.ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
 
     def _parts(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Words, with a final mark after a letter as a part of its own: starts, ends, text."""
-        last, before = texts.data[texts.ends - 1], texts.data[np.maximum(texts.ends - 2, 0)]
-        marked = _MARK[last] & _LETTER[before] & (texts.ends - texts.starts > 1)
-        starts = np.concatenate([texts.starts, texts.ends[marked] - 1])
-        order = np.argsort(starts, kind="stable")
-        ends = np.concatenate([texts.ends - marked, texts.ends[marked]])
-        return starts[order], ends[order], np.concatenate([texts.row, texts.row[marked]])[order]
+        """Words, with final marks after a letter as a part of their own: starts, ends, text."""
+        plain = np.maximum.accumulate(np.where(_MARK[texts.data], 0, np.arange(len(texts.data))))
+        cut = plain[texts.ends - 1] + 1
+        marked = (cut > texts.starts) & (cut < texts.ends) & _LETTER[texts.data[cut - 1]]
+        word = np.repeat(np.arange(len(cut)), 1 + marked)
+        second = np.append(False, word[1:] == word[:-1])[:len(word)]
+        starts = np.where(second, cut[word], texts.starts[word])
+        ends = np.where(marked[word] & ~second, cut[word], texts.ends[word])
+        return starts, ends, texts.row[word]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words, and how many belong to each. Encoding several words at once takes half the time."""
+        lines = [" ".join(words[i:i + LINE_WORDS]) for i in range(0, len(words), LINE_WORDS)]
+        found = self.encoder.encode_batch(lines, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), np.uint32)
+        at = np.fromiter((start for x in found for start, _ in x.offsets), np.int64, len(ids))
+        begins = np.cumsum([0, *(len(x) + 1 for x in lines)])[:-1]
+        ends = np.cumsum([len(x) + 1 for x in words])
+        word = np.searchsorted(ends, at + np.repeat(begins, [len(x) for x in found]), "right")
+        return ids, np.bincount(word, minlength=len(words))
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a slice of texts, and how many belong to each text."""
@@ -77,11 +92,12 @@ class WordTokenizer:
             self.forget()
         keys = hashes[first].tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]
-        words = [data[starts[first[k]]:ends[first[k]]].tobytes().decode("utf-8", "replace") for k in new]
-        found = [x.ids for x in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
+        body, spans = data.tobytes(), (x[first[new]].tolist() for x in (starts, ends))
+        words = [body[a:b].decode("utf-8", "replace") for a, b in zip(*spans)]
+        ids, lengths = self._encode_words(words)
         self.known.update(zip([keys[k] for k in new], range(len(self.bounds) - 1, len(self.bounds) - 1 + len(new))))
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(x) for x in found], dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32)])
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(lengths)])
+        self.ids = np.concatenate([self.ids, ids])
         places = np.fromiter(map(self.known.__getitem__, keys), np.int64, len(keys))[inverse]
         begins, lengths = self.bounds[places], self.bounds[places + 1] - self.bounds[places]
         at = np.repeat(begins - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())

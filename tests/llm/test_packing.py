@@ -7,10 +7,12 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from campaignscope.llm.packing import best_fit, pack_documents, plan_sequences, reduce_instance, tokenizer_path
+from campaignscope.llm.packing import WordTokenizer, best_fit, pack_documents, plan_sequences, reduce_instance, tokenizer_path
+from campaignscope.llm.words import Texts
 from llm_helpers import make_documents
 
 
@@ -37,6 +39,16 @@ def test_pieces_and_places(spark, odd_texts):
         assert at <= 2048
 
 
+def test_words_are_encoded_once_whatever_marks_follow():
+    words, marks = ["one", "naïve", "don't", "x1y"], ["", ".", "...", "%%%", "&&&", "'", "!?)", "|", "_"]
+    text = " ".join(w + m for w in words for m in marks)
+    data = np.frombuffer(text.encode(), np.uint8)
+    tokenizer = WordTokenizer(tokenizer_path())
+    ids, counts = tokenizer.encode(Texts(data, np.array([0, len(data)])))
+    assert ids.tolist() == tokenizer.encoder.encode(text, add_special_tokens=False).ids and counts.tolist() == [len(ids)]
+    assert len(tokenizer.known) == len(words) + len(words) + len(marks) - 2  # words, words with "|", other marks
+
+
 def test_nothing_to_pack(spark):
     assert pack_documents(make_documents(spark, []), tokenizer_path()).collect() == []
 
