@@ -121,6 +121,12 @@ def _in_blocks(rows: DataFrame, group: str) -> GroupedData:
     return rows.groupBy(group, F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
 
 
+def _linked_in_block(linked: np.ndarray, blocks: pa.Table) -> np.ndarray:
+    """Of the links between documents of two blocks, those inside one, which are found where that block is alone."""
+    block = np.asarray(blocks["block"])
+    return linked & (block[:, None] == block) & (block != block[0]).any()
+
+
 def _candidate_links(signed: DataFrame) -> DataFrame:
     """Links that connect all documents with signatures under the distance threshold.
 
@@ -197,17 +203,28 @@ def smallest_reachable(linked: np.ndarray) -> np.ndarray:
         label = after
 
 
+def missing_links(linked: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The fewest links (row, other) that, together with the ``known`` ones, connect all that are linked."""
+    part, label = smallest_reachable(known), smallest_reachable(linked | known)
+    row = np.flatnonzero((part == np.arange(len(part))) & (label != part))
+    return row, label[row]
+
+
 def _compare(percent: int) -> Callable:
-    """Full comparison of the documents of one or two blocks, giving links that connect all linked ones."""
+    """Full comparison of the documents of one or two blocks, giving links that connect all linked ones.
+
+    Two blocks only add links between groups that each block has found alone. So the number of
+    links does not grow with the number of blocks that a document is compared with.
+    """
 
     def run(block: pa.Table) -> pa.Table:
         block = block.combine_chunks().sort_by("doc_id")
         ids, lists = np.asarray(block["doc_id"]), block["shingles"].combine_chunks()
         sizes = np.diff(np.asarray(lists.offsets))
         common = common_counts(np.repeat(np.arange(len(ids)), sizes), np.asarray(lists.flatten()), len(ids))
-        label = smallest_reachable(100 * common >= percent * (sizes[:, None] + sizes - common))
-        found = np.flatnonzero(label != np.arange(len(ids)))
-        return pa.table({"node": ids[found], "other": ids[label[found]]})
+        linked = 100 * common >= percent * (sizes[:, None] + sizes - common)
+        row, other = missing_links(linked, _linked_in_block(linked, block))
+        return pa.table({"node": ids[row], "other": ids[other]})
 
     return run
 

@@ -79,6 +79,18 @@ def test_groups_of_many_blocks(spark, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == expected_groups(rows, 5)
 
 
+def test_links_of_a_large_group_do_not_grow_with_its_blocks(spark, monkeypatch):
+    """Near copies of one text, each compared with the others in 50 blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCUMENTS", 16)
+    counts = []
+    monkeypatch.setattr(near_duplicates, "connected_components", lambda links, work: counts.append(links.count()) or connected_components(links, work))
+    base = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join([*base[:i % 150], f"new{i}", *base[i % 150 + 1:]])) for i in range(400)]
+    found = link_near_duplicates(make_documents(spark, rows)).collect()
+    assert {r.component_id for r in found} == {0}
+    assert counts[-1] < 5 * len(rows)
+
+
 def test_signatures_at_the_largest_distance_are_linked(spark):
     """Pairs that share a single key: two differences in every chunk but one, which has one."""
     rng, rows = np.random.default_rng(4), []
