@@ -104,14 +104,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _connect(bucket: pa.Table) -> pa.Table:
-    """Links that connect all signatures under the distance threshold."""
+    """Links that connect all signatures under the distance threshold, where the bucket's pick does not."""
     ids, positions = np.asarray(bucket["doc_id"]), np.ascontiguousarray(_signatures(bucket["signature"]).T)
     equal = np.zeros((len(ids), len(ids)), np.uint8)
     for values in positions:
         equal += values[:, None] == values
-    label = smallest_reachable(equal >= POSITIONS - MAX_DISTANCE)
-    found = np.flatnonzero(label != np.arange(len(ids)))
-    return pa.table({"doc_id": ids[found], "other": ids[label[found]]})
+    linked, near = equal >= POSITIONS - MAX_DISTANCE, np.asarray(bucket["distance"]) <= MAX_DISTANCE
+    row, other = missing_links(linked, _linked_in_block(linked, bucket) | near[:, None] & near)
+    return pa.table({"doc_id": ids[row], "other": ids[other]})
 
 
 def _in_blocks(rows: DataFrame, group: str) -> GroupedData:
@@ -154,7 +154,7 @@ def _candidate_links(signed: DataFrame) -> DataFrame:
     left = group_for_join(
         members, ["key"], nearest.alias("nearest"), F.count("*").alias("n"), F.ceil(F.count("*") / (BLOCK_SIGNATURES / 2)).alias("blocks")
     ).where("nearest IS NOT NULL AND n > 2")
-    apart = members.join(left, "key").where(F.col("distance") >= F.col("nearest") - MAX_DISTANCE).select("key", "blocks", "doc_id")
+    apart = members.join(left, "key").where(F.col("distance") >= F.col("nearest") - MAX_DISTANCE).select("key", "blocks", "doc_id", "distance")
     links = _in_blocks(apart.join(signed, "doc_id"), "key").applyInArrow(_connect, "doc_id long, other long")
     return measured.where(F.col("distance") <= MAX_DISTANCE).select("doc_id", "other").union(links).select(
         F.greatest("doc_id", "other").alias("node"), F.least("doc_id", "other").alias("other")

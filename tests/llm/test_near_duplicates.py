@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from campaignscope.llm import near_duplicates
@@ -105,6 +106,19 @@ def test_signatures_at_the_largest_distance_are_linked(spark):
     assert {tuple(r) for r in links.collect()} == {(i + 1, i) for i in range(0, 400, 2)}
 
 
+def test_a_bucket_only_adds_links_that_its_pick_lacks():
+    """Five signatures near the pick, two more that are near each other, and one that is near the fifth alone."""
+    rng = np.random.default_rng(3)
+    one, other = rng.integers(0, 1 << 16, (2, POSITIONS)).astype(np.uint16)
+    between = np.where(np.arange(POSITIONS) < 30, other + 1, one).astype(np.uint16)
+    beyond = np.where(np.arange(POSITIONS) < 50, other + 1, one).astype(np.uint16)
+    signatures = [one, one, one, one, between, other, other, beyond]
+    distance = [int((x != one).sum()) for x in signatures]
+    bucket = pa.table({"doc_id": range(8), "signature": [x.tobytes() for x in signatures], "distance": distance, "block": [0] * 8})
+    links = near_duplicates._connect(bucket).to_pydict()
+    assert list(zip(links["doc_id"], links["other"])) == [(6, 5), (7, 0)]
+
+
 @pytest.mark.parametrize("block", [4096, 64])
 def test_similar_signatures_among_many_partly_similar_ones(spark, monkeypatch, block):
     """Pairs whose every bucket holds many documents that share about half of the positions and are no partners."""
