campaign_attribution: sort only contacts near a subscription

Symptom: campaign_attribution sorted every contact several times and spilled to disk on larger tables.
Evidence: Over 10.4 million contacts (4 cores, 3 GB heap) it spilled 924 MB, and a task held up to 738 MB. Every contact went through two rounds of running sums, in the second one twice, though only calls up to 90 days before a subscription earn credit.
Fix: A semi-join first drops contacts whose client didn't subscribe soon afterwards. In the second round a contact is one point instead of two, and subscriptions bring the start and the end of their range.
Effect: at 1 GB of input CPU 1921 -> 1168 s, shuffle 9.97 -> 6.03 GB, spill 0.06 -> 0.00 GB, read 1.56 -> 1.56 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 872 -> 386 MB; at 6 GB of input CPU 7277 -> 5210 s, shuffle 61.60 -> 36.96 GB, spill 0.91 -> 0.00 GB, read 9.38 -> 9.38 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 1074 -> 570 MB; with hot keys, at 1 GB of input CPU 1649 -> 956 s, shuffle 9.04 -> 5.79 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.53 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 671 -> 512 MB.

@@ -2,9 +2,10 @@
 
 Joining each subscription with its client's earlier contacts would make a row per pair, the square
 of a busy client's contacts. Everything needed is a difference of running sums instead: the number
-of contacts up to a time less those before another one, and the credit given up to a time less that
-given before. Running sums go over the hours of a client and over the moments within one hour, so a
-client's contacts spread over many tasks however many there are.
+of contacts up to a time less those before another one, and the credit that subscriptions offer from
+the start of their range on, less that of ranges that have ended. Running sums go over the hours of a
+client and over the moments within one hour, so a client's contacts spread over many tasks however
+many there are. Only contacts near a subscription of their client are sorted for this.
 """
 
 from __future__ import annotations
@@ -46,6 +47,18 @@ def _in_sequence(points: DataFrame, amount: Column, following: Column | None = N
     return joined if following is None else joined.withColumn("next", F.coalesce("_next", "_later"))
 
 
+def _near_subscriptions(contacts: DataFrame, reach: int) -> DataFrame:
+    """Leave out contacts that can't be touches, most of them where few calls sell.
+
+    Time is cut into pieces of ``reach`` microseconds (an hour at least), so a subscription's touches lie in
+    its own piece or the one before. The join keeps or drops a contact and never repeats it.
+    """
+    piece = lambda at: F.floor(at / max(reach, HOUR))
+    ends = F.array(piece(F.col("time") - reach), piece(F.col("time")))
+    wanted = contacts.where("subscribed").select("client_id", F.explode(ends).alias("hours")).distinct()
+    return contacts.withColumn("hours", piece(F.col("time"))).join(wanted, ["client_id", "hours"], "left_semi").drop("hours")
+
+
 def attribute_subscriptions(contacts: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """Per campaign: subscriptions made in it, subscriptions whose first touch it was, and shared credit.
 
@@ -58,11 +71,11 @@ def attribute_subscriptions(contacts: DataFrame, lookback_hours: int = LOOKBACK_
     """
     reach = lookback_hours * HOUR
     point = lambda at, side, *more: F.struct(at.alias("at"), F.lit(side).alias("side"), *more)
-    rows = contacts.select(
+    contacts = contacts.select(
         "contact_id", "campaign_id", _micros("contacted_at").alias("time"),
         F.coalesce(is_subscriber("y"), F.lit(False)).alias("subscribed"), "client_id")
     apart = F.col("client_id").isNull() | F.col("time").isNull()
-    alone, rows = rows.where(apart), rows.where(~apart)
+    rows = _near_subscriptions(contacts.where(~apart), reach)
     time, event = F.col("time"), F.lit(EVENT)
 
     ends = F.when(F.col("subscribed"), F.array(point(time - reach, OPENS), point(time, EVENT), point(time, CLOSES))).otherwise(F.array(point(time, EVENT)))
@@ -72,18 +85,19 @@ def attribute_subscriptions(contacts: DataFrame, lookback_hours: int = LOOKBACK_
     subscriptions = counted.where(F.col("side") != event).groupBy("client_id", "time", F.col("tie").alias("contact_id"), "campaign_id").agg(
         F.sum(range_end).alias("touches"), F.max(F.when(F.col("side") == OPENS, F.col("next.campaign_id"))).alias("first_campaign"))
 
+    # A subscription's share is open to its client's contacts from the start of its range to its end.
     share = (F.lit(1).cast(CREDIT) / F.col("touches")).cast(CREDIT)
-    given = subscriptions.select("client_id", F.lit(None).cast("long").alias("campaign_id"), "contact_id", time.alias("at"), event.alias("side"), share.alias("share"))
-    taking = rows.select("client_id", "campaign_id", "contact_id", F.inline(F.array(point(time, OPENS), point(time + reach, CLOSES))))
-    shared = _in_sequence(given.unionByName(taking, allowMissingColumns=True).withColumnRenamed("contact_id", "tie"), F.coalesce("share", F.lit(0).cast(CREDIT)))
-    credit = F.when(F.col("side") == CLOSES, F.col("reached")).otherwise(-F.col("reached"))
+    offers = subscriptions.select("client_id", F.col("contact_id").alias("tie"), F.inline(F.array(
+        point(time - reach, OPENS, share.alias("share")), point(time, CLOSES, (-share).cast(CREDIT).alias("share")))))
+    takers = rows.select("client_id", "campaign_id", F.col("contact_id").alias("tie"), time.alias("at"), event.alias("side"))
+    shared = _in_sequence(takers.unionByName(offers, allowMissingColumns=True), F.coalesce("share", F.lit(0).cast(CREDIT)))
 
-    # Sums of a campaign over many clients are doubles: each is already an exact difference.
+    # Sums of a campaign over many contacts are doubles: each is already an exact sum.
     none, no_credit = F.lit(0).cast("long"), F.lit(0.0)
+    own = F.col("subscribed") & apart
     parts = (
-        rows.select("campaign_id", F.col("subscribed").cast("long").alias("subscriptions"), none.alias("first_touches"), no_credit.alias("shared_credit"))
-        .union(alone.select("campaign_id", *(F.col("subscribed").cast(t) for t in ("long", "long", "double"))))
+        contacts.select("campaign_id", F.col("subscribed").cast("long").alias("subscriptions"), own.cast("long").alias("first_touches"), own.cast("double").alias("shared_credit"))
         .union(subscriptions.select(F.col("first_campaign"), none, F.lit(1).cast("long"), no_credit))
-        .union(shared.where(F.col("side") != event).groupBy("client_id", "campaign_id").agg(F.sum(credit).cast("double").alias("credit")).select("campaign_id", none, none, "credit"))
+        .union(shared.where(F.col("side") == event).select("campaign_id", none, none, F.col("reached").cast("double")))
     )
     return parts.groupBy("campaign_id").agg(*(F.sum(c).alias(c) for c in ("subscriptions", "first_touches", "shared_credit")))

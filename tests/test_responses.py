@@ -76,6 +76,25 @@ def test_attribution_makes_no_row_per_pair(spark, data_root):
     assert all("client_id" in line and "hour" in line for line in plan.splitlines() if "Join" in line)
 
 
+def test_attribution_sorts_only_contacts_near_a_subscription(spark, data_root):
+    plan = responses.campaign_attribution(spark, str(data_root / "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    running_sums = [part for part in plan.split("Join Inner") if "_within" in part]
+    assert running_sums and all("Join LeftSemi" in part for part in running_sums)
+
+
+def test_attribution_of_odd_contacts(spark):
+    """Without client or time, a subscription is its own only touch; campaigns may be unknown and times before 1970."""
+    old, day = dt.datetime(1969, 12, 31, 12), dt.timedelta(days=1)
+    rows = [
+        (1, None, 1, START, "yes"), (2, None, 1, START, "no"), (3, 7, 1, None, "yes"), (4, 7, 2, START, None),
+        (5, 8, 3, old, "no"), (6, 8, None, old + day, "yes"), (7, 8, 4, old - 90 * day, "no"), (8, 8, 4, old + 2 * day, "no"),
+    ]
+    schema = "contact_id long, client_id long, campaign_id long, contacted_at timestamp_ntz, y string"
+    found = attribute_subscriptions(spark.createDataFrame(rows, schema))
+    assert {r[0]: tuple(r)[1:] for r in found.collect()} == {1: (2, 2, 2.0), 2: (0, 0, 0.0), 3: (0, 1, 0.5), None: (1, 0, 0.5), 4: (0, 0, 0.0)}
+    assert attribute_subscriptions(spark.createDataFrame([], schema)).collect() == []
+
+
 def test_restated_months_know_only_what_was_loaded(spark):
     day = lambda month, day: dt.datetime(2025, month, day)
     rows = [
